@@ -203,16 +203,14 @@ class FittedModel:
     def score(self, df: DataFrame, positive_class: object = None, *,
               probability_col: str = "probability", predicted_col: str = "predicted") -> DataFrame:
         """Add the positive-class probability and the predicted class."""
-        positive = resolve_positive_class(self.classes, positive_class) if len(self.classes) == 2 \
-            else resolve_positive_class(self.classes, positive_class)
-        idx = self.classes.index(positive)
         design = build_design(df, self.plan, "_features")
         scored = self.model.transform(design)
         labels = F.array(*[F.lit(c) for c in self.classes])
-        out = scored.withColumns({
-            probability_col: vector_to_array(F.col("probability"))[idx],
-            predicted_col: F.element_at(labels, F.col("prediction").cast("int") + 1),
-        })
+        new_cols = {predicted_col: F.element_at(labels, F.col("prediction").cast("int") + 1)}
+        if positive_class is not None or len(self.classes) == 2:
+            idx = self.classes.index(resolve_positive_class(self.classes, positive_class))
+            new_cols[probability_col] = vector_to_array(F.col("probability"))[idx]
+        out = scored.withColumns(new_cols)
         return out.drop("_features", "rawPrediction", "probability", "prediction")
 
 

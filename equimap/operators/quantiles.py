@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` with nulls matching nulls; the right side's key copies are dropped."""
+    if not keys:
+        return left.crossJoin(F.broadcast(right))
+    renamed = right.withColumnsRenamed({k: f"_rk_{i}" for i, k in enumerate(keys)})
     cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_rk_{i}"))
         cond = c if cond is None else cond & c
-    return cond
+    return left.join(renamed, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, *,
@@ -43,21 +47,16 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, *,
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
     ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
 
-    if keys:
-        joined = base.join(bounds, _null_safe_on(base, bounds, keys), "inner").select(
-            *[base[k] for k in keys], "_v", "_n", "_lo", "_hi")
-    else:
-        joined = base.crossJoin(F.broadcast(bounds))
+    joined = _join_on_keys(base, bounds, keys, "inner")
 
     # Count the rows below the range and the multiplicity of each value inside it.
     below = joined.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.count("*").alias("_below"))
     inside = joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).groupBy(
         *keys, "_v", "_n").agg(F.count("*").alias("_m"))
     if keys:
-        inside = inside.join(below, _null_safe_on(inside, below, keys), "left").select(
-            *[inside[k] for k in keys], "_v", "_n", "_m", "_below")
+        inside = _join_on_keys(inside, below, keys, "left")
     else:
-        inside = inside.crossJoin(F.broadcast(below))
+        inside = inside.crossJoin(below.agg(F.sum("_below").alias("_below")))
 
     order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0) \
         if keys else Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
