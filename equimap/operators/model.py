@@ -220,7 +220,8 @@ def class_label(c: Column | str) -> Column:
 
 
 def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
-                 penalty_c: float = 1.0, max_iter: int = 1000, tol: float = 1e-9) -> FittedModel:
+                 penalty_c: float = 1.0, max_iter: int = 1000, tol: float = 1e-9,
+                 rows_per_partition: int = 500_000) -> FittedModel:
     """Fit a class-balanced, L2-penalised logistic regression.
 
     Minimises sum_i w_i * logloss_i + ||beta||^2 / (2 C), intercept not
@@ -248,7 +249,13 @@ def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
         "_features",
         label_of[class_label(target)].alias("_label"),
         weight_of[class_label(target)].alias("_weight"),
-    ).persist()
+    )
+    # Each solver iteration is one job over the design; size its partitions
+    # to the rows so that small fits are not dominated by task scheduling.
+    wanted = max(1, math.ceil(n / rows_per_partition))
+    if design.rdd.getNumPartitions() > wanted:
+        design = design.coalesce(wanted)
+    design = design.persist()
     try:
         lr = LogisticRegression(
             featuresCol="_features", labelCol="_label", weightCol="_weight",

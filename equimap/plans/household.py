@@ -143,9 +143,19 @@ def household_opportunity(women: DataFrame, *, min_group_size: int = 10,
         "province_name", "district_name", *OPPORTUNITY_COLUMNS, "no_edu_rate", "rural_share", "n_women_15_49")
 
 
+def household_ranked_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The household ranking, computed once per session and input version."""
+    from .stages import reuse
+
+    def build():
+        women = materialize(women_15_49_table_at(spark, data_dir))
+        return materialize(household_opportunity(women))
+
+    return reuse(spark, "household_opportunity", data_dir, ["households", "codebook"], build)
+
+
 def household_opportunity_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    women = materialize(women_15_49_table_at(spark, data_dir))
-    return household_opportunity(women)
+    return household_ranked_at(spark, data_dir)
 
 
 def household_summary(households: DataFrame, women: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -169,8 +179,8 @@ def household_summary(households: DataFrame, women: DataFrame, ranked: DataFrame
 
 def household_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:
     households = read_table(spark, data_dir, "households")
-    women = materialize(women_15_49(households, read_table(spark, data_dir, "codebook")))
-    return household_summary(households, women, household_opportunity(women))
+    women = women_15_49(households, read_table(spark, data_dir, "codebook"))
+    return household_summary(households, women, household_ranked_at(spark, data_dir))
 
 
 def run_household_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:

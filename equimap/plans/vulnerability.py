@@ -20,7 +20,7 @@ from ..operators.ranking import materialize, rank_rows, tier_from_rank
 from ..operators.scaling import minmax_scale
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
-from .household import household_opportunity, women_15_49
+from .household import household_ranked_at
 from .labor import dedupe_labor_rows, labor_profile, labor_risk_ranking, top_names
 
 NUTRITION_METRICS = ["n_mothers", "n_children", "fi_modsev_rate", "poor_borderline_rate", "stunting_rate",
@@ -107,9 +107,7 @@ def combined_baseline(household: DataFrame, nutrition: DataFrame) -> DataFrame:
 
 
 def _household_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    women = materialize(women_15_49(read_table(spark, data_dir, "households"),
-                                    read_table(spark, data_dir, "codebook")))
-    return household_opportunity(women)
+    return household_ranked_at(spark, data_dir)
 
 
 def combined_baseline_at(spark: SparkSession, data_dir: str) -> DataFrame:
