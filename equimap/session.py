@@ -56,4 +56,9 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run's written state."""
     import uuid
 
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+        while root.startswith("//"):
+            root = root[1:]
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
