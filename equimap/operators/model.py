@@ -206,12 +206,12 @@ class FittedModel:
         design = build_design(df, self.plan, "_features")
         scored = self.model.transform(design)
         labels = F.array(*[F.lit(c) for c in self.classes])
-        new_cols = {predicted_col: F.element_at(labels, F.col("prediction").cast("int") + 1)}
+        new_cols = {predicted_col: F.element_at(labels, F.col("_lr_prediction").cast("int") + 1)}
         if positive_class is not None or len(self.classes) == 2:
             idx = self.classes.index(resolve_positive_class(self.classes, positive_class))
-            new_cols[probability_col] = vector_to_array(F.col("probability"))[idx]
+            new_cols[probability_col] = vector_to_array(F.col("_lr_probability"))[idx]
         out = scored.withColumns(new_cols)
-        return out.drop("_features", "rawPrediction", "probability", "prediction")
+        return out.drop("_features", "_lr_raw", "_lr_probability", "_lr_prediction")
 
 
 def class_label(c: Column | str) -> Column:
@@ -262,6 +262,7 @@ def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
             regParam=1.0 / (penalty_c * total_weight), elasticNetParam=0.0,
             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
             family="binomial" if k == 2 else "multinomial",
+            probabilityCol="_lr_probability", rawPredictionCol="_lr_raw", predictionCol="_lr_prediction",
         )
         model = lr.fit(design)
     finally:
