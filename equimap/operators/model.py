@@ -276,7 +276,7 @@ def uniform_from_hash(seed: int, columns: Sequence[str]) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / float(1 << 53)
 
 
-def test_quotas(class_counts: dict[str, int], test_fraction: float) -> dict[str, int]:
+def split_quotas(class_counts: dict[str, int], test_fraction: float) -> dict[str, int]:
     """Test rows per class: ceil(f * N) in total, each class within 1 of f * n."""
     total = sum(class_counts.values())
     n_test = math.ceil(test_fraction * total)
@@ -300,7 +300,7 @@ def stratified_split(df: DataFrame, target: str, *, test_fraction: float = 0.2,
     spark = df.sparkSession
     cols = df.columns
     counts = {str(r[0]): r[1] for r in df.groupBy(class_label(target)).count().collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = split_quotas(counts, test_fraction)
     total = max(1, sum(counts.values()))
     n_ranges = int(min(1 << 20, max(1, math.ceil(math.sqrt(total)))))
 
