@@ -77,7 +77,7 @@ def test_stata_codes_and_labels(spark):
 
 
 def test_schema_report_names_every_missing_column(spark):
-    tables = {"respondents": spark.createDataFrame([(1, "f")], "gender string, age long")}
+    tables = {"respondents": spark.createDataFrame([("f", 1)], "gender string, age long")}
     with pytest.raises(ValueError, match="respondents.resp_id"):
         schema_report(tables, {"respondents": ["resp_id", "gender", "target"]})
     rows = schema_report(tables, {"respondents": ["resp_id", "gender"]}, fail=False)
