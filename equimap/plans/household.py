@@ -194,3 +194,48 @@ def run_household_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     summary = household_summary(households, women, ranked)
     write_json_rows(summary, f"{out_dir}/women_opportunity_summary")
     return json.loads(summary.toJSON().first())
+
+
+# Reference SQL (DuckDB) of the household queries.
+def _label_sql(code: str, variable: str) -> str:
+    return f"(SELECT min(c.label) FROM codebook c WHERE c.variable = '{variable}' AND c.code = CAST({code} AS INT))"
+
+
+HOUSEHOLD_DECODE_SQL = f"""
+SELECT hhid, CAST(hv024 AS INT) AS hv024, CAST(shdistrict AS INT) AS shdistrict, CAST(hv270 AS INT) AS hv270,
+       CAST(hv025 AS INT) AS hv025, {_label_sql('hv024', 'hv024')} AS province_name,
+       {_label_sql('shdistrict', 'shdistrict')} AS district_name, {_label_sql('hv270', 'hv270')} AS wealth_label,
+       {_label_sql('hv025', 'hv025')} AS residence
+FROM households
+"""
+
+ROSTER_MEMBERS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT hhid, CAST(hv024 AS INT) AS hv024, CAST(shdistrict AS INT) AS shdistrict, CAST(hv270 AS INT) AS hv270, "
+    f"CAST(hv025 AS INT) AS hv025, '{n:02d}' AS slot, CAST(hv104_{n:02d} AS INT) AS sex, "
+    f"CAST(hv105_{n:02d} AS INT) AS age, CAST(hv106_{n:02d} AS INT) AS education_code, "
+    f"CAST(hv101_{n:02d} AS INT) AS relation_code FROM households"
+    for n in range(1, ROSTER_SLOTS + 1)) + ") WHERE sex IN (1, 2)"
+
+ROSTER_UNPIVOT_SQL = f"SELECT hhid, slot, sex, age, education_code, relation_code FROM ({ROSTER_MEMBERS_SQL})"
+
+MEMBER_ATTRIBUTES_SQL = f"""
+SELECT m.hhid, m.slot, m.sex, m.age, m.education_code, m.relation_code, d.province_name, d.district_name,
+       d.wealth_label, d.hv270, d.residence
+FROM ({ROSTER_UNPIVOT_SQL}) m LEFT JOIN ({HOUSEHOLD_DECODE_SQL}) d ON m.hhid = d.hhid
+"""
+
+WOMEN_15_49_SQL = f"""
+WITH w AS (SELECT * FROM ({ROSTER_MEMBERS_SQL}) WHERE sex = 2 AND age BETWEEN 15 AND 49)
+SELECT hhid, slot, sex, age, education_code, relation_code, {_label_sql('hv024', 'hv024')} AS province_name,
+       {_label_sql('shdistrict', 'shdistrict')} AS district_name, {_label_sql('hv270', 'hv270')} AS wealth_label,
+       hv270, {_label_sql('hv025', 'hv025')} AS residence, {_label_sql('education_code', 'hv106')} AS education_label,
+       'female' AS sex_label, CAST(coalesce(hv270 <= 2, false) AS INT) AS is_poor,
+       CAST(coalesce(education_code = 0, false) AS INT) AS has_no_edu,
+       CAST(coalesce({_label_sql('hv025', 'hv025')} = 'rural', false) AS INT) AS is_rural
+FROM w
+"""
+
+DISTRICT_INDICATORS_SQL = f"""
+SELECT district_name, avg(has_no_edu) AS no_edu_rate, avg(is_rural) AS rural_share, count(age) AS n_women_15_49
+FROM ({WOMEN_15_49_SQL}) WHERE district_name IS NOT NULL GROUP BY district_name
+"""

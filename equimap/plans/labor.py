@@ -23,6 +23,7 @@ from ..operators.scaling import minmax_scale
 from ..operators.weighted import positive_weight, weighted_mean, weighted_share
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
+from ..functions.sql_text import clean_text_sql, province_sql
 
 PROFILE_COLUMNS = [
     "province_name", "district_name", "lfs_n_women_16_plus", "lfs_weighted_women_16_plus",
@@ -238,3 +239,36 @@ def run_labor_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     summary = labor_summary(persons, ranked)
     write_json_rows(summary, f"{out_dir}/lfs_district_labor_summary")
     return json.loads(summary.toJSON().first())
+
+
+# Reference SQL (DuckDB) of the province labour queries.
+_WOMEN_16_PLUS_SQL = f"""
+SELECT {province_sql('province')} AS province_name,
+       CASE WHEN NOT isnan(weight2) AND weight2 > 0 THEN weight2 END AS w,
+       nullif(lower(regexp_replace(status1, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '') AS status,
+       CASE WHEN isnan(cash) THEN NULL ELSE cash END AS cash,
+       CASE WHEN isnan(usual_h) THEN NULL ELSE usual_h END AS usual_h
+FROM labour_persons
+WHERE lower(regexp_replace(A01, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) = 'female' AND A04 >= 16
+"""
+
+PROVINCE_LABOR_RATES_SQL = f"""
+WITH p AS ({_WOMEN_16_PLUS_SQL})
+SELECT province_name, count(*) AS rows,
+       CASE WHEN sum(CASE WHEN status IS NOT NULL AND w IS NOT NULL THEN w END) > 0 THEN
+            sum(CASE WHEN status IS NOT NULL AND w IS NOT NULL THEN CAST(status = 'employed' AS DOUBLE) * w END)
+            / sum(CASE WHEN status IS NOT NULL AND w IS NOT NULL THEN w END) END AS weighted_employment_rate,
+       CASE WHEN sum(CASE WHEN cash IS NOT NULL AND w IS NOT NULL THEN w END) > 0 THEN
+            sum(CASE WHEN cash IS NOT NULL AND w IS NOT NULL THEN cash * w END)
+            / sum(CASE WHEN cash IS NOT NULL AND w IS NOT NULL THEN w END) END AS weighted_mean_cash,
+       CASE WHEN sum(CASE WHEN usual_h IS NOT NULL AND w IS NOT NULL THEN w END) > 0 THEN
+            sum(CASE WHEN usual_h IS NOT NULL AND w IS NOT NULL THEN usual_h * w END)
+            / sum(CASE WHEN usual_h IS NOT NULL AND w IS NOT NULL THEN w END) END AS weighted_mean_hours
+FROM p WHERE province_name IS NOT NULL GROUP BY province_name
+"""
+
+PROVINCE_MEDIAN_INCOME_SQL = f"""
+WITH p AS ({_WOMEN_16_PLUS_SQL})
+SELECT province_name, count(cash) AS income_rows, median(cash) AS median_cash
+FROM p WHERE province_name IS NOT NULL GROUP BY province_name
+"""

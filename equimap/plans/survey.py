@@ -10,6 +10,7 @@ from ..functions.text import utrim
 from ..operators.cohort import women_flag
 from ..operators.geography import resolve_district
 from ..sources.tables import read_table, require_columns
+from ..functions.sql_text import clean_text_sql, district_key_sql, number_sql, province_sql, strict_district_sql, trim_sql, women_sql
 
 SURVEY_COLUMNS = ["resp_id", "province", "district", "sector", "gender", "age", "event_date",
                   "income", "education_level", "finance_access", "target"]
@@ -172,3 +173,83 @@ def segment_yearly_trend(survey: DataFrame, segments: list[str] | None = None,
 
 def yearly_trend_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_yearly_trend(survey_at(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the survey queries.
+SURVEY_MERGE_SQL = """
+SELECT r.resp_id, r.province, r.district, r.sector, r.gender, r.age, r.event_date,
+       CASE WHEN isnan(a.income) THEN NULL ELSE a.income END AS income,
+       a.education_level, a.finance_access, a.target
+FROM respondents r LEFT JOIN respondent_attributes a ON r.resp_id = a.resp_id
+"""
+
+WOMEN_LABEL_COUNTS_SQL = f"""
+SELECT gender, {women_sql('gender')} AS is_women, count(*) AS rows
+FROM respondents GROUP BY gender
+"""
+
+DISTRICT_WOMEN_SHARE_SQL = f"""
+WITH r AS (SELECT {strict_district_sql('district')} AS district_name, {women_sql('gender')} AS w FROM respondents)
+SELECT district_name, count(*) AS n_total, CAST(count_if(w) AS BIGINT) AS women_count,
+       count_if(w) / count(*) AS women_share
+FROM r GROUP BY district_name
+"""
+
+DISTRICT_FEATURE_COVERAGE_SQL = f"""
+WITH m AS ({SURVEY_MERGE_SQL}),
+w AS (SELECT {strict_district_sql('district')} AS district_name,
+             (CAST(sector IS NOT NULL AS INT) + CAST(age IS NOT NULL AS INT) + CAST(event_date IS NOT NULL AS INT)
+              + CAST(income IS NOT NULL AS INT) + CAST(education_level IS NOT NULL AS INT)
+              + CAST(finance_access IS NOT NULL AS INT)) AS present
+      FROM m WHERE {women_sql('gender')})
+SELECT district_name, count(*) AS n_women, avg(present) AS avg_available_features,
+       avg(present) / 6.0 AS feature_coverage_ratio
+FROM w GROUP BY district_name
+"""
+
+DISTRICT_OUTCOME_RATES_SQL = f"""
+WITH m AS ({SURVEY_MERGE_SQL})
+SELECT {strict_district_sql('district')} AS district_name, count(*) AS n_women,
+       CAST(count_if(target = 1) AS BIGINT) AS positives, avg(target) AS women_positive_rate
+FROM m WHERE {women_sql('gender')} AND target IS NOT NULL
+GROUP BY 1
+"""
+
+OUTCOME_SHARES_SQL = f"""
+WITH m AS ({SURVEY_MERGE_SQL}),
+c AS (SELECT gender, target, count(*) AS rows FROM m
+      WHERE gender IS NOT NULL AND target IS NOT NULL GROUP BY gender, target)
+SELECT gender, target, rows, rows / sum(rows) OVER (PARTITION BY gender) AS rate FROM c
+"""
+
+ROW_COMPLETENESS_SQL = f"""
+WITH m AS ({SURVEY_MERGE_SQL}),
+p AS (SELECT resp_id,
+             CAST(age IS NOT NULL AS INT) + CAST(income IS NOT NULL AS INT)
+             + CAST(finance_access IS NOT NULL AS INT) + CAST(target IS NOT NULL AS INT) AS values_present,
+             coalesce(age, 0) + coalesce(income, 0) + coalesce(finance_access, 0) + coalesce(target, 0) AS total
+      FROM m)
+SELECT resp_id, CAST(values_present AS INTEGER) AS values_present,
+       CASE WHEN values_present > 0 THEN total / values_present END AS row_mean
+FROM p
+"""
+
+ISO_DAY_SQL = (r"CASE WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}([T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d{{1,9}})?)?"
+               r"(Z|[+-]\d{{2}}(:?\d{{2}})?)?)?') THEN CAST(try_strptime(substr({t}, 1, 10), '%Y-%m-%d') AS DATE) END")
+
+DAY_NUMBERS_SQL = f"""
+WITH d AS (SELECT resp_id, event_date, {ISO_DAY_SQL.format(t=trim_sql('event_date'))} AS event_day FROM respondents)
+SELECT resp_id, event_date, event_day, CAST(date_diff('day', DATE '1970-01-01', event_day) AS INTEGER) AS day_number
+FROM d
+"""
+
+SEGMENT_TREND_SQL = f"""
+WITH m AS ({SURVEY_MERGE_SQL}),
+w AS (SELECT province, district, target,
+             CAST(date_diff('day', DATE '1970-01-01', {ISO_DAY_SQL.format(t=trim_sql('event_date'))}) AS DOUBLE) AS x
+      FROM m WHERE gender IS NOT NULL AND target IS NOT NULL AND {women_sql('gender')})
+SELECT province, district, count(x) AS dated_rows,
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) THEN regr_slope(CASE WHEN x IS NOT NULL THEN target END, x) * 365.0
+            ELSE 0.0 END AS women_yearly_trend
+FROM w GROUP BY province, district
+"""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.numeric import clip01, present_count
 from ..operators.cohort import parse_women_values, women_flag
 from ..sources.sinks import write_json_rows, write_table
-from .survey import survey_at
+from .survey import SURVEY_MERGE_SQL, survey_at
+from ..functions.sql_text import women_sql
 
 DISTRICT_FEATURES = ["sector", "age", "event_date", "income", "education_level", "finance_access"]
 SECTOR_FEATURES = ["age", "event_date", "income", "education_level", "finance_access"]
@@ -156,3 +157,45 @@ def run_visibility_job(spark: SparkSession, data_dir: str, out_dir: str, *, leve
     write_table(sorted_for_output(shown), f"{out_dir}/{level}_visibility")
     write_json_rows(summary, f"{out_dir}/{level}_visibility_summary")
     return json.loads(summary.toJSON().first())
+
+
+# Reference SQL (DuckDB) of the visibility queries.
+def _visibility_sql(keys: list[str], features: list[str]) -> str:
+    present = " + ".join(f"CAST({f} IS NOT NULL AS INT)" for f in features)
+    nf = float(len(features))
+    key_list = ", ".join(keys)
+    return f"""
+WITH m AS ({SURVEY_MERGE_SQL}),
+r AS (SELECT *, {women_sql('gender')} AS w, {present} AS present FROM m WHERE gender IS NOT NULL),
+g AS (SELECT {key_list}, count(*) AS n_total, CAST(count_if(w) AS BIGINT) AS women_count,
+             coalesce(avg(CASE WHEN w THEN present END), 0.0) AS avg_available_features,
+             avg(CASE WHEN w THEN CAST(target AS DOUBLE) END) AS women_target_rate
+      FROM r GROUP BY {key_list}),
+s AS (SELECT *, women_count / n_total AS women_share, women_count AS n_women,
+             avg_available_features / {nf} AS feature_coverage_ratio,
+             least(1.0, women_count / 30.0) AS sample_trust_score,
+             least(1.0, {nf} / 8.0) AS feature_count_trust_score FROM g),
+t AS (SELECT *, CASE WHEN feature_coverage_ratio < 0 THEN 0.0 WHEN feature_coverage_ratio > 1 THEN 1.0
+                     ELSE feature_coverage_ratio END AS feature_coverage_trust_score FROM s),
+u AS (SELECT *, 0.45 * feature_coverage_trust_score + 0.25 * feature_count_trust_score
+                + 0.30 * sample_trust_score AS trust_score FROM t)
+SELECT {key_list}, n_total, women_count, women_share, n_women, avg_available_features, feature_coverage_ratio,
+       women_target_rate, sample_trust_score, feature_count_trust_score, feature_coverage_trust_score, trust_score,
+       trust_score >= 0.70 AS trusted, 0.60 * women_share + 0.40 * trust_score AS visibility_score
+FROM u
+"""
+
+
+DISTRICT_VISIBILITY_SQL = _visibility_sql(["province", "district"], DISTRICT_FEATURES)
+SECTOR_VISIBILITY_SQL = _visibility_sql(["province", "district", "sector"], SECTOR_FEATURES)
+VISIBILITY_SUMMARY_SQL = f"""
+WITH v AS ({DISTRICT_VISIBILITY_SQL}),
+m AS ({SURVEY_MERGE_SQL}),
+c AS (SELECT count(*) AS n_rows, CAST(count_if({women_sql('gender')}) AS BIGINT) AS n_women
+      FROM m WHERE gender IS NOT NULL)
+SELECT c.n_rows, c.n_women, (SELECT count(*) FROM v) AS n_groups,
+       (SELECT CAST(count_if(trusted) AS BIGINT) FROM v) AS n_trusted_groups, CAST(6 AS BIGINT) AS feature_count,
+       (SELECT avg(trust_score) FROM v) AS mean_trust_score, 'district' AS level, CAST(30 AS BIGINT) AS min_women_count,
+       CAST(8 AS BIGINT) AS min_feature_count, 0.70 AS trust_threshold
+FROM c
+"""
