@@ -8,7 +8,7 @@ written with one folder per district slug.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.formatting import format_metric
@@ -80,7 +80,7 @@ def _rank_text(c: str) -> Column:
 
 def brief_markdown(df: DataFrame, generated_at: str) -> Column:
     """The brief of each row as one Markdown text."""
-    ranked_total = F.count("opportunity_rank").over(Window.partitionBy())
+    ranked_total = F.col("_ranked_total")
     actions = recommended_actions(df)
     action_lines = F.array_join(F.transform(actions, lambda a: F.concat(F.lit("- "), F.coalesce(
         F.create_map(*[x for k, v in ACTION_TEXT.items() for x in (F.lit(k), F.lit(v))])[a], a))), "\n")
@@ -108,8 +108,10 @@ def brief_markdown(df: DataFrame, generated_at: str) -> Column:
 
 def district_briefs(inputs: DataFrame, generated_at: str) -> DataFrame:
     """district_name, province_name, slug and the Markdown brief, one row per district."""
-    return inputs.select("district_name", "province_name", slugify("district_name").alias("slug"),
-                         brief_markdown(inputs, generated_at).alias("brief"))
+    total = inputs.agg(F.count("opportunity_rank").alias("_ranked_total"))
+    with_total = inputs.crossJoin(F.broadcast(total))
+    return with_total.select("district_name", "province_name", slugify("district_name").alias("slug"),
+                             brief_markdown(with_total, generated_at).alias("brief"))
 
 
 def _inputs_at(spark: SparkSession, data_dir: str) -> DataFrame:

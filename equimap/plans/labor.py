@@ -58,10 +58,11 @@ def women_16_plus(persons: DataFrame, aliases: DataFrame) -> DataFrame:
     require_columns(persons, REQUIRED_COLUMNS["labour_persons"], "labour_persons")
     women = persons.where(is_female("A01") & (F.col("A04") >= 16))
     women = resolve_province(women, "province", aliases, "province_name")
-    district = clean_text("code_dis")
+    # Title case depends only on the lower-cased label, so rows are grouped by
+    # that key and only the grouped keys are title-cased (see district_label).
     return women.select(
         "province_name",
-        F.when(district.isNotNull(), title_case(district)).alias("district_name"),
+        F.lower(clean_text("code_dis")).alias("_district_key"),
         positive_weight(F.col("weight2")).alias("_weight"),
         lower_trim("status1").alias("_status"),
         lower_trim("TRU").alias("_tru"),
@@ -70,16 +71,21 @@ def women_16_plus(persons: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def district_label(df: DataFrame) -> DataFrame:
+    """Replace the grouped district key with its title-cased label."""
+    return df.withColumn("district_name", title_case(F.col("_district_key"))).drop("_district_key")
+
+
 def labor_profile(persons: DataFrame, aliases: DataFrame) -> DataFrame:
     """Weighted labour profile per (province_name, district_name), both non-null."""
     women = women_16_plus(persons, aliases).where(
-        F.col("province_name").isNotNull() & F.col("district_name").isNotNull())
+        F.col("province_name").isNotNull() & F.col("_district_key").isNotNull())
     w = F.col("_weight")
     status, tru = F.col("_status"), F.col("_tru")
     has_status = status.isNotNull()
     employed = weighted_share(status == "employed", w, has_status)
     unemployed = weighted_share(status == "unemployed", w, has_status)
-    keys = ["province_name", "district_name"]
+    keys = ["province_name", "_district_key"]
     profile = women.groupBy(*keys).agg(
         F.count("*").alias("lfs_n_women_16_plus"),
         F.coalesce(F.sum(w), F.lit(0.0)).alias("lfs_weighted_women_16_plus"),
@@ -94,7 +100,7 @@ def labor_profile(persons: DataFrame, aliases: DataFrame) -> DataFrame:
         weighted_mean(F.col("usual_h"), w).alias("lfs_women_mean_usual_hours"),
     )
     medians = exact_median(women, keys, "cash", out_col="lfs_women_median_monthly_cash_income")
-    return profile.join(medians, keys, "left").select(*PROFILE_COLUMNS)
+    return district_label(profile.join(medians, keys, "left")).select(*PROFILE_COLUMNS)
 
 
 def labor_profile_at(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,9 +227,10 @@ def median_cash_income_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_approx_median_income(persons: DataFrame, aliases: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median cash income per labour district at bounded memory per group."""
     women = women_16_plus(persons, aliases).where(
-        F.col("province_name").isNotNull() & F.col("district_name").isNotNull())
-    return women.groupBy("province_name", "district_name").agg(
-        F.count("cash").alias("income_rows"), approx_median("cash", accuracy).alias("median_cash_approx"))
+        F.col("province_name").isNotNull() & F.col("_district_key").isNotNull())
+    return district_label(women.groupBy("province_name", "_district_key").agg(
+        F.count("cash").alias("income_rows"), approx_median("cash", accuracy).alias("median_cash_approx"))).select(
+        "province_name", "district_name", "income_rows", "median_cash_approx")
 
 
 def approx_median_cash_income_at(spark: SparkSession, data_dir: str) -> DataFrame:
