@@ -46,3 +46,16 @@ def number_sql(x: str) -> str:
     t = trim_sql(f"CAST({x} AS VARCHAR)")
     return (rf"CASE WHEN regexp_full_match({t}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') "
             f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def title_sql(x: str) -> str:
+    """Each run of letters capitalised and the rest of it lower-cased."""
+    tokens = rf"regexp_extract_all({x}, '\p{{L}}+|[^\p{{L}}]+')"
+    return (f"array_to_string(list_transform({tokens}, lambda t: CASE WHEN regexp_matches(t, '^\\p{{L}}') "
+            f"THEN upper(left(t, 1)) || lower(substr(t, 2)) ELSE t END), '')")
+
+
+def lenient_district_sql(x: str) -> str:
+    """Strict match, else the cleaned label in title case, else the raw label."""
+    key = district_key_sql(x)
+    return f"coalesce({strict_district_sql(x)}, CASE WHEN {key} <> '' THEN {title_sql(key)} END, {x})"

@@ -23,7 +23,7 @@ from ..operators.scaling import minmax_scale
 from ..operators.weighted import positive_weight, weighted_mean, weighted_share
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
-from ..functions.sql_text import clean_text_sql, province_sql
+from ..functions.sql_text import clean_text_sql, province_sql, title_sql, trim_sql
 
 PROFILE_COLUMNS = [
     "province_name", "district_name", "lfs_n_women_16_plus", "lfs_weighted_women_16_plus",
@@ -279,3 +279,67 @@ WITH p AS ({_WOMEN_16_PLUS_SQL})
 SELECT province_name, count(cash) AS income_rows, median(cash) AS median_cash
 FROM p WHERE province_name IS NOT NULL GROUP BY province_name
 """
+
+
+_LOWER_TRIM = "nullif(lower(" + trim_sql("{x}") + "), '')"
+
+
+def _wmean_sql(value: str) -> str:
+    ok = f"{value} IS NOT NULL AND w IS NOT NULL"
+    return (f"CASE WHEN sum(CASE WHEN {ok} THEN w END) > 0 THEN sum(CASE WHEN {ok} THEN CAST({value} AS DOUBLE) * w END)"
+            f" / sum(CASE WHEN {ok} THEN w END) END")
+
+
+LABOR_PROFILE_SQL = f"""
+WITH p AS (
+  SELECT {province_sql('province')} AS province_name, {clean_text_sql('code_dis')} AS d,
+         CASE WHEN NOT isnan(weight2) AND weight2 > 0 THEN weight2 END AS w,
+         {_LOWER_TRIM.replace('{x}', 'status1')} AS status, {_LOWER_TRIM.replace('{x}', 'TRU')} AS tru,
+         CASE WHEN isnan(cash) THEN NULL ELSE cash END AS cash,
+         CASE WHEN isnan(usual_h) THEN NULL ELSE usual_h END AS usual_h
+  FROM labour_persons WHERE {_LOWER_TRIM.replace('{x}', 'A01')} = 'female' AND A04 >= 16),
+q AS (SELECT *, {title_sql('d')} AS district_name,
+             CASE WHEN status IS NOT NULL THEN CAST(status = 'employed' AS DOUBLE) END AS emp,
+             CASE WHEN status IS NOT NULL THEN CAST(status = 'unemployed' AS DOUBLE) END AS unemp,
+             CASE WHEN status IS NOT NULL THEN CAST(status = 'out of labour force' AS DOUBLE) END AS olf,
+             CASE WHEN tru IS NOT NULL THEN CAST(tru = 'time related underemployed' AS DOUBLE) END AS under
+      FROM p WHERE province_name IS NOT NULL AND d IS NOT NULL)
+SELECT province_name, district_name, count(*) AS lfs_n_women_16_plus,
+       coalesce(sum(w), 0.0) AS lfs_weighted_women_16_plus, count(status) AS lfs_n_women_labor_rows,
+       {_wmean_sql('emp')} AS lfs_women_employment_rate, {_wmean_sql('unemp')} AS lfs_women_unemployment_rate,
+       {_wmean_sql('olf')} AS lfs_women_out_of_labor_force_rate,
+       {_wmean_sql('emp')} + {_wmean_sql('unemp')} AS lfs_women_labor_force_participation_rate,
+       {_wmean_sql('under')} AS lfs_women_time_underemployment_rate,
+       {_wmean_sql('cash')} AS lfs_women_mean_monthly_cash_income,
+       median(cash) AS lfs_women_median_monthly_cash_income, {_wmean_sql('usual_h')} AS lfs_women_mean_usual_hours
+FROM q GROUP BY province_name, district_name
+"""
+
+
+def _scaled_sql(col: str, invert: bool = False) -> str:
+    lo, hi = f"min({col}) OVER ()", f"max({col}) OVER ()"
+    v = f"CASE WHEN {col} IS NULL THEN NULL ELSE least(1.0, greatest(0.0, ({col} - {lo}) / ({hi} - {lo}))) END"
+    if invert:
+        v = f"1.0 - {v}"
+    return f"CASE WHEN {lo} IS NULL OR {hi} <= {lo} THEN 0.5 ELSE {v} END"
+
+
+LABOR_RISK_COMPONENTS_SQL = f"""
+SELECT province_name, district_name,
+       {_scaled_sql('lfs_women_unemployment_rate')} AS norm_unemployment,
+       {_scaled_sql('lfs_women_out_of_labor_force_rate')} AS norm_out_of_labor_force,
+       {_scaled_sql('lfs_women_time_underemployment_rate')} AS norm_time_underemployment,
+       {_scaled_sql('lfs_women_mean_monthly_cash_income', True)} AS norm_income_risk
+FROM ({LABOR_PROFILE_SQL})
+"""
+
+LABOR_RISK_RANKING_SQL = f"""
+WITH p AS ({LABOR_PROFILE_SQL}),
+c AS (SELECT p.*, 0.40 * {_scaled_sql('lfs_women_unemployment_rate')}
+                  + 0.30 * {_scaled_sql('lfs_women_out_of_labor_force_rate')}
+                  + 0.20 * {_scaled_sql('lfs_women_time_underemployment_rate')}
+                  + 0.10 * {_scaled_sql('lfs_women_mean_monthly_cash_income', True)} AS lfs_labor_risk_score FROM p)
+SELECT *, CAST(row_number() OVER (ORDER BY lfs_labor_risk_score DESC NULLS LAST, province_name, district_name)
+               AS INTEGER) AS lfs_labor_risk_rank
+FROM c
+"""

@@ -10,7 +10,7 @@ from ..functions.text import utrim
 from ..operators.cohort import women_flag
 from ..operators.geography import resolve_district
 from ..sources.tables import read_table, require_columns
-from ..functions.sql_text import clean_text_sql, district_key_sql, number_sql, province_sql, strict_district_sql, trim_sql, women_sql
+from ..functions.sql_text import strict_district_sql, trim_sql, women_sql
 
 SURVEY_COLUMNS = ["resp_id", "province", "district", "sector", "gender", "age", "event_date",
                   "income", "education_level", "finance_access", "target"]

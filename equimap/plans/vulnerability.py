@@ -22,6 +22,7 @@ from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
 from .household import household_ranked_at
 from .labor import dedupe_labor_rows, labor_profile, labor_risk_ranking, top_names
+from ..functions.sql_text import lenient_district_sql
 
 NUTRITION_METRICS = ["n_mothers", "n_children", "fi_modsev_rate", "poor_borderline_rate", "stunting_rate",
                      "underweight_rate", "wasting_rate", "policy_priority_score", "priority_rank"]
@@ -233,3 +234,21 @@ def run_vulnerability_job(spark: SparkSession, data_dir: str, out_dir: str) -> d
     summary = vulnerability_summary(index)
     write_json_rows(summary, f"{out_dir}/district_vulnerability_summary")
     return json.loads(summary.toJSON().first())
+
+
+# Reference SQL (DuckDB) of the nutrition cleaning.
+NUTRITION_CLEAN_SQL = f"""
+WITH n AS (SELECT {lenient_district_sql('S0_D_Dist')} AS district_name, n_mothers, n_children,
+                  CASE WHEN isnan(fi_modsev_rate) THEN NULL ELSE fi_modsev_rate END AS fi_modsev_rate,
+                  CASE WHEN isnan(poor_borderline_rate) THEN NULL ELSE poor_borderline_rate END AS poor_borderline_rate,
+                  CASE WHEN isnan(stunting_rate) THEN NULL ELSE stunting_rate END AS stunting_rate,
+                  CASE WHEN isnan(underweight_rate) THEN NULL ELSE underweight_rate END AS underweight_rate,
+                  CASE WHEN isnan(wasting_rate) THEN NULL ELSE wasting_rate END AS wasting_rate,
+                  CASE WHEN isnan(policy_priority_score) THEN NULL ELSE policy_priority_score END
+                      AS policy_priority_score,
+                  priority_rank
+           FROM nutrition_districts)
+SELECT n.*, (SELECT min(g.province_name) FROM gazetteer g WHERE lower(g.district_name) = lower(n.district_name))
+       AS province_name_cfsva
+FROM n
+"""
