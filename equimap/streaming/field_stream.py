@@ -6,9 +6,10 @@ Each micro-batch is handled in ``foreachBatch``:
    replayed batch (after a stop or a lost executor) rewrites the same
    folders, so no row is stored twice.
 2. For the partners the batch touches, recompute their current rows from
-   everything landed for them (latest upload, first copy per line) and
-   replace those partners' partial aggregates: per district sums and counts,
-   and per day arrival counts. Other partners are not read.
+   everything landed for them (latest upload, first copy per line), replace
+   those partners' folders of the current table (keyed by partner), and
+   replace their partial aggregates: per district sums and counts, and per
+   day arrival counts. Other partners are not read.
 3. Re-aggregate the partial tables, which hold one row per partner and
    district or day, into the district summary.
 
@@ -79,6 +80,7 @@ class FieldStreamState:
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/checkpoint"
         self.landed = f"{self.root}/landed"
+        self.current = f"{self.root}/current_rows"
         self.district_parts = f"{self.root}/partner_district"
         self.daily_parts = f"{self.root}/partner_daily"
         self.summary = f"{self.root}/district_summary"
@@ -95,6 +97,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: F
     landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(state.landed)
     mine = landed.join(touched, "partner_id", "left_semi")
     current = current_field_rows(mine.select(*[f.name for f in SCHEMAS["field_uploads"].fields]))
+    _dynamic_overwrite(current, state.current, ["partner_id"])
     _dynamic_overwrite(partner_district_parts(current, gazetteer), state.district_parts, ["partner_id"])
     _dynamic_overwrite(partner_daily_parts(mine), state.daily_parts, ["partner_id"])
     parts = spark.read.parquet(state.district_parts)

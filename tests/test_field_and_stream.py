@@ -70,6 +70,8 @@ def test_stream_restart_matches_batch(spark, uploads, gazetteer):
         assert a[:2] == b[:2] and a[-1] == b[-1]
         for x, y in zip(a[2:-1], b[2:-1]):
             assert (x is None and y is None) or abs(x - y) < 1e-9
+    kept = sorted((r["upload_id"], r["row_no"]) for r in spark.read.parquet(st.current).collect())
+    assert kept == sorted((r["upload_id"], r["row_no"]) for r in current_field_rows(uploads).collect())
     arrivals = {(r["partner_id"], str(r["received_day"])): r for r in spark.read.parquet(st.arrivals).collect()}
     assert arrivals[("p1", "2025-03-06")]["late_rows"] == 1
     assert arrivals[("p1", "2025-03-03")]["rows_received"] == 3
