@@ -86,3 +86,24 @@ def weighted_blend(weights: Mapping[str, float]) -> Column:
         num = num + F.when(c.isNotNull(), c * F.lit(w)).otherwise(0.0)
         den = den + F.when(c.isNotNull(), F.lit(w)).otherwise(0.0)
     return F.when(den > 0, num / den)
+
+
+def coerce_numeric(df, columns):
+    """Cast the listed columns that exist to double; bad text and NaN become null."""
+    from pyspark.sql import types as T
+
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    cols = {}
+    for c in columns:
+        if c not in types:
+            continue
+        if isinstance(types[c], T.StringType):
+            cols[c] = to_number(c)
+        else:
+            cols[c] = nan_to_null(F.col(c).cast("double"))
+    return df.withColumns(cols) if cols else df
+
+
+def drop_missing(df, columns, how: str = "any"):
+    """Drop rows in which any (or all) of the listed columns are null or NaN."""
+    return df.dropna(how=how, subset=list(columns))

@@ -20,3 +20,8 @@ def write_table(df: DataFrame, path: str, *, fmt: str = "csv") -> None:
 def write_json_rows(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as JSON lines, keeping null fields."""
     df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
+def read_json_summary(spark, path: str) -> DataFrame:
+    """Read a run summary written by ``write_json_rows`` (JSON lines or one JSON document)."""
+    return spark.read.option("multiLine", True).json(path)
