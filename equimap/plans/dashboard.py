@@ -23,6 +23,8 @@ from .vulnerability import (
     nutrition_district_clean_at, vulnerability_full_at,
 )
 from ..sources.tables import read_table
+from .labor import LABOR_DEDUPE_SQL
+from .vulnerability import NUTRITION_CLEAN_SQL
 
 TOP_N = 15
 
@@ -371,3 +373,23 @@ def slug_labels(index: DataFrame) -> DataFrame:
 
 def slug_labels_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return slug_labels(vulnerability_full_at(spark, data_dir))
+
+
+# Reference SQL (DuckDB) of the screens that need no model.
+LABOR_VIEW_SQL = f"""
+WITH d AS ({LABOR_DEDUPE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY lfs_labor_risk_score DESC NULLS LAST, district_name) AS INTEGER) AS position,
+       province_name_lfs, district_name, lfs_n_women_16_plus, lfs_women_employment_rate, lfs_women_unemployment_rate,
+       lfs_women_mean_monthly_cash_income, lfs_labor_risk_score, lfs_labor_risk_rank
+FROM d WHERE province_name_lfs IS NOT NULL
+ORDER BY lfs_labor_risk_score DESC NULLS LAST, district_name LIMIT 15
+"""
+
+NUTRITION_VIEW_SQL = f"""
+WITH n AS ({NUTRITION_CLEAN_SQL})
+SELECT CAST(row_number() OVER (ORDER BY policy_priority_score DESC NULLS LAST, district_name, priority_rank)
+            AS INTEGER) AS position,
+       province_name_cfsva, district_name, n_mothers, stunting_rate, policy_priority_score, priority_rank
+FROM n WHERE province_name_cfsva IS NOT NULL AND n_mothers >= 0
+ORDER BY policy_priority_score DESC NULLS LAST, district_name, priority_rank LIMIT 15
+"""

@@ -24,6 +24,7 @@ from ..operators.weighted import positive_weight, weighted_mean, weighted_share
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
 from ..functions.sql_text import clean_text_sql, province_sql, title_sql, trim_sql
+from ..functions.sql_text import lenient_district_sql
 
 PROFILE_COLUMNS = [
     "province_name", "district_name", "lfs_n_women_16_plus", "lfs_weighted_women_16_plus",
@@ -343,3 +344,37 @@ SELECT *, CAST(row_number() OVER (ORDER BY lfs_labor_risk_score DESC NULLS LAST,
                AS INTEGER) AS lfs_labor_risk_rank
 FROM c
 """
+
+
+LABOR_SUMMARY_SQL = f"""
+WITH r AS ({LABOR_RISK_RANKING_SQL}),
+c AS (SELECT count(*) AS n_rows,
+             CAST(count_if({_LOWER_TRIM.replace('{x}', 'A01')} = 'female') AS BIGINT) AS n_women,
+             CAST(count_if({_LOWER_TRIM.replace('{x}', 'A01')} = 'female' AND A04 >= 16) AS BIGINT) AS n_women_16_plus
+      FROM labour_persons)
+SELECT c.n_rows, c.n_women, c.n_women_16_plus, (SELECT count(DISTINCT district_name) FROM r) AS n_districts,
+       (SELECT round(avg(lfs_women_employment_rate), 4) FROM r) AS mean_employment_rate,
+       (SELECT round(avg(lfs_women_unemployment_rate), 4) FROM r) AS mean_unemployment_rate,
+       (SELECT round(avg(lfs_women_labor_force_participation_rate), 4) FROM r) AS mean_participation_rate,
+       (SELECT round(avg(lfs_women_mean_monthly_cash_income), 2) FROM r) AS mean_cash_income,
+       (SELECT list(district_name ORDER BY lfs_labor_risk_rank) FROM r WHERE lfs_labor_risk_rank <= 10) AS top_districts
+FROM c
+"""
+
+LABOR_DEDUPE_SQL = f"""
+WITH r0 AS (SELECT *, district_name AS raw_label FROM ({LABOR_RISK_RANKING_SQL})),
+r AS (SELECT * EXCLUDE (raw_label) REPLACE ({lenient_district_sql('raw_label')} AS district_name) FROM r0),
+s AS (SELECT *, CAST(lfs_women_employment_rate IS NOT NULL AS INT) + CAST(lfs_women_unemployment_rate IS NOT NULL AS INT)
+                + CAST(lfs_women_out_of_labor_force_rate IS NOT NULL AS INT)
+                + CAST(lfs_women_time_underemployment_rate IS NOT NULL AS INT)
+                + CAST(lfs_women_mean_monthly_cash_income IS NOT NULL AS INT)
+                + CAST(lfs_n_women_16_plus IS NOT NULL AS INT) AS complete FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY district_name ORDER BY complete DESC,
+                                   lfs_n_women_16_plus DESC NULLS LAST, lfs_labor_risk_rank) AS rn FROM s)
+SELECT district_name, province_name AS province_name_lfs, lfs_n_women_16_plus, lfs_weighted_women_16_plus,
+       lfs_n_women_labor_rows, lfs_women_employment_rate, lfs_women_unemployment_rate,
+       lfs_women_out_of_labor_force_rate, lfs_women_labor_force_participation_rate,
+       lfs_women_time_underemployment_rate, lfs_women_mean_monthly_cash_income,
+       lfs_women_median_monthly_cash_income, lfs_women_mean_usual_hours, lfs_labor_risk_score, lfs_labor_risk_rank
+FROM k WHERE rn = 1
+"""

@@ -148,3 +148,15 @@ def field_arrivals_daily_at(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "gazetteer"), glob="field_uploads.parquet")
     return spark.read.parquet(state.arrivals).select("partner_id", "received_day", "rows_received", "uploads",
                                                      "late_rows")
+
+
+# Reference SQL (DuckDB): what the streams hold once every row has arrived.
+ARRIVALS_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT partner_id, upload_id, row_no, received_at FROM field_uploads),
+f AS (SELECT upload_id, min(received_at) AS first_at FROM r GROUP BY upload_id)
+SELECT r.partner_id, CAST(r.received_at AS DATE) AS received_day, count(*) AS rows_received,
+       count(DISTINCT r.upload_id) AS uploads,
+       CAST(count_if(r.received_at > f.first_at + INTERVAL 24 HOUR) AS BIGINT) AS late_rows
+FROM r JOIN f ON r.upload_id = f.upload_id
+GROUP BY r.partner_id, CAST(r.received_at AS DATE)
+"""
