@@ -25,6 +25,8 @@ from .vulnerability import (
 from ..sources.tables import read_table
 from .labor import LABOR_DEDUPE_SQL
 from .vulnerability import NUTRITION_CLEAN_SQL
+from .labor import LABOR_RISK_RANKING_SQL
+from .vulnerability import BASELINE_CORE_SQL, HOUSEHOLD_DISTRICTS_SQL, VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL
 
 TOP_N = 15
 
@@ -393,3 +395,104 @@ SELECT CAST(row_number() OVER (ORDER BY policy_priority_score DESC NULLS LAST, d
 FROM n WHERE province_name_cfsva IS NOT NULL AND n_mothers >= 0
 ORDER BY policy_priority_score DESC NULLS LAST, district_name, priority_rank LIMIT 15
 """
+
+
+# Reference SQL (DuckDB) of the screens built on the vulnerability index and on
+# the model-free columns of the district baseline.
+COMPONENT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT province_name, district_name, '{c}' AS component, {c} AS value FROM ({VULNERABILITY_INDEX_SQL})"
+    for c in ("economic_stress_index", "nutrition_risk_index", "labor_market_risk_index"))
+
+SLUG_LABELS_SQL = f"""
+SELECT province_name, district_name,
+       coalesce(nullif(trim(regexp_replace(lower(regexp_replace(district_name, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')),
+                                           '[^0-9a-zA-Z]+', '_', 'g'), '_'), ''), 'metric') AS slug,
+       province_name || ' | ' || district_name AS label
+FROM ({VULNERABILITY_INDEX_SQL})
+"""
+
+_SCREEN_ROWS_SQL = f"""
+SELECT * FROM ({VULNERABILITY_FULL_SQL})
+WHERE vulnerability_index IS NOT NULL AND province_name IS NOT NULL AND coalesce(n_women_15_49, 0) >= 0
+"""
+
+MAP_EXPORT_SQL = f"""
+SELECT province_name, district_name, vulnerability_rank, vulnerability_tier, vulnerability_index,
+       economic_stress_index, nutrition_risk_index, labor_market_risk_index
+FROM ({_SCREEN_ROWS_SQL})
+"""
+
+VIEW_TOTALS_SQL = f"""
+SELECT count(*) AS districts, CAST(coalesce(sum(n_women_15_49), 0) AS BIGINT) AS total_women,
+       avg(vulnerability_index) AS mean_index, CAST(count_if(vulnerability_tier = 'Very High') AS BIGINT) AS very_high_count,
+       arg_min(district_name, (-vulnerability_index, district_name)) AS top_district
+FROM ({_SCREEN_ROWS_SQL})
+"""
+
+VULNERABILITY_VIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY vulnerability_index DESC, district_name) AS INTEGER) AS position,
+       province_name, district_name, vulnerability_index, vulnerability_rank, vulnerability_tier
+FROM ({_SCREEN_ROWS_SQL}) ORDER BY vulnerability_index DESC, district_name LIMIT 15
+"""
+
+DISTRICT_FACETS_SQL = f"""
+WITH v AS ({VULNERABILITY_INDEX_SQL}),
+f AS (SELECT province_name, list_sort(list(DISTINCT district_name) FILTER (WHERE district_name IS NOT NULL)) AS districts,
+             list_sort(list(DISTINCT vulnerability_tier)) AS tiers
+      FROM v WHERE province_name IS NOT NULL GROUP BY province_name),
+h AS (SELECT province_name, max(n_women_15_49) AS max_sample FROM ({HOUSEHOLD_DISTRICTS_SQL})
+      WHERE province_name IS NOT NULL GROUP BY province_name)
+SELECT f.province_name, f.districts, f.tiers, h.max_sample FROM f LEFT JOIN h ON f.province_name = h.province_name
+"""
+
+TOP_DISTRICT_NAMES_SQL = f"""
+SELECT (SELECT list(district_name ORDER BY lfs_labor_risk_rank) FROM ({LABOR_RISK_RANKING_SQL})
+        WHERE lfs_labor_risk_rank <= 10) AS labor_top10,
+       (SELECT list(district_name ORDER BY vulnerability_rank) FROM ({VULNERABILITY_INDEX_SQL})
+        WHERE vulnerability_rank <= 10) AS vulnerability_top10,
+       (SELECT list(district_name ORDER BY priority_rank, district_name) FROM ({NUTRITION_CLEAN_SQL})
+        WHERE priority_rank BETWEEN 1 AND 10) AS nutrition_top10
+"""
+
+METRIC_PAIRS_SQL = f"""
+WITH b AS ({BASELINE_CORE_SQL})
+SELECT province_name, district_name, stunting_rate AS x, women_positive_rate AS y,
+       (SELECT count(*) FROM b WHERE stunting_rate IS NULL OR women_positive_rate IS NULL) AS left_out
+FROM b WHERE stunting_rate IS NOT NULL AND women_positive_rate IS NOT NULL
+"""
+
+_ACTION_PARTS = ", ".join(f"CASE WHEN {m} >= {t} THEN '{code}' END" for m, t, code in ACTION_RULES)
+RECOMMENDED_ACTIONS_SQL = f"""
+WITH b AS ({BASELINE_CORE_SQL}),
+a AS (SELECT province_name, district_name, list_filter([{_ACTION_PARTS}], lambda x: x IS NOT NULL)[1:5] AS fired FROM b)
+SELECT province_name, district_name, CASE WHEN len(fired) > 0 THEN fired ELSE ['monitoring'] END AS actions FROM a
+"""
+
+DISTRICT_LOOKUP_SQL = f"""
+SELECT province_name, district_name, n_women_15_49, women_positive_rate, no_edu_rate, rural_share, stunting_rate,
+       policy_priority_score, priority_rank
+FROM ({BASELINE_CORE_SQL}) WHERE district_name = 'Kalvora'
+ORDER BY province_name NULLS LAST, policy_priority_score DESC NULLS LAST LIMIT 1
+"""
+
+TOP_DISTRICTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY policy_priority_score DESC NULLS LAST, district_name, province_name)
+            AS INTEGER) AS position, province_name, district_name, policy_priority_score, priority_rank, stunting_rate
+FROM ({BASELINE_CORE_SQL})
+ORDER BY policy_priority_score DESC NULLS LAST, district_name, province_name LIMIT 15
+"""
+
+_FLIPPED = {m for m, flip in CONCERN_METRICS.items() if flip}
+CONCERN_POSITIONS_SQL = f"""
+WITH b AS (SELECT c.district_name, c.policy_priority_score, l.lfs_women_unemployment_rate, l.lfs_women_employment_rate,
+                  l.lfs_women_labor_force_participation_rate, l.lfs_women_mean_monthly_cash_income,
+                  l.lfs_labor_risk_rank
+           FROM ({BASELINE_CORE_SQL}) c LEFT JOIN ({LABOR_DEDUPE_SQL}) l ON c.district_name = l.district_name),
+long AS ({" UNION ALL ".join(f"SELECT district_name, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM b"
+                              for m in CONCERN_METRICS)}),
+w AS (SELECT *, min(value) OVER (PARTITION BY metric) AS lo, max(value) OVER (PARTITION BY metric) AS hi FROM long),
+p AS (SELECT *, CASE WHEN value IS NULL THEN NULL WHEN hi > lo THEN (value - lo) / (hi - lo) ELSE 0.5 END AS pos FROM w)
+SELECT district_name, metric, value,
+       CASE WHEN metric IN ({", ".join(f"'{m}'" for m in sorted(_FLIPPED))}) THEN 1.0 - pos ELSE pos END AS position
+FROM p
+"""

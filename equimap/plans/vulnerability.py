@@ -23,6 +23,8 @@ from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
 from .household import household_ranked_at
 from .labor import dedupe_labor_rows, labor_profile, labor_risk_ranking, top_names
 from ..functions.sql_text import lenient_district_sql
+from .household import DISTRICT_INDICATORS_SQL, WOMEN_15_49_SQL
+from .labor import LABOR_DEDUPE_SQL, _scaled_sql
 
 NUTRITION_METRICS = ["n_mothers", "n_children", "fi_modsev_rate", "poor_borderline_rate", "stunting_rate",
                      "underweight_rate", "wasting_rate", "policy_priority_score", "priority_rank"]
@@ -252,3 +254,96 @@ SELECT n.*, (SELECT min(g.province_name) FROM gazetteer g WHERE lower(g.district
        AS province_name_cfsva
 FROM n
 """
+
+
+# Reference SQL (DuckDB) of the model-free part of the district tables: the
+# household districts kept by the ranking (at least 10 women with known
+# geography) with their unweighted rates, and everything built from them.
+HOUSEHOLD_DISTRICTS_SQL = f"""
+WITH w AS ({WOMEN_15_49_SQL}),
+seg AS (SELECT province_name, district_name, avg(is_poor) AS women_positive_rate FROM w
+        WHERE province_name IS NOT NULL AND district_name IS NOT NULL
+        GROUP BY province_name, district_name HAVING count(*) >= 10),
+ind AS ({DISTRICT_INDICATORS_SQL}),
+j AS (SELECT seg.province_name, seg.district_name AS raw_label, ind.n_women_15_49, seg.women_positive_rate,
+             ind.no_edu_rate, ind.rural_share FROM seg LEFT JOIN ind ON seg.district_name = ind.district_name)
+SELECT province_name, {lenient_district_sql('raw_label')} AS district_name, n_women_15_49, women_positive_rate,
+       no_edu_rate, rural_share
+FROM j
+"""
+
+BASELINE_CORE_SQL = f"""
+WITH hh AS ({HOUSEHOLD_DISTRICTS_SQL}), nu AS ({NUTRITION_CLEAN_SQL})
+SELECT coalesce(hh.province_name, nu.province_name_cfsva) AS province_name,
+       coalesce(hh.district_name, nu.district_name) AS district_name, hh.n_women_15_49, hh.women_positive_rate,
+       hh.no_edu_rate, hh.rural_share, nu.fi_modsev_rate, nu.poor_borderline_rate, nu.stunting_rate,
+       nu.underweight_rate, nu.wasting_rate, nu.policy_priority_score, nu.priority_rank
+FROM hh FULL OUTER JOIN nu ON hh.district_name IS NOT DISTINCT FROM nu.district_name
+"""
+
+
+def _mean_present_sql(cols: list[str]) -> tuple[str, str]:
+    count = " + ".join(f"CAST({c} IS NOT NULL AS INT)" for c in cols)
+    total = " + ".join(f"coalesce({c}, 0.0)" for c in cols)
+    return f"CASE WHEN ({count}) > 0 THEN ({total}) / ({count}) END", f"CAST(({count}) AS INTEGER)"
+
+
+def _vulnerability_sql() -> str:
+    scaled = {name: _scaled_sql(src, inv) for name, (src, inv) in {**ECONOMIC, **NUTRITION, **LABOR}.items()}
+    econ, econ_n = _mean_present_sql(list(ECONOMIC))
+    nutr, nutr_n = _mean_present_sql(list(NUTRITION))
+    labr, labr_n = _mean_present_sql(list(LABOR))
+    blend_num = " + ".join(f"coalesce({d} * {w}, 0.0)" for d, w in DOMAIN_WEIGHTS.items())
+    blend_den = " + ".join(f"CASE WHEN {d} IS NOT NULL THEN {w} ELSE 0.0 END" for d, w in DOMAIN_WEIGHTS.items())
+    domains_n = " + ".join(f"CAST({d} IS NOT NULL AS INT)" for d in DOMAIN_WEIGHTS)
+    return f"""
+WITH hh AS ({HOUSEHOLD_DISTRICTS_SQL}), nu AS ({NUTRITION_CLEAN_SQL}), lb AS ({LABOR_DEDUPE_SQL}),
+j1 AS (SELECT coalesce(hh.district_name, nu.district_name) AS district_name, hh.province_name, hh.n_women_15_49,
+              hh.women_positive_rate, hh.no_edu_rate, hh.rural_share, nu.fi_modsev_rate, nu.poor_borderline_rate,
+              nu.stunting_rate, nu.underweight_rate, nu.wasting_rate, nu.policy_priority_score, nu.priority_rank,
+              nu.province_name_cfsva
+       FROM hh FULL OUTER JOIN nu ON hh.district_name IS NOT DISTINCT FROM nu.district_name),
+j2 AS (SELECT coalesce(j1.district_name, lb.district_name) AS district_name, j1.* EXCLUDE (district_name),
+              lb.province_name_lfs, lb.lfs_women_unemployment_rate, lb.lfs_women_out_of_labor_force_rate,
+              lb.lfs_women_time_underemployment_rate, lb.lfs_women_mean_monthly_cash_income
+       FROM j1 FULL OUTER JOIN lb ON j1.district_name IS NOT DISTINCT FROM lb.district_name),
+j3 AS (SELECT j2.* REPLACE (coalesce(province_name, province_name_cfsva, province_name_lfs,
+              (SELECT min(g.province_name) FROM gazetteer g WHERE lower(g.district_name) = lower(j2.district_name)))
+              AS province_name) FROM j2),
+s AS (SELECT *, {", ".join(f"{expr} AS {name}" for name, expr in scaled.items())} FROM j3),
+d AS (SELECT *, {econ} AS economic_stress_index, {nutr} AS nutrition_risk_index, {labr} AS labor_market_risk_index,
+             {econ_n} AS economic_metrics_available, {nutr_n} AS nutrition_metrics_available,
+             {labr_n} AS labor_metrics_available FROM s),
+b AS (SELECT *, CASE WHEN ({blend_den}) > 0 THEN ({blend_num}) / ({blend_den}) END AS vulnerability_index,
+             CAST(({domains_n}) AS INTEGER) AS available_domain_count FROM d),
+r AS (SELECT *, CASE WHEN vulnerability_index IS NOT NULL THEN CAST(row_number() OVER (
+                 ORDER BY vulnerability_index IS NULL, vulnerability_index DESC, district_name) AS INTEGER) END
+                 AS vulnerability_rank,
+             count(vulnerability_index) OVER () AS n_ranked FROM b)
+SELECT *, CASE WHEN vulnerability_rank IS NULL THEN 'Insufficient data'
+               WHEN vulnerability_rank <= greatest(1, ceil(n_ranked * 0.2)) THEN 'Very High'
+               WHEN vulnerability_rank <= ceil(n_ranked * 0.4) THEN 'High'
+               WHEN vulnerability_rank <= ceil(n_ranked * 0.7) THEN 'Moderate'
+               ELSE 'Lower' END AS vulnerability_tier
+FROM r
+"""
+
+
+VULNERABILITY_FULL_SQL = _vulnerability_sql()
+VULNERABILITY_INDEX_SQL = f"SELECT {', '.join(INDEX_COLUMNS)} FROM ({VULNERABILITY_FULL_SQL})"
+
+VULNERABILITY_SUMMARY_SQL = f"""
+WITH v AS ({VULNERABILITY_INDEX_SQL}), k AS (SELECT * FROM v WHERE vulnerability_rank IS NOT NULL)
+SELECT (SELECT count(*) FROM v) AS n_rows, (SELECT count(DISTINCT district_name) FROM v) AS n_districts,
+       (SELECT count(*) FROM k) AS n_ranked,
+       (SELECT round(avg(vulnerability_index), 4) FROM k) AS mean_index,
+       (SELECT round(median(vulnerability_index), 4) FROM k) AS median_index,
+       (SELECT round(avg(economic_stress_index), 4) FROM k) AS mean_economic,
+       (SELECT round(avg(nutrition_risk_index), 4) FROM k) AS mean_nutrition,
+       (SELECT round(avg(labor_market_risk_index), 4) FROM k) AS mean_labor,
+       (SELECT map_from_entries(list((vulnerability_tier, n))) FROM
+            (SELECT vulnerability_tier, count(*) AS n FROM v GROUP BY vulnerability_tier)) AS tier_counts,
+       (SELECT list(district_name ORDER BY vulnerability_rank) FROM k WHERE vulnerability_rank <= 10) AS top_districts,
+       MAP {{'economic': CAST(0.40 AS DOUBLE), 'nutrition': CAST(0.35 AS DOUBLE), 'labor': CAST(0.25 AS DOUBLE)}}
+           AS domain_weights
+"""
