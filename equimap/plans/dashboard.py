@@ -496,3 +496,23 @@ SELECT district_name, metric, value,
        CASE WHEN metric IN ({", ".join(f"'{m}'" for m in sorted(_FLIPPED))}) THEN 1.0 - pos ELSE pos END AS position
 FROM p
 """
+
+
+def _format_sql(metric: str, value: str) -> str:
+    count = (f"{metric} LIKE '%\\_rank' ESCAPE '\\' OR {metric} LIKE 'n\\_%' ESCAPE '\\' OR {metric} LIKE 'lfs\\_n\\_%' ESCAPE '\\'"
+             f" OR {metric} IN ('lfs_weighted_women_16_plus', 'local_sample_rows')")
+    percent = f"{metric} LIKE '%rate%' OR {metric} LIKE '%share%' OR {metric} LIKE '%percent%'"
+    return (f"CASE WHEN {value} IS NULL THEN 'n/a' WHEN {count} THEN format('{{:,}}', CAST(round_even({value}, 0) AS BIGINT)) "
+            f"WHEN {percent} THEN printf('%.1f', {value} * 100.0) || '%' ELSE printf('%.3f', {value}) END")
+
+
+_FORMATTED_METRICS = ["policy_priority_score", "lfs_n_women_16_plus", "lfs_women_employment_rate",
+                      "lfs_women_unemployment_rate", "lfs_women_labor_force_participation_rate",
+                      "lfs_women_mean_monthly_cash_income", "lfs_labor_risk_score", "lfs_labor_risk_rank"]
+METRIC_FORMATTING_SQL = f"""
+WITH b AS (SELECT c.district_name, c.policy_priority_score, l.* EXCLUDE (district_name)
+           FROM ({BASELINE_CORE_SQL}) c LEFT JOIN ({LABOR_DEDUPE_SQL}) l ON c.district_name = l.district_name),
+long AS ({" UNION ALL ".join(f"SELECT district_name, '{m}' AS metric, CAST({m} AS DOUBLE) AS value FROM b"
+                              for m in _FORMATTED_METRICS)})
+SELECT district_name, metric, value, {_format_sql('metric', 'value')} AS formatted FROM long
+"""
