@@ -224,10 +224,10 @@ def vulnerability_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_vulnerability_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the ranked vulnerability table and its summary; missing inputs are named."""
-    import os
+    from ..sources.folder import path_exists
 
     needed = ["households", "codebook", "nutrition_districts", "labour_persons", "province_aliases", "gazetteer"]
-    missing = [n for n in needed if not os.path.exists(f"{data_dir.rstrip('/')}/{n}.parquet")]
+    missing = [n for n in needed if not path_exists(spark, f"{data_dir.rstrip('/')}/{n}.parquet")]
     if missing:
         raise FileNotFoundError(f"Missing input tables: {', '.join(missing)}")
     index = materialize(vulnerability_index_at(spark, data_dir))
