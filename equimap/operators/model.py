@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
 from .quantiles import exact_median
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -142,8 +143,13 @@ def design_pipeline(plan: FeaturePlan, features_col: str = "features") -> Pipeli
 
 def build_design(df: DataFrame, plan: FeaturePlan, features_col: str = "features") -> DataFrame:
     """Add the model's feature vector to ``df``."""
+    return assemble_design(df.withColumns(prepared_columns(plan)), plan, features_col)
+
+
+def assemble_design(prepared: DataFrame, plan: FeaturePlan, features_col: str = "features") -> DataFrame:
+    """Index, encode and assemble already prepared feature columns into one vector."""
     indexers, inputs, out = design_pipeline(plan, features_col)
-    prepared = indexers.transform(df.withColumns(prepared_columns(plan)))
+    prepared = indexers.transform(prepared)
     if plan.text:
         encoder = OneHotEncoder(
             inputCols=[f"_idx_{c}" for c in plan.text], outputCols=[f"_ohe_{c}" for c in plan.text],
@@ -221,13 +227,15 @@ def class_label(c: Column | str) -> Column:
 
 def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
                  penalty_c: float = 1.0, max_iter: int = 1000, tol: float = 1e-9,
-                 rows_per_partition: int = 500_000) -> FittedModel:
+                 rows_per_partition: int = 500_000, compress: bool = True) -> FittedModel:
     """Fit a class-balanced, L2-penalised logistic regression.
 
     Minimises sum_i w_i * logloss_i + ||beta||^2 / (2 C), intercept not
     penalised, with w_i = N / (K * rows of i's class). Spark ML minimises the
     weighted mean loss plus regParam / 2 * ||beta||^2, so regParam is
-    1 / (C * sum of weights).
+    1 / (C * sum of weights). With ``compress``, rows that are equal after
+    preparation are merged into one row carrying their summed weight before
+    the solver's passes; the objective, and so the fit, is unchanged.
     """
     rows = df.where(F.col(target).isNotNull())
     numeric, text = split_feature_kinds(rows, list(features))
@@ -245,11 +253,22 @@ def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
 
     label_of = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     weight_of = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(weights[c]))])
-    design = build_design(rows, plan, "_features").select(
-        "_features",
+    prepared = rows.select(
+        *[expr.alias(name) for name, expr in prepared_columns(plan).items()],
         label_of[class_label(target)].alias("_label"),
         weight_of[class_label(target)].alias("_weight"),
     )
+    if compress:
+        # Rows with equal prepared features and label contribute w * loss each;
+        # one row with their summed weight gives the same objective and fit.
+        feature_cols = [c for c in prepared.columns if c not in ("_label", "_weight")]
+        prepared = prepared.groupBy(*feature_cols, "_label").agg(F.sum("_weight").alias("_weight"))
+    if compress:
+        # Written once to the shared checkpoint folder: the solver's passes
+        # then read plain rows, and a lost executor does not recompute inputs.
+        checkpoint_root(rows.sparkSession)
+        prepared = prepared.checkpoint(eager=True)
+    design = assemble_design(prepared, plan, "_features").select("_features", "_label", "_weight")
     # Each solver iteration is one job over the design; size its partitions
     # to the rows so that small fits are not dominated by task scheduling.
     wanted = max(1, math.ceil(n / rows_per_partition))
