@@ -49,18 +49,16 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, *,
 
     joined = _join_on_keys(base, bounds, keys, "inner")
 
-    # Count the rows below the range and the multiplicity of each value inside it.
-    below = joined.where(F.col("_v") < F.col("_lo")).groupBy(*keys).agg(F.count("*").alias("_below"))
-    inside = joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).groupBy(
-        *keys, "_v", "_n").agg(F.count("*").alias("_m"))
-    if keys:
-        inside = _join_on_keys(inside, below, keys, "left")
-    else:
-        inside = inside.crossJoin(below.agg(F.sum("_below").alias("_below")))
-
-    order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0) \
-        if keys else Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("_cum", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_m").over(order))
+    # One pass classifies every value: below the bracket (counted), inside
+    # it (counted per distinct value) or above it (counted, never needed).
+    v = F.col("_v")
+    side = F.when(v < F.col("_lo"), 0).when(v <= F.col("_hi"), 1).otherwise(2)
+    cells = joined.groupBy(*keys, side.alias("_side"), F.when(side == 1, v).alias("_x")).agg(
+        F.count("*").alias("_m"), F.first("_n").alias("_n"))
+    order = Window.partitionBy(*keys).orderBy("_side", "_x").rowsBetween(Window.unboundedPreceding, 0) \
+        if keys else Window.orderBy("_side", "_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cells.withColumn("_cum", F.sum("_m").over(order)).where(F.col("_side") == 1) \
+        .withColumnRenamed("_x", "_v")
     k1 = F.floor((F.col("_n") - 1) / 2) + 1
     k2 = F.floor(F.col("_n") / 2) + 1
     result = ranked.groupBy(*keys).agg(
