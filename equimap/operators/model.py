@@ -190,6 +190,31 @@ class FittedModel:
     model: LogisticRegressionModel
     target: str
 
+    def save(self, path: str) -> None:
+        """Write the fitted model and its feature plan under ``path`` (overwriting)."""
+        import json
+
+        from pyspark.sql import SparkSession
+
+        self.model.write().overwrite().save(f"{path}/model")
+        plan = {"numeric": self.plan.numeric, "text": self.plan.text, "fills": self.plan.fills,
+                "means": self.plan.means, "scales": self.plan.scales, "categories": self.plan.categories,
+                "classes": self.classes, "target": self.target}
+        session = SparkSession.getActiveSession()
+        session.createDataFrame([(json.dumps(plan),)], "plan string").coalesce(1).write.mode("overwrite").text(
+            f"{path}/plan")
+
+    @staticmethod
+    def load(spark, path: str) -> "FittedModel":
+        """Read a model written by ``save``."""
+        import json
+
+        model = LogisticRegressionModel.load(f"{path}/model")
+        plan = json.loads(spark.read.text(f"{path}/plan").first()[0])
+        fp = FeaturePlan(plan["numeric"], plan["text"], plan["fills"], plan["means"], plan["scales"],
+                         plan["categories"])
+        return FittedModel(fp, plan["classes"], model, plan["target"])
+
     def coefficients(self, spark) -> DataFrame:
         """One row per term: the intercept, each number, each 'feature=value'."""
         terms = self.plan.terms

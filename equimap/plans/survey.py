@@ -50,6 +50,13 @@ def survey_merge_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_at(spark, data_dir, validate=True)
 
 
+def run_survey_merge_job(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Merge the respondent and attribute files and write the survey table as Parquet."""
+    from ..sources.sinks import write_table
+
+    write_table(survey_at(spark, data_dir, validate=True), out_path, fmt="parquet")
+
+
 def women_label_audit(respondents: DataFrame, gender: str = "gender") -> DataFrame:
     """One row per raw gender label: whether it counts as women, and its row count."""
     return respondents.groupBy(gender).agg(F.count("*").alias("rows")).select(

@@ -125,3 +125,15 @@ def test_support_weighted_metrics(spark):
     assert math.isclose(overall["f1"], sum(s[2] * s[3] for s in stats) / n)
     groups = {r["g"]: r for r in classification_metrics(df, "y", "p", group="g").collect()}
     assert set(groups) == {"f", "m", None} and groups["m"]["accuracy"] == 1.0
+
+
+def test_model_save_and_load(spark, model_rows, tmp_path):
+    from equimap.operators.model import FittedModel
+
+    df, _ = model_rows
+    fm = fit_logistic(df, "target", ["age", "income", "region"])
+    fm.save(str(tmp_path / "m"))
+    back = FittedModel.load(spark, str(tmp_path / "m"))
+    a = [r["p"] for r in fm.score(df, 1, probability_col="p").orderBy("id").collect()]
+    b = [r["p"] for r in back.score(df, 1, probability_col="p").orderBy("id").collect()]
+    assert max(abs(x - y) for x, y in zip(a, b)) < 1e-12
