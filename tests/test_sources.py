@@ -56,6 +56,10 @@ def test_field_file_ingest_refuses_other_suffixes(spark):
     assert rows[0]["upload_id"] == "up-1" and rows[0]["households_surveyed"] == 3 and rows[0]["notes"] == "a\nb"
     assert rows[1]["district"] == 'x, "y"' and rows[1]["women_service_access_rate"] is None
     assert rows[0]["nutrition_screen_positive_rate"] is None
+    from equimap.plans.ingest import land_field_files
+
+    landed = land_field_files(spark, folder, os.path.join(tempfile.mkdtemp(prefix="landed-"), "rows"))
+    assert landed.count() == 2
     with open(f"{folder}/up-2.xlsx", "w") as fh:
         fh.write("x")
     with pytest.raises(ValueError, match="Unsupported"):
