@@ -2,19 +2,23 @@
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. Land the batch's rows under ``landed/partner_id=../batch_id=..``. A
-   replayed batch (after a stop or a lost executor) rewrites the same
+1. Land the batch's rows under ``landed/partner_id=../upload_id=../batch_id=..``.
+   A replayed batch (after a stop or a lost executor) rewrites the same
    folders, so no row is stored twice.
-2. For the partners the batch touches, recompute their current rows from
-   everything landed for them (latest upload, first copy per line), replace
-   those partners' folders of the current table (keyed by partner), and
-   replace their partial aggregates: per district sums and counts, and per
-   day arrival counts. Other partners are not read.
-3. Re-aggregate the partial tables, which hold one row per partner and
-   district or day, into the district summary.
+2. Merge the batch's first arrival time per upload into the upload table
+   (one row per upload, kept per partner); a minimum is unchanged by replays.
+3. For each partner the batch touches, read only the landed rows of its
+   latest upload, keep the first copy of each line and replace that
+   partner's folder of the current table and of the per-district partial
+   sums and counts. Older uploads of the partner are not read again.
+4. For each upload the batch touches, recount its rows per day and its
+   late rows (more than 24 hours after the upload's first row).
+5. Re-aggregate the partial tables, which hold one row per partner and
+   district or per upload and day, into the district summary and the
+   daily arrival monitor.
 
 Progress is kept in the stream's checkpoint, so a restart resumes with the
-next unprocessed files. The final summary equals the batch job over the
+next unprocessed files. The final results equal the batch jobs over the
 whole table.
 """
 
@@ -53,15 +57,22 @@ def partner_district_parts(current: DataFrame, gazetteer: DataFrame) -> DataFram
     return matched.groupBy("partner_id", "district_name").agg(*aggs)
 
 
-def partner_daily_parts(landed: DataFrame) -> DataFrame:
-    """Per partner and received day: distinct rows, uploads and late rows."""
-    rows = landed.select("partner_id", "upload_id", "row_no", "received_at").distinct()
-    first = rows.groupBy("upload_id").agg(F.min("received_at").alias("_first"))
-    flagged = rows.join(first, "upload_id").withColumn(
-        "_late", F.col("received_at") > F.col("_first") + F.expr("INTERVAL 24 HOURS"))
-    return flagged.groupBy("partner_id", F.to_date("received_at").alias("received_day")).agg(
-        F.count("*").alias("rows_received"), F.count_distinct("upload_id").alias("uploads"),
-        F.count_if("_late").alias("late_rows"))
+def upload_daily_parts(rows: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per partner, upload and received day: distinct rows and late rows.
+
+    ``uploads`` gives each upload's first arrival time.
+    """
+    distinct = rows.select("partner_id", "upload_id", "row_no", "received_at").distinct()
+    flagged = distinct.join(uploads.select("upload_id", "first_at"), "upload_id").withColumn(
+        "_late", F.col("received_at") > F.col("first_at") + F.expr("INTERVAL 24 HOURS"))
+    return flagged.groupBy("partner_id", "upload_id", F.to_date("received_at").alias("received_day")).agg(
+        F.count("*").alias("rows_received"), F.count_if("_late").alias("late_rows"))
+
+
+def arrivals_from_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("partner_id", "received_day").agg(
+        F.sum("rows_received").alias("rows_received"), F.count_distinct("upload_id").alias("uploads"),
+        F.sum("late_rows").alias("late_rows"))
 
 
 def summary_from_parts(parts: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -73,6 +84,12 @@ def summary_from_parts(parts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return gazetteer_province(summary, "district_name", gazetteer, "province_name").select(*SUMMARY_COLUMNS)
 
 
+UPLOADS_SCHEMA = "upload_id string, first_at timestamp, partner_id string"
+DAILY_SCHEMA = "received_day date, rows_received long, late_rows long, partner_id string, upload_id string"
+DISTRICT_PARTS_SCHEMA = ("district_name string, rows long, "
+                         + ", ".join(f"sum_{m} double, n_{m} long" for m in FIELD_METRICS) + ", partner_id string")
+
+
 class FieldStreamState:
     """Folders of one streaming deployment: landed rows, partial tables, outputs."""
 
@@ -81,6 +98,7 @@ class FieldStreamState:
         self.checkpoint = f"{self.root}/checkpoint"
         self.landed = f"{self.root}/landed"
         self.current = f"{self.root}/current_rows"
+        self.uploads = f"{self.root}/uploads"
         self.district_parts = f"{self.root}/partner_district"
         self.daily_parts = f"{self.root}/partner_daily"
         self.summary = f"{self.root}/district_summary"
@@ -89,22 +107,38 @@ class FieldStreamState:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
                   gazetteer: DataFrame) -> None:
-    """Land one micro-batch and refresh the partners it touches (idempotent per batch_id)."""
+    """Land one micro-batch and refresh what it touches (idempotent per batch_id)."""
+    from ..operators.ranking import materialize
+    from ..sources.folder import path_exists
+
     if batch.isEmpty():
         return
-    _dynamic_overwrite(batch.withColumn("batch_id", F.lit(batch_id)), state.landed, ["partner_id", "batch_id"])
-    touched = batch.select("partner_id").distinct()
+    columns = [f.name for f in SCHEMAS["field_uploads"].fields]
+    _dynamic_overwrite(batch.withColumn("batch_id", F.lit(batch_id)), state.landed,
+                       ["partner_id", "upload_id", "batch_id"])
+    touched_partners = batch.select("partner_id").distinct()
+    touched_uploads = batch.select("partner_id", "upload_id").distinct()
+
+    arrivals = batch.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at"))
+    if path_exists(spark, state.uploads):
+        known = spark.read.schema(UPLOADS_SCHEMA).parquet(state.uploads).join(touched_partners, "partner_id", "left_semi")
+        arrivals = known.select("partner_id", "upload_id", "first_at").unionByName(arrivals)
+    uploads = materialize(arrivals.groupBy("partner_id", "upload_id").agg(F.min("first_at").alias("first_at")))
+    _dynamic_overwrite(uploads, state.uploads, ["partner_id"])
+
+    latest = uploads.groupBy("partner_id").agg(F.max(F.struct("first_at", "upload_id")).alias("_l")).select(
+        "partner_id", F.col("_l.upload_id").alias("upload_id"))
     landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(state.landed)
-    mine = landed.join(touched, "partner_id", "left_semi")
-    current = current_field_rows(mine.select(*[f.name for f in SCHEMAS["field_uploads"].fields]))
+    current = current_field_rows(landed.join(latest, ["partner_id", "upload_id"], "left_semi").select(*columns))
     _dynamic_overwrite(current, state.current, ["partner_id"])
     _dynamic_overwrite(partner_district_parts(current, gazetteer), state.district_parts, ["partner_id"])
-    _dynamic_overwrite(partner_daily_parts(mine), state.daily_parts, ["partner_id"])
-    parts = spark.read.parquet(state.district_parts)
-    summary_from_parts(parts, gazetteer).write.mode("overwrite").parquet(state.summary)
-    spark.read.parquet(state.daily_parts).select(
-        "partner_id", "received_day", "rows_received", "uploads", "late_rows").write.mode("overwrite").parquet(
-        state.arrivals)
+
+    changed = landed.join(touched_uploads, ["partner_id", "upload_id"], "left_semi")
+    _dynamic_overwrite(upload_daily_parts(changed, uploads), state.daily_parts, ["partner_id", "upload_id"])
+
+    summary_from_parts(spark.read.schema(DISTRICT_PARTS_SCHEMA).parquet(state.district_parts), gazetteer).write.mode("overwrite").parquet(
+        state.summary)
+    arrivals_from_parts(spark.read.schema(DAILY_SCHEMA).parquet(state.daily_parts)).write.mode("overwrite").parquet(state.arrivals)
 
 
 def run_field_stream(spark: SparkSession, source: str, state_root: str, gazetteer: DataFrame, *,

@@ -26,6 +26,7 @@ def uploads(spark):
         ("u2", "p1", 3, _ts(3, 1), "Ngoma", None, "0,45", "0.5", "1.5", None),
         ("u2", "p1", 3, _ts(3, 2), "Gasabo", 99, "0.1", "0.1", "0.1", None),  # later, differing copy
         ("u3", "p2", 1, _ts(2), "Gasabo", 7, "0.25", "0.75", None, None),
+        ("u1", "p1", 3, _ts(7), "Ngoma", 4, "0.9", "0.9", "0.9", None),  # late row of a superseded upload
     ]
     return spark.createDataFrame(rows, SCHEMAS["field_uploads"])
 
@@ -75,3 +76,4 @@ def test_stream_restart_matches_batch(spark, uploads, gazetteer):
     arrivals = {(r["partner_id"], str(r["received_day"])): r for r in spark.read.parquet(st.arrivals).collect()}
     assert arrivals[("p1", "2025-03-06")]["late_rows"] == 1
     assert arrivals[("p1", "2025-03-03")]["rows_received"] == 3
+    assert arrivals[("p1", "2025-03-07")]["late_rows"] == 1 and arrivals[("p1", "2025-03-07")]["uploads"] == 1
