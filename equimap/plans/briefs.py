@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.formatting import format_metric
 from ..functions.text import slugify
 from ..sources.tables import read_table
-from .dashboard import ACTION_RULES, priority_callouts, recommended_actions
+from .dashboard import priority_callouts, recommended_actions
 from .field_data import field_district_summary, field_upload_latest_at
 from .vulnerability import attach_labor, combined_baseline_at, labor_districts_at
 

@@ -14,19 +14,14 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import format_metric
 from ..functions.text import joined_label, slugify
-from ..operators.ranking import materialize
 from ..sources.sinks import write_table
 from .household import household_ranked_at
-from .labor import top_names
+from .labor import LABOR_DEDUPE_SQL, LABOR_RISK_RANKING_SQL, top_names
 from .vulnerability import (
-    INDEX_COLUMNS, LABOR_BASELINE_COLUMNS, attach_labor, combined_baseline_at, labor_districts_at,
+    BASELINE_CORE_SQL, HOUSEHOLD_DISTRICTS_SQL, INDEX_COLUMNS, LABOR_BASELINE_COLUMNS, NUTRITION_CLEAN_SQL,
+    VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL, attach_labor, combined_baseline_at, labor_districts_at,
     nutrition_district_clean_at, vulnerability_full_at,
 )
-from ..sources.tables import read_table
-from .labor import LABOR_DEDUPE_SQL
-from .vulnerability import NUTRITION_CLEAN_SQL
-from .labor import LABOR_RISK_RANKING_SQL
-from .vulnerability import BASELINE_CORE_SQL, HOUSEHOLD_DISTRICTS_SQL, VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL
 
 TOP_N = 15
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null
+from ..functions.sql_text import clean_text_sql, lenient_district_sql, province_sql, title_sql, trim_sql
 from ..functions.text import clean_text, lower_trim, title_case
 from ..operators.geography import resolve_district, resolve_province
 from ..operators.quantiles import approx_median, exact_median
@@ -23,8 +24,6 @@ from ..operators.scaling import minmax_scale
 from ..operators.weighted import positive_weight, weighted_mean, weighted_share
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
-from ..functions.sql_text import clean_text_sql, province_sql, title_sql, trim_sql
-from ..functions.sql_text import lenient_district_sql
 
 PROFILE_COLUMNS = [
     "province_name", "district_name", "lfs_n_women_16_plus", "lfs_weighted_women_16_plus",
@@ -317,7 +316,8 @@ FROM q GROUP BY province_name, district_name
 """
 
 
-def _scaled_sql(col: str, invert: bool = False) -> str:
+def minmax_sql(col: str, invert: bool = False) -> str:
+    """Min-max scaling over the whole result, 0.5 everywhere when the column is constant or empty."""
     lo, hi = f"min({col}) OVER ()", f"max({col}) OVER ()"
     v = f"CASE WHEN {col} IS NULL THEN NULL ELSE least(1.0, greatest(0.0, ({col} - {lo}) / ({hi} - {lo}))) END"
     if invert:
@@ -327,19 +327,19 @@ def _scaled_sql(col: str, invert: bool = False) -> str:
 
 LABOR_RISK_COMPONENTS_SQL = f"""
 SELECT province_name, district_name,
-       {_scaled_sql('lfs_women_unemployment_rate')} AS norm_unemployment,
-       {_scaled_sql('lfs_women_out_of_labor_force_rate')} AS norm_out_of_labor_force,
-       {_scaled_sql('lfs_women_time_underemployment_rate')} AS norm_time_underemployment,
-       {_scaled_sql('lfs_women_mean_monthly_cash_income', True)} AS norm_income_risk
+       {minmax_sql('lfs_women_unemployment_rate')} AS norm_unemployment,
+       {minmax_sql('lfs_women_out_of_labor_force_rate')} AS norm_out_of_labor_force,
+       {minmax_sql('lfs_women_time_underemployment_rate')} AS norm_time_underemployment,
+       {minmax_sql('lfs_women_mean_monthly_cash_income', True)} AS norm_income_risk
 FROM ({LABOR_PROFILE_SQL})
 """
 
 LABOR_RISK_RANKING_SQL = f"""
 WITH p AS ({LABOR_PROFILE_SQL}),
-c AS (SELECT p.*, 0.40 * {_scaled_sql('lfs_women_unemployment_rate')}
-                  + 0.30 * {_scaled_sql('lfs_women_out_of_labor_force_rate')}
-                  + 0.20 * {_scaled_sql('lfs_women_time_underemployment_rate')}
-                  + 0.10 * {_scaled_sql('lfs_women_mean_monthly_cash_income', True)} AS lfs_labor_risk_score FROM p)
+c AS (SELECT p.*, 0.40 * {minmax_sql('lfs_women_unemployment_rate')}
+                  + 0.30 * {minmax_sql('lfs_women_out_of_labor_force_rate')}
+                  + 0.20 * {minmax_sql('lfs_women_time_underemployment_rate')}
+                  + 0.10 * {minmax_sql('lfs_women_mean_monthly_cash_income', True)} AS lfs_labor_risk_score FROM p)
 SELECT *, CAST(row_number() OVER (ORDER BY lfs_labor_risk_score DESC NULLS LAST, province_name, district_name)
                AS INTEGER) AS lfs_labor_risk_rank
 FROM c

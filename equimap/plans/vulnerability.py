@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null, present_count, row_mean, weighted_blend
+from ..functions.sql_text import lenient_district_sql
 from ..operators.geography import gazetteer_province, resolve_district
 from ..operators.quantiles import exact_median
 from ..operators.ranking import materialize, rank_rows, tier_from_rank
 from ..operators.scaling import minmax_scale
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
-from .household import household_ranked_at
-from .labor import dedupe_labor_rows, labor_profile, labor_risk_ranking, top_names
-from ..functions.sql_text import lenient_district_sql
-from .household import DISTRICT_INDICATORS_SQL, WOMEN_15_49_SQL
-from .labor import LABOR_DEDUPE_SQL, _scaled_sql
+from .household import DISTRICT_INDICATORS_SQL, WOMEN_15_49_SQL, household_ranked_at
+from .labor import (
+    LABOR_DEDUPE_SQL, minmax_sql, dedupe_labor_rows, labor_profile, labor_risk_ranking, top_names,
+)
 
 NUTRITION_METRICS = ["n_mothers", "n_children", "fi_modsev_rate", "poor_borderline_rate", "stunting_rate",
                      "underweight_rate", "wasting_rate", "policy_priority_score", "priority_rank"]
@@ -289,7 +289,7 @@ def _mean_present_sql(cols: list[str]) -> tuple[str, str]:
 
 
 def _vulnerability_sql() -> str:
-    scaled = {name: _scaled_sql(src, inv) for name, (src, inv) in {**ECONOMIC, **NUTRITION, **LABOR}.items()}
+    scaled = {name: minmax_sql(src, inv) for name, (src, inv) in {**ECONOMIC, **NUTRITION, **LABOR}.items()}
     econ, econ_n = _mean_present_sql(list(ECONOMIC))
     nutr, nutr_n = _mean_present_sql(list(NUTRITION))
     labr, labr_n = _mean_present_sql(list(LABOR))

@@ -33,13 +33,13 @@ def small_dir(data_root):
 
 @pytest.fixture(scope="session")
 def gazetteer(spark):
-    rows = [(31, "Nyabihu", 3, "West"), (32, "Nyaruguru", 2, "South"), (11, "Gasabo", 1, "Kigali"),
-            (51, "Ngoma", 5, "East"), (41, "Burera", 4, "North")]
+    rows = [(31, "Dravuni", 3, "West"), (32, "Obrano", 2, "South"), (11, "Amberu", 1, "Capital"),
+            (51, "Quenda", 5, "East"), (41, "Ulbaro", 4, "North")]
     return spark.createDataFrame(rows, "district_code int, district_name string, province_code int, province_name string")
 
 
 @pytest.fixture(scope="session")
 def aliases(spark):
-    rows = [("kigali city", "Kigali"), ("kigali", "Kigali"), ("western province", "West"), ("west", "West"),
+    rows = [("capital city", "Capital"), ("capital", "Capital"), ("western province", "West"), ("west", "West"),
             ("eastern province", "East"), ("east", "East")]
     return spark.createDataFrame(rows, "alias string, province_name string")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equimap.plans.dashboard import (
-    district_facets, district_filter, in_list, nutrition_top_names, opportunity_view, recommended_actions,
+    district_facets, district_filter, in_list, opportunity_view, recommended_actions,
     shared_hotspots, top_rows,
 )
 from equimap.plans.labor import dedupe_labor_rows
@@ -10,15 +10,15 @@ from equimap.plans.vulnerability import attach_labor
 
 
 def test_shared_hotspots_and_fallback(spark):
-    opp = spark.createDataFrame([(n, r) for r, n in enumerate(["Nyabihu", "Gisagara", "Rutsiro", "Nyanza", "Burera"], 1)],
+    opp = spark.createDataFrame([(n, r) for r, n in enumerate(["Dravuni", "Kesolo", "Tumbara", "Velindo", "Ulbaro"], 1)],
                                 "district_name string, opportunity_rank int")
-    nut = spark.createDataFrame([(n, r) for r, n in enumerate(["Rutsiro", "Nyabihu", "Rusizi", "Burera"], 1)],
+    nut = spark.createDataFrame([(n, r) for r, n in enumerate(["Tumbara", "Dravuni", "Zarema", "Ulbaro"], 1)],
                                 "district_name string, priority_rank long")
     got = [(r["position"], r["district_name"], r["shared"]) for r in shared_hotspots(opp, nut).collect()]
-    assert got == [(1, "Nyabihu", True), (2, "Rutsiro", True), (3, "Burera", True)]
+    assert got == [(1, "Dravuni", True), (2, "Tumbara", True), (3, "Ulbaro", True)]
     none = spark.createDataFrame([("Other", 1)], "district_name string, priority_rank long")
     got = [(r["district_name"], r["shared"]) for r in shared_hotspots(opp, none).collect()]
-    assert got == [("Nyabihu", False), ("Gisagara", False), ("Rutsiro", False)]
+    assert got == [("Dravuni", False), ("Kesolo", False), ("Tumbara", False)]
 
 
 def test_province_filter_all_or_list(spark):
@@ -28,12 +28,12 @@ def test_province_filter_all_or_list(spark):
 
 
 def test_facets_per_province(spark):
-    index = spark.createDataFrame([("West", "Rutsiro", "High"), ("West", "Nyabihu", "Very High"),
-                                   ("West", "Nyabihu", "Very High"), ("East", "Ngoma", "Lower")],
+    index = spark.createDataFrame([("West", "Tumbara", "High"), ("West", "Dravuni", "Very High"),
+                                   ("West", "Dravuni", "Very High"), ("East", "Quenda", "Lower")],
                                   "province_name string, district_name string, vulnerability_tier string")
     household = spark.createDataFrame([("West", 10), ("West", None), ("East", 3)], "province_name string, n_women_15_49 long")
     got = {r["province_name"]: r for r in district_facets(index, household).collect()}
-    assert got["West"]["districts"] == ["Nyabihu", "Rutsiro"] and got["West"]["max_sample"] == 10
+    assert got["West"]["districts"] == ["Dravuni", "Tumbara"] and got["West"]["max_sample"] == 10
     assert "North" not in got
 
 
@@ -48,9 +48,9 @@ def test_district_filter_sizes(spark):
 
 def test_labour_dedupe_and_attach(spark, gazetteer):
     ranked = spark.createDataFrame([
-        ("East", "Nyabihu", None, None, None, None, None, None, None, None, None, None, None, None, 1),
-        ("West", "Nyabihu", 554, 100.0, 500, 0.42, 0.48, 0.1, 0.9, 0.2, 1000.0, 900.0, 40.0, 0.61, 2),
-        ("South", "Ngoma", 500, 100.0, 500, 0.56, 0.47, 0.1, 0.9, 0.2, 1000.0, 900.0, 40.0, 0.5, 3)],
+        ("East", "Dravuni", None, None, None, None, None, None, None, None, None, None, None, None, 1),
+        ("West", "Dravuni", 554, 100.0, 500, 0.42, 0.48, 0.1, 0.9, 0.2, 1000.0, 900.0, 40.0, 0.61, 2),
+        ("South", "Quenda", 500, 100.0, 500, 0.56, 0.47, 0.1, 0.9, 0.2, 1000.0, 900.0, 40.0, 0.5, 3)],
         "province_name string, district_name string, lfs_n_women_16_plus long, lfs_weighted_women_16_plus double, "
         "lfs_n_women_labor_rows long, lfs_women_employment_rate double, lfs_women_unemployment_rate double, "
         "lfs_women_out_of_labor_force_rate double, lfs_women_labor_force_participation_rate double, "
@@ -58,11 +58,11 @@ def test_labour_dedupe_and_attach(spark, gazetteer):
         "lfs_women_median_monthly_cash_income double, lfs_women_mean_usual_hours double, lfs_labor_risk_score double, "
         "lfs_labor_risk_rank int")
     deduped = {r["district_name"]: r for r in dedupe_labor_rows(ranked, gazetteer).collect()}
-    assert set(deduped) == {"Nyabihu", "Ngoma"} and deduped["Nyabihu"]["province_name_lfs"] == "West"
-    base = spark.createDataFrame([("West", "Nyabihu", 0.61), ("East", "Ngoma", 0.3)],
+    assert set(deduped) == {"Dravuni", "Quenda"} and deduped["Dravuni"]["province_name_lfs"] == "West"
+    base = spark.createDataFrame([("West", "Dravuni", 0.61), ("East", "Quenda", 0.3)],
                                  "province_name string, district_name string, opportunity_score double")
     joined = {r["district_name"]: r for r in attach_labor(base, dedupe_labor_rows(ranked, gazetteer)).collect()}
-    assert joined["Nyabihu"]["lfs_women_employment_rate"] == 0.42 and joined["Nyabihu"]["province_name"] == "West"
+    assert joined["Dravuni"]["lfs_women_employment_rate"] == 0.42 and joined["Dravuni"]["province_name"] == "West"
 
 
 def test_actions_keep_first_five(spark):

@@ -3,7 +3,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from equimap.plans.field_data import current_field_rows, field_district_summary, metric_quality
 from equimap.sources.tables import SCHEMAS
@@ -18,15 +17,15 @@ def _ts(day, hour=0):
 def uploads(spark):
     # Made-up partner uploads for the test.
     rows = [
-        ("u1", "p1", 1, _ts(1), "Nyabihu", 10, "0.5", "0.2", "0.1", None),
-        ("u1", "p1", 2, _ts(1), "District of Ngoma", 12, "45%", "0.4", "bad", None),
-        ("u2", "p1", 1, _ts(3), "nyabihu  DISTRICT", 20, "0.7", "0.3", "0.2", None),
-        ("u2", "p1", 1, _ts(3), "nyabihu  DISTRICT", 20, "0.7", "0.3", "0.2", None),  # sent twice
+        ("u1", "p1", 1, _ts(1), "Dravuni", 10, "0.5", "0.2", "0.1", None),
+        ("u1", "p1", 2, _ts(1), "District of Quenda", 12, "45%", "0.4", "bad", None),
+        ("u2", "p1", 1, _ts(3), "dravuni  DISTRICT", 20, "0.7", "0.3", "0.2", None),
+        ("u2", "p1", 1, _ts(3), "dravuni  DISTRICT", 20, "0.7", "0.3", "0.2", None),  # sent twice
         ("u2", "p1", 2, _ts(6), "zone 9", 5, "NA", "", "0.9", "late row"),  # arrives days later
-        ("u2", "p1", 3, _ts(3, 1), "Ngoma", None, "0,45", "0.5", "1.5", None),
-        ("u2", "p1", 3, _ts(3, 2), "Gasabo", 99, "0.1", "0.1", "0.1", None),  # later, differing copy
-        ("u3", "p2", 1, _ts(2), "Gasabo", 7, "0.25", "0.75", None, None),
-        ("u1", "p1", 3, _ts(7), "Ngoma", 4, "0.9", "0.9", "0.9", None),  # late row of a superseded upload
+        ("u2", "p1", 3, _ts(3, 1), "Quenda", None, "0,45", "0.5", "1.5", None),
+        ("u2", "p1", 3, _ts(3, 2), "Amberu", 99, "0.1", "0.1", "0.1", None),  # later, differing copy
+        ("u3", "p2", 1, _ts(2), "Amberu", 7, "0.25", "0.75", None, None),
+        ("u1", "p1", 3, _ts(7), "Quenda", 4, "0.9", "0.9", "0.9", None),  # late row of a superseded upload
     ]
     return spark.createDataFrame(rows, SCHEMAS["field_uploads"])
 
@@ -34,7 +33,7 @@ def uploads(spark):
 def test_latest_upload_replaces_older_rows(uploads):
     current = {(r["upload_id"], r["row_no"]): r for r in current_field_rows(uploads).collect()}
     assert set(current) == {("u2", 1), ("u2", 2), ("u2", 3), ("u3", 1)}
-    assert current[("u2", 3)]["district"] == "Ngoma"
+    assert current[("u2", 3)]["district"] == "Quenda"
 
 
 def test_quality_and_summary(uploads, gazetteer):
@@ -44,10 +43,10 @@ def test_quality_and_summary(uploads, gazetteer):
     assert quality["women_service_access_rate"]["numeric_rows"] == 2
     assert quality["nutrition_screen_positive_rate"]["rows_with_values"] == 3
     summary = {r["district_name"]: r for r in field_district_summary(current, gazetteer).collect()}
-    assert summary["Nyabihu"]["local_sample_rows"] == 1 and summary["Ngoma"]["local_sample_rows"] == 1
-    assert summary["Ngoma"]["local_avg_women_service_access_rate"] is None
-    assert summary["Ngoma"]["local_avg_safe_water_access_rate"] == 1.5
-    assert summary["Gasabo"]["province_name"] == "Kigali"
+    assert summary["Dravuni"]["local_sample_rows"] == 1 and summary["Quenda"]["local_sample_rows"] == 1
+    assert summary["Quenda"]["local_avg_women_service_access_rate"] is None
+    assert summary["Quenda"]["local_avg_safe_water_access_rate"] == 1.5
+    assert summary["Amberu"]["province_name"] == "Capital"
 
 
 def test_stream_restart_matches_batch(spark, uploads, gazetteer):

@@ -1,6 +1,3 @@
-import json
-import os
-
 from equimap.plans.labor import run_labor_job
 from equimap.plans.visibility import run_visibility_job
 from equimap.plans.vulnerability import run_vulnerability_job

@@ -33,7 +33,7 @@ def test_mixed_folder_priority(spark):
     folder = tempfile.mkdtemp(prefix="mixed-")
     pd.DataFrame({"id": [1, 2], "gender": ["f", "m"]}).to_csv(f"{folder}/base.csv", index=False)
     pd.DataFrame({"id": [1, 2, 3], "gender": ["x", "y", "z"]}).to_stata(f"{folder}/base.dta", write_index=False)
-    pd.DataFrame({"id": [5], "district": ["Ngoma"]}).to_stata(f"{folder}/wave.DTA", write_index=False)
+    pd.DataFrame({"id": [5], "district": ["Quenda"]}).to_stata(f"{folder}/wave.DTA", write_index=False)
     with open(f"{folder}/empty.csv", "w") as fh:
         fh.write("id\n")
     tables = read_data_folder(spark, folder)

@@ -48,7 +48,7 @@ def test_folder_ingest(spark):
 def test_field_file_ingest_refuses_other_suffixes(spark):
     folder = tempfile.mkdtemp(prefix="drop-")
     # Made-up partner file for the test.
-    pd.DataFrame({"row_no": [1, 2], "district": ["Ngoma", 'x, "y"'], "households_surveyed": [3, None],
+    pd.DataFrame({"row_no": [1, 2], "district": ["Quenda", 'x, "y"'], "households_surveyed": [3, None],
                   "women_service_access_rate": ["0.4", "NA"], "nutrition_screen_positive_rate": ["", "1"],
                   "safe_water_access_rate": ["0.1", "0.2"], "notes": ["a\nb", None]}).astype(
         {"households_surveyed": "Int64"}).to_csv(f"{folder}/up-1.csv", index=False)
@@ -70,10 +70,10 @@ def test_stata_codes_and_labels(spark):
     folder = tempfile.mkdtemp(prefix="dta-")
     frame = pd.DataFrame({"id": [1, 2], "province": pd.Categorical(["West", "East"]), "target": [0.0, 1.0]})
     frame.to_stata(f"{folder}/wave1.dta", write_index=False)
-    pd.DataFrame({"id": [3], "district": ["Ngoma"]}).to_stata(f"{folder}/wave2.DTA", write_index=False)
+    pd.DataFrame({"id": [3], "district": ["Quenda"]}).to_stata(f"{folder}/wave2.DTA", write_index=False)
     labelled = sorted(ingest_stata(spark, folder).collect(), key=lambda r: r["id"])
     assert [r["province"] for r in labelled] == ["West", "East", None]
-    assert labelled[2]["district"] == "Ngoma"
+    assert labelled[2]["district"] == "Quenda"
     codes = ingest_stata(spark, f"{folder}/wave1.dta", convert_categoricals=False).orderBy("id").collect()
     assert {r["province"] for r in codes} == {0, 1}
     with pytest.raises(FileNotFoundError):

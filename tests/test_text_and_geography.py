@@ -22,13 +22,13 @@ def test_unicode_trim_and_collapse(spark):
 
 
 def test_strict_district_resolution(spark, gazetteer):
-    values = ["District of Nyabihu", "NYARUGURU district", "gasabo", "unknown place", "_gasabo", "ngoma  DISTRICT"]
+    values = ["District of Dravuni", "OBRANO district", "amberu", "unknown place", "_amberu", "quenda  DISTRICT"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, raw string")
     out = resolve_district(df, "raw", gazetteer, strict_col="strict", lenient_col="lenient").orderBy("i").collect()
-    assert [r["strict"] for r in out] == ["Nyabihu", "Nyaruguru", "Gasabo", None, None, "Ngoma"]
+    assert [r["strict"] for r in out] == ["Dravuni", "Obrano", "Amberu", None, None, "Quenda"]
     assert out[3]["lenient"] == "Unknown Place"
     # The leading '_' becomes a space that is never trimmed again.
-    assert out[4]["lenient"] == " Gasabo"
+    assert out[4]["lenient"] == " Amberu"
 
 
 def test_district_key_steps(spark):
@@ -36,10 +36,10 @@ def test_district_key_steps(spark):
 
 
 def test_province_aliases(spark, aliases):
-    values = ["Kigali city", "Western Province", "East", "Unknown Region", " kigali ", "West  Province", None]
+    values = ["Capital city", "Western Province", "East", "Unknown Region", " capital ", "West  Province", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, raw string")
     out = [r["p"] for r in resolve_province(df, "raw", aliases, "p").orderBy("i").collect()]
-    assert out == ["Kigali", "West", "East", None, "Kigali", None, None]
+    assert out == ["Capital", "West", "East", None, "Capital", None, None]
 
 
 def test_women_flag(spark):
@@ -49,5 +49,5 @@ def test_women_flag(spark):
 
 
 def test_slugify(spark):
-    assert _one(spark, slugify(F.col("v")), ["Rubavu / West", "__", None, "Gasabo"]) == [
-        "rubavu_west", "metric", "metric", "gasabo"]
+    assert _one(spark, slugify(F.col("v")), ["Velindo / West", "__", None, "Amberu"]) == [
+        "velindo_west", "metric", "metric", "amberu"]
