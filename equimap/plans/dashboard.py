@@ -156,6 +156,15 @@ def view_totals(index: DataFrame, provinces=None, tiers=None, min_sample: int =
     )
 
 
+def screen_totals(rows: DataFrame, size_col: str, mean_cols: Sequence[str]) -> DataFrame:
+    """Totals of any filtered screen: district count, summed sample sizes, unweighted means."""
+    return rows.agg(
+        F.count("*").alias("districts"),
+        F.coalesce(F.sum(size_col), F.lit(0)).cast("long").alias(f"total_{size_col}"),
+        *[F.avg(c).alias(f"mean_{c}") for c in mean_cols],
+    )
+
+
 def view_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_totals(vulnerability_full_at(spark, data_dir))
 

@@ -86,3 +86,38 @@ def test_opportunity_view_null_size_is_an_error(spark):
                                    "predicted_positive_rate double, opportunity_score double, opportunity_rank int")
     with pytest.raises(Exception):
         opportunity_view(ranked).collect()
+
+
+def test_screen_totals(spark):
+    from equimap.plans.dashboard import screen_totals
+
+    rows = spark.createDataFrame([("A", 10, 0.2), ("B", None, 0.4)], "district_name string, n_women long, rate double")
+    out = screen_totals(rows, "n_women", ["rate"]).first()
+    assert out["districts"] == 2 and out["total_n_women"] == 10 and abs(out["mean_rate"] - 0.3) < 1e-12
+
+
+def test_brief_sections(spark):
+    from equimap.plans.briefs import district_briefs, evidence_rows
+
+    base = {"province_name": "West", "district_name": "Dravuni", "n_women_15_49": 120, "women_positive_rate": 0.4,
+            "no_edu_rate": 0.2, "rural_share": 0.85, "opportunity_score": 0.52, "opportunity_rank": 1,
+            "fi_modsev_rate": 0.42, "poor_borderline_rate": 0.44, "stunting_rate": 0.62, "policy_priority_score": 0.41,
+            "priority_rank": 2, "lfs_n_women_16_plus": 554, "lfs_women_employment_rate": 0.42,
+            "lfs_women_unemployment_rate": 0.16, "lfs_women_labor_force_participation_rate": 0.58,
+            "lfs_women_time_underemployment_rate": 0.48, "lfs_women_mean_monthly_cash_income": 28925.43,
+            "lfs_labor_risk_score": 0.72, "lfs_labor_risk_rank": 3, "local_sample_rows": None,
+            "local_avg_households_surveyed": None, "local_avg_women_service_access_rate": None,
+            "local_avg_nutrition_screen_positive_rate": None, "local_avg_safe_water_access_rate": None}
+    schema = ", ".join(f"{k} {'string' if k.endswith('_name') else 'long' if k.startswith(('n_', 'lfs_n_', 'local_sample')) or k.endswith('_rank') else 'double'}"
+                       for k in base)
+    with_labour = spark.createDataFrame([tuple(base.values())], schema)
+    brief = district_briefs(with_labour, "2025-01-01").first()
+    assert brief["slug"] == "dravuni" and "## Labour market" in brief["brief"]
+    assert "28925.430" in brief["brief"] and "## Local field data" not in brief["brief"]
+    assert "Household opportunity rank: 1 of 1" in brief["brief"]
+    labour_cols = [k for k in base if k.startswith("lfs_")]
+    without = with_labour.select(*[(F.lit(None).cast("double" if "rate" in c or "income" in c or "score" in c else "long")
+                                    .alias(c) if c in labour_cols else F.col(c)) for c in base])
+    assert "## Labour market" not in district_briefs(without, "2025-01-01").first()["brief"]
+    sections = {r["section"] for r in evidence_rows(with_labour).collect()}
+    assert sections == {"baseline", "labour"}
