@@ -19,7 +19,8 @@ from .household import household_ranked_at
 from .labor import LABOR_DEDUPE_SQL, LABOR_RISK_RANKING_SQL, top_names
 from .vulnerability import (
     BASELINE_CORE_SQL, HOUSEHOLD_DISTRICTS_SQL, INDEX_COLUMNS, LABOR_BASELINE_COLUMNS, NUTRITION_CLEAN_SQL,
-    VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL, attach_labor, combined_baseline_at, labor_districts_at,
+    VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL, attach_labor, baseline_core_at, combined_baseline_at,
+    labor_districts_at,
     nutrition_district_clean_at, vulnerability_full_at,
 )
 
@@ -197,7 +198,9 @@ def district_facets(index: DataFrame, household: DataFrame) -> DataFrame:
 
 
 def district_facets_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return district_facets(vulnerability_full_at(spark, data_dir), _household_ranked(spark, data_dir))
+    from .household import household_segments_at
+
+    return district_facets(vulnerability_full_at(spark, data_dir), household_segments_at(spark, data_dir))
 
 
 def top_nutrition_districts(baseline: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -208,7 +211,7 @@ def top_nutrition_districts(baseline: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def top_districts_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_nutrition_districts(combined_baseline_at(spark, data_dir))
+    return top_nutrition_districts(baseline_core_at(spark, data_dir))
 
 
 def nutrition_top_names(nutrition: DataFrame, k: int = 10) -> Column:
@@ -258,7 +261,7 @@ def district_lookup(baseline: DataFrame, district: str) -> DataFrame:
 
 
 def district_lookup_at(spark: SparkSession, data_dir: str, district: str = "Kalvora") -> DataFrame:
-    return district_lookup(combined_baseline_at(spark, data_dir), district)
+    return district_lookup(baseline_core_at(spark, data_dir), district)
 
 
 def component_profile(index: DataFrame) -> DataFrame:
@@ -281,7 +284,7 @@ def metric_pairs(baseline: DataFrame, x: str = "stunting_rate", y: str = "women_
 
 
 def metric_pairs_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metric_pairs(combined_baseline_at(spark, data_dir))
+    return metric_pairs(baseline_core_at(spark, data_dir))
 
 
 CONCERN_METRICS = {
@@ -313,7 +316,7 @@ def _baseline_with_labor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concern_positions_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concern_positions(_baseline_with_labor(spark, data_dir))
+    return concern_positions(attach_labor(baseline_core_at(spark, data_dir), labor_districts_at(spark, data_dir)))
 
 
 def priority_callouts(baseline: DataFrame, hotspot_rank: int = 10) -> DataFrame:
@@ -352,7 +355,7 @@ def recommended_actions(df: DataFrame, max_actions: int = 5) -> Column:
 
 
 def recommended_actions_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    baseline = combined_baseline_at(spark, data_dir)
+    baseline = baseline_core_at(spark, data_dir)
     return baseline.select("province_name", "district_name",
                            recommended_actions(baseline).alias("actions"))
 
@@ -367,8 +370,10 @@ def formatted_metrics(baseline: DataFrame, skip: Sequence[str] = ("opportunity_s
 
 
 def metric_formatting_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    baseline = _baseline_with_labor(spark, data_dir).select(
-        "province_name", "district_name", "opportunity_score", "policy_priority_score", *LABOR_BASELINE_COLUMNS)
+    # Every numeric column of the labour-enriched baseline except opportunity_score,
+    # which the formatting leaves out, so the fitted model is not needed here.
+    baseline = attach_labor(baseline_core_at(spark, data_dir), labor_districts_at(spark, data_dir)).select(
+        "province_name", "district_name", "policy_priority_score", *LABOR_BASELINE_COLUMNS)
     return formatted_metrics(baseline)
 
 

@@ -143,6 +143,27 @@ def household_opportunity(women: DataFrame, *, min_group_size: int = 10,
         "province_name", "district_name", *OPPORTUNITY_COLUMNS, "no_edu_rate", "rural_share", "n_women_15_49")
 
 
+def household_segments(women: DataFrame, *, min_group_size: int = 10) -> DataFrame:
+    """The household districts the ranking keeps, with their model-free columns.
+
+    Per (province_name, district_name) with at least ``min_group_size`` women
+    of known geography: n_women and the women's poverty rate, plus the
+    district indicators. These are the columns other tables take from the
+    household ranking without needing its fitted scores.
+    """
+    known = women.where(F.col("province_name").isNotNull() & F.col("district_name").isNotNull())
+    segments = known.groupBy("province_name", "district_name").agg(
+        F.count("*").alias("n_women"), F.avg(F.col("is_poor").cast("double")).alias("women_positive_rate"),
+    ).where(F.col("n_women") >= min_group_size)
+    return segments.join(district_indicators(women), "district_name", "left").select(
+        "province_name", "district_name", "n_women", "women_positive_rate", "no_edu_rate", "rural_share",
+        "n_women_15_49")
+
+
+def household_segments_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return household_segments(women_15_49_table_at(spark, data_dir))
+
+
 def household_ranked_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The household ranking, computed once per session and input version."""
     from .stages import reuse

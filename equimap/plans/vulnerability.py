@@ -21,7 +21,7 @@ from ..operators.ranking import materialize, rank_rows, tier_from_rank
 from ..operators.scaling import minmax_scale
 from ..sources.sinks import write_json_rows, write_table
 from ..sources.tables import REQUIRED_COLUMNS, read_table, require_columns
-from .household import DISTRICT_INDICATORS_SQL, WOMEN_15_49_SQL, household_ranked_at
+from .household import DISTRICT_INDICATORS_SQL, WOMEN_15_49_SQL, household_ranked_at, household_segments_at
 from .labor import (
     LABOR_DEDUPE_SQL, minmax_sql, dedupe_labor_rows, labor_profile, labor_risk_ranking, top_names,
 )
@@ -96,8 +96,9 @@ def combined_baseline(household: DataFrame, nutrition: DataFrame) -> DataFrame:
     Province: the household's, else the nutrition table's. Sorted by province
     and district, nulls last.
     """
-    hh = household.select("province_name", "district_name", "n_women_15_49", "women_positive_rate",
-                          "no_edu_rate", "rural_share", "opportunity_score", "opportunity_rank")
+    wanted = ["province_name", "district_name", "n_women_15_49", "women_positive_rate", "no_edu_rate",
+              "rural_share", "opportunity_score", "opportunity_rank"]
+    hh = household.select(*[c for c in wanted if c in household.columns])
     nu = nutrition.select(F.col("district_name").alias("_nu_district"), *[
         c for c in nutrition.columns if c not in ("district_name",)])
     joined = hh.join(nu, hh["district_name"].eqNullSafe(nu["_nu_district"]), "full")
@@ -105,8 +106,8 @@ def combined_baseline(household: DataFrame, nutrition: DataFrame) -> DataFrame:
         "district_name": F.coalesce(F.col("district_name"), F.col("_nu_district")),
         "province_name": F.coalesce(F.col("province_name"), F.col("province_name_cfsva")),
     })
-    return out.select(*BASELINE_COLUMNS).orderBy(F.asc_nulls_last("province_name"),
-                                                 F.asc_nulls_last("district_name"))
+    return out.select(*[c for c in BASELINE_COLUMNS if c in out.columns]).orderBy(
+        F.asc_nulls_last("province_name"), F.asc_nulls_last("district_name"))
 
 
 def _household_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,19 @@ def combined_baseline_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined_baseline(household, nutrition_district_clean_at(spark, data_dir))
 
 
+def baseline_core_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined baseline without the fitted opportunity columns.
+
+    Screens that use only survey rates, sample sizes and nutrition metrics
+    read this table, which needs no model fit.
+    """
+    from .household import household_segments_at
+
+    gazetteer = read_table(spark, data_dir, "gazetteer")
+    household = household_districts(household_segments_at(spark, data_dir), gazetteer)
+    return combined_baseline(household, nutrition_district_clean_at(spark, data_dir))
+
+
 def labor_districts_at(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = labor_risk_ranking(labor_profile(read_table(spark, data_dir, "labour_persons"),
                                               read_table(spark, data_dir, "province_aliases")))
@@ -148,8 +162,9 @@ def baseline_with_labor_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def vulnerability_index(household: DataFrame, nutrition: DataFrame, labor: DataFrame,
                         gazetteer: DataFrame) -> DataFrame:
     """Scaled domain indices, their reweighted blend, rank and tier per joined row."""
-    hh = household.select("province_name", "district_name", "n_women_15_49", "women_positive_rate",
-                          "no_edu_rate", "rural_share", "opportunity_score", "opportunity_rank")
+    wanted = ["province_name", "district_name", "n_women_15_49", "women_positive_rate", "no_edu_rate",
+              "rural_share", "opportunity_score", "opportunity_rank"]
+    hh = household.select(*[c for c in wanted if c in household.columns])
     nu = nutrition.withColumnRenamed("district_name", "_nu_district")
     lb = labor.withColumnRenamed("district_name", "_lb_district")
     joined = hh.join(nu, hh["district_name"].eqNullSafe(nu["_nu_district"]), "full").withColumn(
@@ -180,9 +195,13 @@ def vulnerability_index(household: DataFrame, nutrition: DataFrame, labor: DataF
 
 
 def vulnerability_full_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index with every joined input column, for the views and briefs."""
+    """The index with every joined input column, for the views.
+
+    The index uses only the model-free household columns (the districts the
+    ranking keeps and their rates), so it does not wait for the model fit.
+    """
     gazetteer = read_table(spark, data_dir, "gazetteer")
-    household = household_districts(_household_ranked(spark, data_dir), gazetteer)
+    household = household_districts(household_segments_at(spark, data_dir), gazetteer)
     nutrition = nutrition_district_clean_at(spark, data_dir)
     return vulnerability_index(household, nutrition, labor_districts_at(spark, data_dir), gazetteer)
 
