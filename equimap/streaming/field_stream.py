@@ -108,11 +108,19 @@ class FieldStreamState:
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
                   gazetteer: DataFrame) -> None:
     """Land one micro-batch and refresh what it touches (idempotent per batch_id)."""
+    batch = batch.persist()
+    try:
+        if not batch.isEmpty():
+            _refresh(spark, batch, batch_id, state, gazetteer)
+    finally:
+        batch.unpersist()
+
+
+def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
+             gazetteer: DataFrame) -> None:
     from ..operators.ranking import materialize
     from ..sources.folder import path_exists
 
-    if batch.isEmpty():
-        return
     columns = [f.name for f in SCHEMAS["field_uploads"].fields]
     _dynamic_overwrite(batch.withColumn("batch_id", F.lit(batch_id)), state.landed,
                        ["partner_id", "upload_id", "batch_id"])
@@ -120,25 +128,37 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: F
     touched_uploads = batch.select("partner_id", "upload_id").distinct()
 
     arrivals = batch.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at"))
+    kept = []
     if path_exists(spark, state.uploads):
-        known = spark.read.schema(UPLOADS_SCHEMA).parquet(state.uploads).join(touched_partners, "partner_id", "left_semi")
-        arrivals = known.select("partner_id", "upload_id", "first_at").unionByName(arrivals)
-    uploads = materialize(arrivals.groupBy("partner_id", "upload_id").agg(F.min("first_at").alias("first_at")))
+        known = spark.read.schema(UPLOADS_SCHEMA).parquet(state.uploads).join(
+            touched_partners, "partner_id", "left_semi")
+        merged = known.select("partner_id", "upload_id", "first_at").unionByName(arrivals).groupBy(
+            "partner_id", "upload_id").agg(F.min("first_at").alias("first_at"))
+        # Written back over the folders it was read from, so materialise it first.
+        uploads = materialize(merged)
+    else:
+        uploads = arrivals.persist()
+        kept.append(uploads)
     _dynamic_overwrite(uploads, state.uploads, ["partner_id"])
 
     latest = uploads.groupBy("partner_id").agg(F.max(F.struct("first_at", "upload_id")).alias("_l")).select(
         "partner_id", F.col("_l.upload_id").alias("upload_id"))
     landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(state.landed)
     current = current_field_rows(landed.join(latest, ["partner_id", "upload_id"], "left_semi").select(*columns))
+    current = current.persist()
+    kept.append(current)
     _dynamic_overwrite(current, state.current, ["partner_id"])
     _dynamic_overwrite(partner_district_parts(current, gazetteer), state.district_parts, ["partner_id"])
 
     changed = landed.join(touched_uploads, ["partner_id", "upload_id"], "left_semi")
     _dynamic_overwrite(upload_daily_parts(changed, uploads), state.daily_parts, ["partner_id", "upload_id"])
 
-    summary_from_parts(spark.read.schema(DISTRICT_PARTS_SCHEMA).parquet(state.district_parts), gazetteer).write.mode("overwrite").parquet(
-        state.summary)
-    arrivals_from_parts(spark.read.schema(DAILY_SCHEMA).parquet(state.daily_parts)).write.mode("overwrite").parquet(state.arrivals)
+    parts = spark.read.schema(DISTRICT_PARTS_SCHEMA).parquet(state.district_parts)
+    summary_from_parts(parts, gazetteer).write.mode("overwrite").parquet(state.summary)
+    daily = spark.read.schema(DAILY_SCHEMA).parquet(state.daily_parts)
+    arrivals_from_parts(daily).write.mode("overwrite").parquet(state.arrivals)
+    for df in kept:
+        df.unpersist()
 
 
 def run_field_stream(spark: SparkSession, source: str, state_root: str, gazetteer: DataFrame, *,
