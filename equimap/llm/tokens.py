@@ -10,13 +10,18 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from struct import pack
+from unicodedata import is_normalized
 
-import numpy as np
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+#: The byte-level alphabet: bytes without a visible character are written as the letters from U+0100 on.
+HIDDEN_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate(HIDDEN_BYTES)}
+
 
 def word_tokenizer_file() -> str:
     """The word tokenizer in the folder that the environment names."""
@@ -26,25 +31,34 @@ def word_tokenizer_file() -> str:
 class WordIds(dict):
     """Ids of words as little-endian unsigned 32-bit bytes, encoded when first met.
 
-    A full stop or comma after a letter is a token of its own, and letters
-    are lower-cased, so such words reuse the entry of the bare word. Only
-    ``max_words`` words are kept, which bounds the memory of a worker.
+    For tokenizers that lower-case, treat a run of letters as one token
+    sequence and write it in the byte-level alphabet. A word of letters then
+    goes straight to the merges, and a full stop or comma after a letter is a
+    token of its own, so such words reuse the entry of the bare word. Any
+    other word takes the tokenizer's whole path. Only ``max_words`` words are
+    kept, which bounds the memory of a worker.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 600_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
         super().__init__()
         self.max_words = max_words
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        self.merges = self.tokenizer.model
+
+    def encode(self, word: str) -> bytes:
+        if word.isalpha() and is_normalized("NFC", word) and "\u03a3" not in word:  # capital sigma has two small forms
+            small = word.lower()
+            if small != word:
+                return self[small]
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.merges.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
         else:
             ids = self.encode(word)
         if len(self) >= self.max_words:
