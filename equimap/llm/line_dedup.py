@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import WHITE_SPACE, Scratch, documents
@@ -68,7 +68,7 @@ def read_lines(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.where("text IS NOT NULL").select(*row_key(), "text").mapInArrow(split, LINE)
 
 
-def row_key() -> list:
+def row_key() -> list[Column]:
     """Two columns that tell documents apart, even where ``doc_id`` is null or repeated."""
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key")]
 
@@ -77,14 +77,14 @@ def rank_repeated(blocks: DataFrame, key: list[str]) -> DataFrame:
     """Replace ``key`` by ``rank``, its place in sorted order, and leave out keys that occur once."""
     repeated = blocks.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     ranks = repeated.repartitionByRange(*key).sortWithinPartitions(*key).withColumn(
-        "rank", F.monotonically_increasing_id())
-    return blocks.join(ranks, key).drop(*key)
+        "place", F.monotonically_increasing_id())
+    return blocks.join(ranks, key).drop(*key).withColumnRenamed("place", "rank")
 
 
-def look_ahead(ranks: DataFrame, distance, name: str = "next") -> DataFrame:
-    """Add the rank of the block that starts ``distance`` lines further on; rows without one go."""
-    there = ranks.select(*PLACE, F.col("line").alias("at"), F.col("rank").alias(name))
-    return ranks.withColumn("at", F.col("line") + distance).join(there, [*PLACE, "at"]).drop("at")
+def look_ahead(blocks: DataFrame, ranks: DataFrame, distance: Column) -> DataFrame:
+    """Add ``next``, the rank of the block that starts ``distance`` lines further on; rows without one go."""
+    there = ranks.select(*PLACE, F.col("line").alias("at"), F.col("rank").alias("next"))
+    return blocks.withColumn("at", F.col("line") + distance).join(there, [*PLACE, "at"]).drop("at")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -99,14 +99,13 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found, size = None, 1
     while True:
         wanted = ranks.withColumn("length", F.explode("runs")).where(f"length >= {size} AND length < {2 * size}")
-        there = ranks.select(*PLACE, F.col("line").alias("at"), F.col("rank").alias("tail"))
-        runs = wanted.withColumn("at", F.col("line") + F.col("length") - size).join(there, [*PLACE, "at"]).select(
-            *PLACE, F.col("line").alias("start"), "length", F.col("rank").alias("head"), "tail")
+        runs = look_ahead(wanted, ranks, F.col("length") - size).select(
+            *PLACE, F.col("line").alias("start"), "length", F.col("rank").alias("head"), F.col("next").alias("tail"))
         found = runs if found is None else found.union(runs)
         size *= 2
         if size > min_words:
             break
-        pairs = look_ahead(ranks, size // 2)
+        pairs = look_ahead(ranks, ranks, F.lit(size // 2))
         ranks = scratch.land(rank_repeated(pairs, ["rank", "next"]), f"ranks-{size}")
 
     found = scratch.land(found, "runs")
@@ -146,9 +145,9 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
                         pa.string())
 
     spans = repeated_runs(docs, min_words).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    doc_id, text_key = row_key()
-    rows = docs.drop("removed_lines")
-    joined = rows.join(spans, (doc_id == spans["doc_id"]) & (text_key == spans["text_key"]), "left").select(
+    rows = docs.drop("removed_lines", "_doc", "_key", "_spans", "_lines")
+    keyed = rows.select("*", *[c.alias(name) for c, name in zip(row_key(), ["_doc", "_key"])])
+    joined = keyed.join(spans.toDF("_doc", "_key", "_spans"), ["_doc", "_key"], "left").select(
         *[rows[c] for c in rows.columns], "_spans").withColumn("_lines", F.size(F.array_distinct(F.flatten(F.transform(
             F.coalesce("_spans", F.array().cast("array<struct<start:int,end:int>>")),
             lambda s: F.sequence(s["start"], s["end"] - 1))))))
