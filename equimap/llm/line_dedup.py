@@ -94,7 +94,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     its own first place, only the lines beyond that place are listed.
     """
     scratch = Scratch(docs.sparkSession, "line-runs")
-    lines = read_lines(docs, min_words).dropDuplicates([*PLACE, "line"])
+    lines = scratch.land(read_lines(docs, min_words), "lines").dropDuplicates([*PLACE, "line"])
     ranks = scratch.land(rank_repeated(lines, ["high", "low"]), "ranks-1")
     found, size = None, 1
     while True:

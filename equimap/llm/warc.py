@@ -8,10 +8,11 @@ archives is merged into capture histories: ordered by URL key, then time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from .common import text_or_empty
 
 MIN_SHARED_BYTES = 1000
-RECORDS_PER_FILE = 5000
+RECORDS_PER_FILE = 1000
 BREAK = "\r\n"
 RECORD_END = BREAK + BREAK
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("page_id long, url string, url_key string, captured_at string, record_type string, payload_digest string, "
            "payload_bytes long, refers_to long, archive string, offset long")
+CAPTURE_COLUMNS = [column.split()[0] for column in CAPTURE.split(", ")]
+ARCHIVE = CAPTURE_COLUMNS.index("archive")
 
 
 def url_key(url: str | None) -> str:
@@ -53,7 +56,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     The payload is the html in UTF-8, empty for null. Of records with equal
     payloads of at least 1000 bytes, that with the largest ``page_id`` stores
     it and the others are revisits; smaller ones are all stored. A null URL
-    is written as an empty one. Rows that repeat a ``page_id`` repeat its record.
+    is written as an empty one. Rows that repeat a ``page_id`` repeat its
+    record, and rows without one have none.
     """
     rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A").alias("url"),
@@ -98,8 +102,6 @@ def parse_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]
 
 def capture_row(archive: str, offset: int, fields: dict[str, str], block: bytes) -> tuple:
     """Index row of a response or revisit record, whose digest is checked against a stored payload."""
-    import hashlib
-
     head, _, payload = block.partition(RECORD_END.encode())
     http = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("latin-1").split(BREAK)[1:])}
     digest = fields["warc-payload-digest"].removeprefix("sha1:")
@@ -118,13 +120,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = sorted((capture_row(path, *record) for record in parse_records(content.as_py())), key=capture_order)
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+                    yield capture_batch(rows)
 
-    names = [column.split()[0] for column in CAPTURE.split(", ")]
-    kinds = [pa.int64() if column.endswith("long") else pa.string() for column in CAPTURE.split(", ")]
     return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(index, CAPTURE)
 
 
+def capture_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64() if column.endswith("long") else pa.string() for column in CAPTURE.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], CAPTURE_COLUMNS)
+
+
 def capture_order(row: tuple) -> tuple:
     return row[2], row[3], row[0]
 
@@ -171,17 +176,15 @@ def merge_captures(captures: DataFrame) -> DataFrame:
     very frequent URL is spread over tasks. Within a range, the slices of the
     runs are merged by a loser tree.
     """
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slices: dict[str, list[pd.DataFrame]] = {}
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs: dict[str, list[tuple]] = {}
         for batch in batches:
-            for archive, rows in batch.groupby("archive", sort=False):
-                slices.setdefault(archive, []).append(rows)
-        runs = [(row for part in parts for row in part.itertuples(index=False, name=None)) for parts in slices.values()]
-        merged = list(LoserTree(runs, capture_order))
-        if merged:
-            frame = pd.DataFrame(merged, columns=captures.columns)
-            yield frame.astype({"refers_to": "Int64"})
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                runs.setdefault(row[ARCHIVE], []).append(row)
+        merged = iter(LoserTree([iter(run) for run in runs.values()], capture_order))
+        while rows := list(islice(merged, RECORDS_PER_FILE)):
+            yield capture_batch(rows)
 
     order = ["url_key", "captured_at", "page_id"]
-    return (captures.repartitionByRange(*order).sortWithinPartitions("archive", *order)
-            .mapInPandas(merge, captures.schema))
+    return (captures.select(*CAPTURE_COLUMNS).repartitionByRange(*order)
+            .sortWithinPartitions("archive", *order).mapInArrow(merge, CAPTURE))
