@@ -10,8 +10,9 @@ encoding up to its start.
 
 Whether one piece can follow another is a fact about the merges of the model:
 the two stay apart when their joined text is encoded. Such pairs repeat, so
-each is tried once per worker. Pieces never reach over the space that ends a
-word, which is why words can be encoded apart and each only once.
+each is tried once per worker. Pieces never reach over a line break or the
+space that ends a word, which is why words can be encoded apart and each only
+once.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from .common import documents
 
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"  # a space inside the vocabulary
-WORD = re.compile(r" [^ ]+|^[^ ]+|  +[^ ]*| $")
-INDEXED_BYTES = 250_000
+WORD = re.compile(r"\n| ?[^ \n]+|  +[^ \n]*| ")
+INDEXED_BYTES = 100_000
 
 
 def piece_model_file() -> str:
@@ -43,7 +44,7 @@ def piece_model_file() -> str:
 class PieceIndex:
     """Vocabulary of a BPE model with byte fallback, and the words encoded so far."""
 
-    def __init__(self, model_file: str, max_words: int = 600_000):
+    def __init__(self, model_file: str, max_words: int = 300_000):
         with open(model_file, "rb") as file:
             parts = sentencepiece_model_pb2.ModelProto.FromString(file.read())
         parts.normalizer_spec.add_dummy_prefix = False  # words carry their own space
@@ -62,15 +63,14 @@ class PieceIndex:
         self.pieces = np.array([self.text[i] for i in indexed], f"S{self.width}")
         self.after = np.array([self.text[i].ljust(self.width, b"\xff") for i in indexed], f"S{self.width}")
         self.lengths = np.char.str_len(self.pieces)
+        #: Full stop and comma, unless some piece joins one to a letter before it.
+        self.stops = {stop for stop in ".," if not any(
+            re.search(rf"[^\W\d_]{re.escape(stop)}", text.decode()) for text in self.text.values())}
         self.decoded = {**self.text, **{i: bytes([int(self.model.id_to_piece(i)[1:-1], 16)])
                                         for i in range(size) if self.model.is_byte(i)}}
 
     def can_follow(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        known = self.apart.get(pair)
-        if known is None:
-            known = self.apart[pair] = self.model.encode((self.text[left] + self.text[right]).decode()) == [left, right]
-        return known
+        return self.model.encode((self.text[left] + self.text[right]).decode()) == [left, right]
 
     def edges(self, text: bytes) -> tuple[list[int], list[int], list[int]]:
         """Start, end and piece of every occurrence in ``text``, by end and then by start."""
@@ -96,10 +96,18 @@ class PieceIndex:
         last, origin = [-1] * (len(text) + 1), [-1] * (len(text) + 1)
         for begin in begins:
             last[begin] = 0
+        apart = self.apart
         for start, end, piece in zip(*self.edges(text)):
             before = last[start]
-            if before >= 0 and last[end] <= 0 and (not before or self.can_follow(before, piece)):
-                last[end], origin[end] = piece, start
+            if before < 0 or last[end] > 0:
+                continue
+            if before:
+                follows = apart.get(pair := before << 20 | piece)
+                if follows is None:
+                    follows = apart[pair] = self.can_follow(before, piece)
+                if not follows:
+                    continue
+            last[end], origin[end] = piece, start
         for word, raw, begin in zip(words, encoded, begins):
             ids, at = [], begin + len(raw)
             while at > begin and last[at] > 0:
@@ -113,9 +121,13 @@ class PieceIndex:
         split = [None if t is None else WORD.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         if len(self.words) > self.max_words:
             self.words.clear()
+        seen = {word for words in split if words for word in words}
+        missing = [word for word in seen if word not in self.words]
+        ended = [word for word in missing if word[-1] in self.stops and word[-2:-1].isalpha()]
+        bare = {*missing, *self.stops, *(word[:-1] for word in ended)}.difference(ended, self.words)
         new, size = [], 0
-        for word in dict.fromkeys(w for words in split if words for w in words if w not in self.words):
-            if word.startswith("  ") or "\0" in word:
+        for word in bare:
+            if word.startswith("  ") or "\0" in word or word == "\n":
                 self.words[word] = np.array(self.model.encode(word), "<i4").tobytes()
                 continue
             new.append(word)
@@ -125,6 +137,8 @@ class PieceIndex:
                 new, size = [], 0
         if new:
             self.learn(new)
+        for word in ended:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1]]
         return [None if words is None else b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -143,8 +157,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = piece_index(model_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 ids = index.encode_batch(batch.column(1).to_pylist())
                 starts = np.cumsum([0, *[len(x or b"") // 4 for x in ids]], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(
