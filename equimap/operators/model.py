@@ -153,7 +153,7 @@ def assemble_design(prepared: DataFrame, plan: FeaturePlan, features_col: str =
     if plan.text:
         encoder = OneHotEncoder(
             inputCols=[f"_idx_{c}" for c in plan.text], outputCols=[f"_ohe_{c}" for c in plan.text],
-            dropLast=True, handleInvalid="keep",
+            dropLast=True, handleInvalid="error",  # the last slot, which is dropped, is that of unseen values
         ).fit(prepared)
         prepared = encoder.transform(prepared)
     assembled = VectorAssembler(inputCols=inputs, outputCol=out).transform(prepared)
@@ -218,7 +218,8 @@ class FittedModel:
     def coefficients(self, spark) -> DataFrame:
         """One row per term: the intercept, each number, each 'feature=value'."""
         terms = self.plan.terms
-        # The encoder keeps no slot for unseen values, so coefficients line up with the terms.
+        if self.model.numFeatures != len(terms):
+            raise ValueError(f"the model has {self.model.numFeatures} coefficients for {len(terms)} terms")
         if len(self.classes) == 2:
             coefs = self.model.coefficients.toArray().tolist()
             rows = [("intercept", float(self.model.intercept))]

@@ -14,6 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranking import materialize
+
+
+MOST_SENT_GROUPS = 50_000
+
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with nulls matching nulls; the right side's key copies are dropped."""
@@ -47,6 +52,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, *,
         F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
     ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
 
+    # One row per group: where these are few, the values stay where they are instead of moving by group.
+    bounds = materialize(bounds)
+    if keys and bounds.count() <= MOST_SENT_GROUPS:
+        bounds = F.broadcast(bounds)
     joined = _join_on_keys(base, bounds, keys, "inner")
 
     # One pass classifies every value: below the bracket (counted), inside

@@ -1,10 +1,10 @@
 """Ordinal ranks over a whole table, tiers, and the best row per key.
 
 A window ordered over a whole table runs in a single task. ``rank_rows``
-instead splits the table into score ranges at approximate quantiles, ranks
-each range in its own task and adds the row count of the ranges before it.
-The input is checkpointed first, so the counts and the ranks are taken from
-the same rows even if an executor is lost in between.
+instead sorts the table over many partitions and adds to each row's place in
+its partition the row count of the partitions before it. The sorted table is
+checkpointed, so the counts and the places are taken from the same rows even
+if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -33,38 +33,22 @@ def rank_rows(df: DataFrame, score: str, *, tiebreak: Sequence[str] = (),
     """Add a 1..n rank by ``score`` (descending by default), ties by ``tiebreak``.
 
     Ties never share a rank. Null scores come last; with ``rank_nulls=False``
-    they get a null rank and are not counted.
+    they get a null rank. ``ranges`` sets the number of sorted partitions.
     """
-    spark = df.sparkSession
-    data = materialize(df)
-    n_ranges = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = sorted(set(data.approxQuantile(score, probs, 1.0 / (10 * n_ranges)))) if probs else []
-
-    s = F.col(score).cast("double")
-    above = F.lit(0)
-    for cut in cuts:
-        above = above + (s > F.lit(float(cut))).cast("int")
-    bucket = (F.lit(len(cuts)) - above) if descending else above
-    bucket = F.when(s.isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
-    keyed = data.withColumn("_rank_range", bucket)
-
-    counted = keyed if rank_nulls else keyed.where(s.isNotNull())
-    sizes = counted.groupBy("_rank_range").agg(F.count("*").alias("_range_rows"))
-    offsets = sizes.select(
-        "_rank_range",
-        F.coalesce(F.sum("_range_rows").over(
-            Window.orderBy("_rank_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_rank_offset"),
-    )
-    score_order = F.desc_nulls_last(score) if descending else F.asc_nulls_last(score)
-    order = [score_order, *[F.asc_nulls_last(c) for c in tiebreak]]
-    within = F.row_number().over(Window.partitionBy("_rank_range").orderBy(*order))
-    ranked = keyed.join(F.broadcast(offsets), "_rank_range", "left")
-    rank = (F.col("_rank_offset") + within).cast("int")
+    first = F.desc_nulls_last(score) if descending else F.asc_nulls_last(score)
+    order = [first, *[F.asc_nulls_last(c) for c in tiebreak]]
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    # The id numbers the rows of each sorted partition, with the partition's number in its upper bits.
+    placed = materialize(dealt.sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(before, F.lit(0)).alias("_before"))  # one row per partition
+    rank = (F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1).cast("int")
     if not rank_nulls:
-        rank = F.when(s.isNotNull(), rank)
-    return ranked.withColumn(rank_col, rank).drop("_rank_range", "_rank_offset")
+        rank = F.when(F.col(score).isNotNull(), rank)
+    return placed.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn(rank_col, rank).select(
+        *[c for c in df.columns if c != rank_col], rank_col)
 
 
 def tier_from_rank(rank: Column | str, ranked_total: Column | str) -> Column:

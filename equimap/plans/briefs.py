@@ -8,13 +8,15 @@ written with one folder per district slug.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.formatting import format_metric
 from ..functions.text import slugify
 from ..sources.tables import read_table
-from .dashboard import priority_callouts, recommended_actions
+from .dashboard import recommended_actions
 from .field_data import field_district_summary, field_upload_latest_at
 from .vulnerability import attach_labor, combined_baseline_at, labor_districts_at
 
@@ -114,13 +116,17 @@ def district_briefs(inputs: DataFrame, generated_at: str) -> DataFrame:
                              brief_markdown(with_total, generated_at).alias("brief"))
 
 
+def run_time() -> str:
+    return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def _inputs_at(spark: SparkSession, data_dir: str) -> DataFrame:
     local = field_district_summary(field_upload_latest_at(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
     return brief_inputs(combined_baseline_at(spark, data_dir), labor_districts_at(spark, data_dir), local)
 
 
-def district_briefs_at(spark: SparkSession, data_dir: str, generated_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    return district_briefs(_inputs_at(spark, data_dir), generated_at)
+def district_briefs_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return district_briefs(_inputs_at(spark, data_dir), run_time())
 
 
 def evidence_rows(inputs: DataFrame) -> DataFrame:
@@ -136,7 +142,6 @@ def evidence_rows(inputs: DataFrame) -> DataFrame:
                                     F.lit(m).alias("metric"), F.lit(METRIC_LABELS[m]).alias("label"),
                                     F.col(m).cast("double").alias("value"),
                                     format_metric(F.lit(m), F.col(m)).alias("formatted")))
-    callouts = priority_callouts(inputs)
     has_labor = F.greatest(*[F.col(c).isNotNull() for c in LABOR_METRICS[:5]])
     has_local = F.coalesce(F.col("local_sample_rows"), F.lit(0)) > 0
     long = inputs.select("province_name", "district_name", has_labor.alias("_labor"), has_local.alias("_local"),
@@ -162,4 +167,4 @@ def export_briefs(inputs: DataFrame, out_dir: str, generated_at: str) -> DataFra
 def brief_export_at(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..session import scratch_folder
 
-    return export_briefs(_inputs_at(spark, data_dir), scratch_folder(spark, "briefs"), "1970-01-01T00:00:00Z")
+    return export_briefs(_inputs_at(spark, data_dir), scratch_folder(spark, "briefs"), run_time())

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from ..functions.formatting import format_metric
 from ..functions.text import joined_label, slugify
 from ..sources.sinks import write_table
+from ..sources.tables import read_table
 from .household import household_ranked_at
 from .labor import LABOR_DEDUPE_SQL, LABOR_RISK_RANKING_SQL, top_names
 from .vulnerability import (
     BASELINE_CORE_SQL, HOUSEHOLD_DISTRICTS_SQL, INDEX_COLUMNS, LABOR_BASELINE_COLUMNS, NUTRITION_CLEAN_SQL,
     VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL, attach_labor, baseline_core_at, combined_baseline_at,
     labor_districts_at,
-    nutrition_district_clean_at, vulnerability_full_at,
+    household_districts, nutrition_district_clean_at, vulnerability_full_at,
 )
 
 TOP_N = 15
@@ -249,7 +250,8 @@ def shared_hotspots(household: DataFrame, nutrition: DataFrame, opportunity_top:
 
 
 def shared_hotspots_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shared_hotspots(_household_ranked(spark, data_dir), nutrition_district_clean_at(spark, data_dir))
+    household = household_districts(_household_ranked(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+    return shared_hotspots(household, nutrition_district_clean_at(spark, data_dir))
 
 
 def district_lookup(baseline: DataFrame, district: str) -> DataFrame:

@@ -9,6 +9,8 @@ district.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,8 +78,11 @@ def district_label(df: DataFrame) -> DataFrame:
     return df.withColumn("district_name", title_case(F.col("_district_key"))).drop("_district_key")
 
 
-def labor_profile(persons: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Weighted labour profile per (province_name, district_name), both non-null."""
+def labor_profile(persons: DataFrame, aliases: DataFrame, *, median_income: bool = True) -> DataFrame:
+    """Weighted labour profile per (province_name, district_name), both non-null.
+
+    Without ``median_income`` that column is null, which saves its passes over the persons.
+    """
     women = women_16_plus(persons, aliases).where(
         F.col("province_name").isNotNull() & F.col("_district_key").isNotNull())
     w = F.col("_weight")
@@ -99,6 +104,9 @@ def labor_profile(persons: DataFrame, aliases: DataFrame) -> DataFrame:
         weighted_mean(F.col("cash"), w).alias("lfs_women_mean_monthly_cash_income"),
         weighted_mean(F.col("usual_h"), w).alias("lfs_women_mean_usual_hours"),
     )
+    if not median_income:
+        return district_label(profile.withColumn(
+            "lfs_women_median_monthly_cash_income", F.lit(None).cast("double"))).select(*PROFILE_COLUMNS)
     medians = exact_median(women, keys, "cash", out_col="lfs_women_median_monthly_cash_income")
     return district_label(profile.join(medians, keys, "left")).select(*PROFILE_COLUMNS)
 
@@ -118,7 +126,7 @@ def labor_risk_components_at(spark: SparkSession, data_dir: str) -> DataFrame:
         "province_name", "district_name", *RISK_COMPONENTS)
 
 
-def labor_risk_ranking(profile: DataFrame) -> DataFrame:
+def labor_risk_ranking(profile: DataFrame, tiebreak: Sequence[str] = ("province_name", "district_name")) -> DataFrame:
     """Risk score 0.40 U + 0.30 O + 0.20 T + 0.10 C (null if any part is), ranked."""
     scored = risk_components(profile)
     score = None
@@ -126,11 +134,28 @@ def labor_risk_ranking(profile: DataFrame) -> DataFrame:
         term = F.lit(weight) * F.col(name)
         score = term if score is None else score + term
     scored = scored.withColumn("lfs_labor_risk_score", score).drop(*RISK_COMPONENTS)
-    ranked = rank_rows(scored, "lfs_labor_risk_score", tiebreak=["province_name", "district_name"],
+    ranked = rank_rows(scored, "lfs_labor_risk_score", tiebreak=tiebreak,
                        rank_col="lfs_labor_risk_rank")
     return ranked.select(*RANKED_COLUMNS)
 
 
+def resolved_persons(persons: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Persons whose district label matches the gazetteer, with its names of district and province."""
+    matched = resolve_district(persons, "code_dis", gazetteer, strict_col="_district", province_col="_province")
+    return matched.where("_district IS NOT NULL").withColumns(
+        {"code_dis": F.col("_district"), "province": F.col("_province")}).select(*persons.columns)
+
+
+def resolved_risk_ranking(persons: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The labour risk ranking over gazetteer districts, however their names are spelt in the survey."""
+    provinces = gazetteer.select(F.lower("province_name").alias("alias"), "province_name").distinct()
+    return labor_risk_ranking(labor_profile(resolved_persons(persons, gazetteer), provinces), ["district_name"])
+
+
+def labor_district_resolved_ranking_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resolved_risk_ranking(read_table(spark, data_dir, "labour_persons"), read_table(spark, data_dir, "gazetteer"))
+
+
 def labor_risk_ranking_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return labor_risk_ranking(labor_profile_at(spark, data_dir))
 

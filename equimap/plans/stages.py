@@ -9,30 +9,29 @@ modification time, so changed inputs are recomputed.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from ..sources.tables import table_path
+
 _STAGES: dict[tuple, Any] = {}
 
 
-def _signature(data_dir: str, tables: Sequence[str]) -> tuple:
-    sig = []
+def _signature(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
+    """Name, size and modification time of every file of the tables, on any file system Spark reads."""
+    found, jvm = [], spark.sparkContext._jvm
     for name in tables:
-        path = f"{data_dir.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            sig.append((name, st.st_size, int(st.st_mtime)))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        found.append((name, *sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)))
+    return tuple(found)
 
 
 def reuse(spark: SparkSession, name: str, data_dir: str, tables: Sequence[str], build: Callable[[], Any]) -> Any:
     """Return the stage ``name`` for these inputs, building it on first use."""
-    key = (id(spark.sparkContext), name, os.path.abspath(data_dir), _signature(data_dir, tables))
+    key = (id(spark.sparkContext), name, data_dir.rstrip('/'), _signature(spark, data_dir, tables))
     if key not in _STAGES:
         _STAGES[key] = build()
     return _STAGES[key]

@@ -133,9 +133,10 @@ def baseline_core_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined_baseline(household, nutrition_district_clean_at(spark, data_dir))
 
 
-def labor_districts_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def labor_districts_at(spark: SparkSession, data_dir: str, *, median_income: bool = True) -> DataFrame:
     ranked = labor_risk_ranking(labor_profile(read_table(spark, data_dir, "labour_persons"),
-                                              read_table(spark, data_dir, "province_aliases")))
+                                              read_table(spark, data_dir, "province_aliases"),
+                                              median_income=median_income))
     return dedupe_labor_rows(ranked, read_table(spark, data_dir, "gazetteer"))
 
 
@@ -203,7 +204,8 @@ def vulnerability_full_at(spark: SparkSession, data_dir: str) -> DataFrame:
     gazetteer = read_table(spark, data_dir, "gazetteer")
     household = household_districts(household_segments_at(spark, data_dir), gazetteer)
     nutrition = nutrition_district_clean_at(spark, data_dir)
-    return vulnerability_index(household, nutrition, labor_districts_at(spark, data_dir), gazetteer)
+    labor = labor_districts_at(spark, data_dir, median_income=False)
+    return vulnerability_index(household, nutrition, labor, gazetteer)
 
 
 def vulnerability_index_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 def write_table(df: DataFrame, path: str, *, fmt: str = "csv") -> None:
     """Overwrite ``path`` with ``df``: CSV with a header by default, or Parquet.
 
-    Spark creates missing parent folders. A rerun replaces the previous output.
+    Spaces around text are kept. Spark creates missing parent folders. A rerun replaces the previous output.
     """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        (writer.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
 

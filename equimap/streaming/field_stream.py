@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..operators.geography import gazetteer_province, resolve_district
 from ..plans.field_data import FIELD_METRICS, current_field_rows
 from ..functions.numeric import to_number
-from ..sources.tables import SCHEMAS
+from ..sources.tables import SCHEMAS, table_path
 
 SUMMARY_COLUMNS = ["district_name", "local_sample_rows", "local_avg_households_surveyed",
                    "local_avg_women_service_access_rate", "local_avg_nutrition_screen_positive_rate",
@@ -65,7 +65,8 @@ def upload_daily_parts(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     distinct = rows.select("partner_id", "upload_id", "row_no", "received_at").distinct()
     flagged = distinct.join(uploads.select("upload_id", "first_at"), "upload_id").withColumn(
         "_late", F.col("received_at") > F.col("first_at") + F.expr("INTERVAL 24 HOURS"))
-    return flagged.groupBy("partner_id", "upload_id", F.to_date("received_at").alias("received_day")).agg(
+    return flagged.groupBy("partner_id", "upload_id", F.to_date(
+        F.to_utc_timestamp("received_at", F.current_timezone())).alias("received_day")).agg(
         F.count("*").alias("rows_received"), F.count_if("_late").alias("late_rows"))
 
 
@@ -143,7 +144,10 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldS
 
     latest = uploads.groupBy("partner_id").agg(F.max(F.struct("first_at", "upload_id")).alias("_l")).select(
         "partner_id", F.col("_l.upload_id").alias("upload_id"))
-    landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(state.landed)
+    # The ids, one per upload of the batch's partners, prune the scan to the folders of these uploads.
+    read = {r[0] for r in latest.select("upload_id").union(touched_uploads.select("upload_id")).collect()}
+    landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(
+        state.landed).where(F.col("upload_id").isin(*read))
     current = current_field_rows(landed.join(latest, ["partner_id", "upload_id"], "left_semi").select(*columns))
     current = current.persist()
     kept.append(current)
@@ -165,8 +169,8 @@ def run_field_stream(spark: SparkSession, source: str, state_root: str, gazettee
                      glob: str | None = None, max_files_per_trigger: int | None = None):
     """Process every file available under ``source`` and stop (restartable).
 
-    ``source`` is a folder of Parquet files of field upload rows, read with
-    the declared schema. Returns the state folders.
+    ``source`` is a folder or a path pattern of Parquet files with field
+    upload rows of the declared schema. Returns the state folders.
     """
     state = FieldStreamState(state_root)
     reader = spark.readStream.schema(SCHEMAS["field_uploads"])
@@ -183,13 +187,18 @@ def run_field_stream(spark: SparkSession, source: str, state_root: str, gazettee
     return state
 
 
+def uploads_pattern(data_dir: str) -> str:
+    """Matches the upload table alone; a stream takes a path without a pattern for a folder, and this may be a file."""
+    return table_path(data_dir, "field_uploads").removesuffix("t") + "[t]"
+
+
 def field_stream_district_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the field upload table through the job and return the final district summary."""
     from ..session import scratch_folder
     from ..sources.tables import read_table
 
-    state = run_field_stream(spark, data_dir, scratch_folder(spark, "field-stream"),
-                             read_table(spark, data_dir, "gazetteer"), glob="field_uploads.parquet")
+    state = run_field_stream(spark, uploads_pattern(data_dir), scratch_folder(spark, "field-stream"),
+                             read_table(spark, data_dir, "gazetteer"))
     return spark.read.parquet(state.summary)
 
 
@@ -198,8 +207,8 @@ def field_arrivals_daily_at(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..session import scratch_folder
     from ..sources.tables import read_table
 
-    state = run_field_stream(spark, data_dir, scratch_folder(spark, "field-arrivals"),
-                             read_table(spark, data_dir, "gazetteer"), glob="field_uploads.parquet")
+    state = run_field_stream(spark, uploads_pattern(data_dir), scratch_folder(spark, "field-arrivals"),
+                             read_table(spark, data_dir, "gazetteer"))
     return spark.read.parquet(state.arrivals).select("partner_id", "received_day", "rows_received", "uploads",
                                                      "late_rows")
 

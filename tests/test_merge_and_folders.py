@@ -63,4 +63,4 @@ def test_district_column_detection(spark):
     assert detect_district_columns(cols) == ["District", "S0_D_Dist", "code_dist", "distance_km"]
     df = spark.createDataFrame([("a", 1, 2.0, "x", 3, 4, 5, 6)], "district string, a long, b double, c string, d int, "
                                                                 "e long, f long, g long")
-    assert default_metric_columns(df, "district") == ["a", "b", "d", "e", "f"]
+    assert default_metric_columns(df, "district") == ["a", "b", "d", "e", "f", "g"]
