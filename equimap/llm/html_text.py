@@ -8,10 +8,11 @@ get bullets or numbers, and table cells line up in columns.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import zip_longest
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,10 +121,13 @@ class PageText(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("")]
+        self.depth: Counter[str] = Counter()  # open elements of each tag, so that most look-ups need no search
 
     def close_through(self, tags: set[str], stop: set[str]) -> None:
         """Close the elements up to and with the outermost of ``tags`` inside the nearest ``stop``."""
         found = 0
+        if not any(self.depth[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in stop:
                 break
@@ -139,19 +143,21 @@ class PageText(HTMLParser):
             self.close_through(*ENDS[tag])
         if tag in BLOCKS or tag == "hr":
             self.close_through({"p"}, {"button", "caption", "object", "table", "td", "th"})
-        if tag in ("td", "th") and self.open[-1].tag != "tr" and any(e.tag == "table" for e in self.open):
-            self.open.append(Element("tr"))
+        if tag in ("td", "th") and self.open[-1].tag != "tr" and self.depth["table"]:
+            self.begin_element(Element("tr"))
         if tag == "br":
             self.open[-1].content.append((BREAK,))
         elif tag == "hr":
             self.open[-1].content.append((GAP,))
         elif tag not in VOID:
-            self.open.append(Element(tag, dict(attrs)))
+            self.begin_element(Element(tag, dict(attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a closing slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.depth[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 while len(self.open) > depth:
@@ -168,8 +174,13 @@ class PageText(HTMLParser):
         else:
             self.open[-1].content.append(data)
 
+    def begin_element(self, element: Element) -> None:
+        self.open.append(element)
+        self.depth[element.tag] += 1
+
     def end_element(self) -> None:
         ended = self.open.pop()
+        self.depth[ended.tag] -= 1
         parent = self.open[-1]
         if ended.hidden:
             return
