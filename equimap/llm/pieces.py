@@ -44,7 +44,7 @@ def piece_model_file() -> str:
 class PieceIndex:
     """Vocabulary of a BPE model with byte fallback, and the words encoded so far."""
 
-    def __init__(self, model_file: str, max_words: int = 600_000):
+    def __init__(self, model_file: str, max_words: int = 450_000):
         with open(model_file, "rb") as file:
             parts = sentencepiece_model_pb2.ModelProto.FromString(file.read())
         parts.normalizer_spec.add_dummy_prefix = False  # words carry their own space
@@ -176,8 +176,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         index = piece_index(model_file)
         ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
         known = lists.is_valid().to_pylist()
-        return pa.array([index.decode(ids[start:end].tolist()) if there else None
-                         for start, end, there in zip(ends, ends[1:], known)], pa.string())
+        rows = list(zip(ends, ends[1:], known))
+        return pa.concat_arrays([pa.array(
+            [index.decode(ids[start:end].tolist()) if there else None for start, end, there in rows[at:at + 500]],
+            pa.string()) for at in range(0, max(1, len(rows)), 500)])
 
     return encoded.withColumn("text", decode("ids"))
 
