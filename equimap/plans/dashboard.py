@@ -17,7 +17,9 @@ from ..functions.text import joined_label, slugify
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 from .household import household_ranked_at
-from .labor import LABOR_DEDUPE_SQL, LABOR_RISK_RANKING_SQL, top_names
+from .labor import (
+    LABOR_DEDUPE_SQL, LABOR_RISK_RANKING_SQL, RANKED_COLUMNS, dedupe_labor_rows, labor_risk_ranking_at, top_names,
+)
 from .vulnerability import (
     BASELINE_CORE_SQL, HOUSEHOLD_DISTRICTS_SQL, INDEX_COLUMNS, LABOR_BASELINE_COLUMNS, NUTRITION_CLEAN_SQL,
     VULNERABILITY_FULL_SQL, VULNERABILITY_INDEX_SQL, attach_labor, baseline_core_at, combined_baseline_at,
@@ -167,6 +169,40 @@ def screen_totals(rows: DataFrame, size_col: str, mean_cols: Sequence[str]) -> D
     )
 
 
+LABOR_RATES = [
+    "lfs_women_employment_rate", "lfs_women_unemployment_rate", "lfs_women_out_of_labor_force_rate",
+    "lfs_women_labor_force_participation_rate", "lfs_women_time_underemployment_rate",
+]
+
+
+def headline(screen: str, rows: DataFrame, province: str, sample: str, averaged: Sequence[str], *,
+             children: str | None = None, score: str | None = None) -> DataFrame:
+    """One row of totals and unweighted means over the rows of a screen that have a province and a sample size."""
+    return rows.where(F.col(province).isNotNull() & F.col(sample).isNotNull()).agg(
+        F.count("*").alias("districts"),
+        F.coalesce(F.sum(sample), F.lit(0)).cast("long").alias("total_sample"),
+        (F.coalesce(F.sum(children), F.lit(0)) if children else F.lit(None)).cast("long").alias("total_children"),
+        F.create_map(*[x for c in averaged for x in (F.lit(c), F.avg(c))]).alias("means"),
+        (F.avg(score) if score else F.lit(None)).cast("double").alias("mean_opportunity_score"),
+    ).select(F.lit(screen).alias("screen"), "*")
+
+
+def screen_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the opportunity, labour and nutrition screens."""
+    labor = dedupe_labor_rows(labor_risk_ranking_at(spark, data_dir), read_table(spark, data_dir, "gazetteer"),
+                              metrics=RANKED_COLUMNS[2:], keep_labels=True)
+    return headline(
+        "opportunity", household_ranked_at(spark, data_dir), "province_name", "n_women_15_49",
+        ["women_positive_rate", "no_edu_rate", "rural_share"], score="opportunity_score",
+    ).unionByName(headline(
+        "labour", labor, "province_name_lfs", "lfs_n_women_16_plus",
+        [*LABOR_RATES, "lfs_women_mean_monthly_cash_income"],
+    )).unionByName(headline(
+        "nutrition", nutrition_district_clean_at(spark, data_dir), "province_name_cfsva", "n_mothers",
+        ["policy_priority_score", "fi_modsev_rate", "poor_borderline_rate", "stunting_rate", "underweight_rate"],
+        children="n_children"))
+
+
 def view_totals_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_totals(vulnerability_full_at(spark, data_dir))
 
@@ -230,8 +266,6 @@ def top_district_names(labor_ranked: DataFrame, index: DataFrame, nutrition: Dat
 
 
 def top_district_names_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .labor import labor_risk_ranking_at
-
     return top_district_names(labor_risk_ranking_at(spark, data_dir), vulnerability_full_at(spark, data_dir),
                               nutrition_district_clean_at(spark, data_dir))
 

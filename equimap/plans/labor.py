@@ -198,12 +198,19 @@ DEDUPE_METRICS = [
 ]
 
 
-def dedupe_labor_rows(ranked: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """One row per leniently resolved district: the most complete, then largest, then best ranked."""
+def dedupe_labor_rows(ranked: DataFrame, gazetteer: DataFrame, *, metrics: Sequence[str] = DEDUPE_METRICS,
+                      keep_labels: bool = False) -> DataFrame:
+    """One row per resolved district: the most complete in ``metrics``, then largest, then best ranked.
+
+    A district outside the gazetteer has its name tidied, or with
+    ``keep_labels`` left as it is.
+    """
     resolved = resolve_district(ranked.withColumnRenamed("district_name", "_raw_district"), "_raw_district",
                                 gazetteer, strict_col="_strict", lenient_col="district_name")
+    if keep_labels:
+        resolved = resolved.withColumn("district_name", F.coalesce("_strict", "_raw_district"))
     completeness = F.lit(0)
-    for c in DEDUPE_METRICS:
+    for c in metrics:
         completeness = completeness + F.col(c).isNotNull().cast("int")
     preference = [
         -completeness,

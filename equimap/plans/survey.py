@@ -57,6 +57,39 @@ def run_survey_merge_job(spark: SparkSession, data_dir: str, out_path: str) -> N
     write_table(survey_at(spark, data_dir, validate=True), out_path, fmt="parquet")
 
 
+CONFLICT_COLUMNS = ["education_level", "finance_access", "income", "target"]
+
+
+def merge_audit(respondents: DataFrame, attributes: DataFrame) -> DataFrame:
+    """What merging the two files does to each ``resp_id`` that does not have exactly one row in both.
+
+    ``merged_rows`` is the number of rows the merge returns for the id.
+    ``conflicting_columns`` names the attributes in which its attribute rows
+    differ; a null differs from a value and NaN counts as null. Null ids form
+    one row, and as they match nothing, their attribute rows are lost. Both
+    files are counted in one aggregate, so a much-repeated id is reduced in
+    every task before the shuffle.
+    """
+    sent = attributes.withColumn("income", nan_to_null("income")).select(
+        "resp_id", *CONFLICT_COLUMNS, F.lit(1).alias("_attribute"))
+    both = respondents.select("resp_id", F.lit(1).alias("_respondent")).unionByName(sent, allowMissingColumns=True)
+    conflicts = [F.when((F.min(c) != F.max(c)) | F.count(c).between(1, F.count("_attribute") - 1), F.lit(c))
+                 for c in CONFLICT_COLUMNS]
+    matches = F.when(F.col("resp_id").isNull(), 0).otherwise(F.col("attribute_rows"))
+    return both.groupBy("resp_id").agg(
+        F.count("_respondent").alias("respondent_rows"),
+        F.count("_attribute").alias("attribute_rows"),
+        F.array_compact(F.array(*conflicts)).alias("conflicting_columns"),
+    ).where("respondent_rows <> 1 OR attribute_rows <> 1").select(
+        "resp_id", "respondent_rows", "attribute_rows",
+        (F.col("respondent_rows") * F.greatest(matches, F.lit(1))).alias("merged_rows"), "conflicting_columns")
+
+
+def survey_merge_audit_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_audit(read_table(spark, data_dir, "respondents"),
+                       read_table(spark, data_dir, "respondent_attributes"))
+
+
 def women_label_audit(respondents: DataFrame, gender: str = "gender") -> DataFrame:
     """One row per raw gender label: whether it counts as women, and its row count."""
     return respondents.groupBy(gender).agg(F.count("*").alias("rows")).select(
@@ -190,6 +223,23 @@ SELECT r.resp_id, r.province, r.district, r.sector, r.gender, r.age, r.event_dat
 FROM respondents r LEFT JOIN respondent_attributes a ON r.resp_id = a.resp_id
 """
 
+MERGE_AUDIT_SQL = f"""
+WITH r AS (SELECT resp_id, count(*) AS n FROM respondents GROUP BY resp_id),
+a AS (SELECT resp_id, count(*) AS n, list_filter([{', '.join(
+    f"CASE WHEN count(DISTINCT {c}) + CAST(count({c}) < count(*) AS INT) > 1 THEN '{c}' END" for c in CONFLICT_COLUMNS)}],
+    lambda c: c IS NOT NULL) AS conflicts
+      FROM (SELECT * REPLACE (CASE WHEN NOT isnan(income) THEN income END AS income) FROM respondent_attributes)
+      GROUP BY resp_id),
+m AS (SELECT resp_id, count(*) AS n FROM ({SURVEY_MERGE_SQL}) GROUP BY resp_id),
+i AS (SELECT resp_id FROM r UNION SELECT resp_id FROM a)
+SELECT i.resp_id, coalesce(r.n, 0) AS respondent_rows, coalesce(a.n, 0) AS attribute_rows,
+       coalesce(m.n, 0) AS merged_rows, coalesce(a.conflicts, []) AS conflicting_columns
+FROM i LEFT JOIN r ON i.resp_id IS NOT DISTINCT FROM r.resp_id
+       LEFT JOIN a ON i.resp_id IS NOT DISTINCT FROM a.resp_id
+       LEFT JOIN m ON i.resp_id IS NOT DISTINCT FROM m.resp_id
+WHERE coalesce(r.n, 0) <> 1 OR coalesce(a.n, 0) <> 1
+"""
+
 WOMEN_LABEL_COUNTS_SQL = f"""
 SELECT gender, {women_sql('gender')} AS is_women, count(*) AS rows
 FROM respondents GROUP BY gender

@@ -14,10 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import clip01, present_count
+from ..functions.numeric import clip01, coerce_numeric, present_count
 from ..functions.sql_text import women_sql
 from ..operators.cohort import parse_women_values, women_flag
+from ..operators.merge import merge_tables
+from ..sources.folder import read_data_folder
 from ..sources.sinks import write_json_rows, write_table
+from ..sources.tables import require_columns
 from .survey import SURVEY_MERGE_SQL, survey_at
 
 DISTRICT_FEATURES = ["sector", "age", "event_date", "income", "education_level", "finance_access"]
@@ -146,7 +149,43 @@ def run_visibility_job(spark: SparkSession, data_dir: str, out_dir: str, *, leve
 
     The summary counts every group, even when only trusted groups are written.
     """
-    survey = survey_at(spark, data_dir)
+    return write_visibility(survey_at(spark, data_dir), out_dir, level=level, trusted_only=trusted_only)
+
+
+def folder_survey(spark: SparkSession, folder: str, *, merge_keys: Sequence[str] = (),
+                  base_table: str | None = None) -> DataFrame:
+    """One survey table from a folder of data files, merged on ``merge_keys`` where there are several.
+
+    Rows with a null key match nothing. A target that is no number is null.
+    """
+    tables = read_data_folder(spark, folder)
+    if len(tables) > 1 and not merge_keys:
+        raise ValueError(f"{folder} holds the tables {sorted(tables)}: name the columns to merge them on")
+    survey = merge_tables(tables, merge_keys, base_table=base_table, null_safe=False) if len(tables) > 1 \
+        else next(iter(tables.values()))
+    require_columns(survey, ["province", "district", "gender", "target", *DISTRICT_FEATURES], folder)
+    return coerce_numeric(survey, ["target"])
+
+
+def folder_visibility(spark: SparkSession, folder: str, *, merge_keys: Sequence[str] = ("resp_id",),
+                      base_table: str | None = "respondents", trusted_only: bool = False) -> DataFrame:
+    """District visibility of the survey files in a folder."""
+    table = visibility_table(folder_survey(spark, folder, merge_keys=merge_keys, base_table=base_table),
+                             gender_column="gender", locations=["province", "district"],
+                             feature_columns=DISTRICT_FEATURES, target_column="target")
+    return table.where("trusted") if trusted_only else table
+
+
+def run_folder_visibility_job(spark: SparkSession, folder: str, out_dir: str, *, merge_keys: Sequence[str] = ("resp_id",),
+                              base_table: str | None = "respondents", level: str = "district",
+                              trusted_only: bool = False) -> dict:
+    """From a folder of survey files to the written visibility table and its summary."""
+    survey = folder_survey(spark, folder, merge_keys=merge_keys, base_table=base_table)
+    return write_visibility(survey, out_dir, level=level, trusted_only=trusted_only)
+
+
+def write_visibility(survey: DataFrame, out_dir: str, *, level: str = "district", trusted_only: bool = False) -> dict:
+    """Write the visibility table of a merged survey with its summary, and return the summary."""
     locations = ["province", "district"] if level == "district" else ["province", "district", "sector"]
     features = DISTRICT_FEATURES if level == "district" else SECTOR_FEATURES
     table = visibility_table(survey, gender_column="gender", locations=locations,

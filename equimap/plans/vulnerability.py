@@ -9,6 +9,7 @@ blended with reweighting over the domains present, then ranked and tiered.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,13 +189,18 @@ def vulnerability_index(household: DataFrame, nutrition: DataFrame, labor: DataF
     })
     ranked = rank_rows(indexed, "vulnerability_index", tiebreak=["district_name"], rank_col="vulnerability_rank",
                        rank_nulls=False)
-    n_ranked = ranked.agg(F.count("vulnerability_rank").alias("_n_ranked"))
-    tiered = ranked.crossJoin(F.broadcast(n_ranked)).withColumn(
-        "vulnerability_tier", tier_from_rank("vulnerability_rank", "_n_ranked")).drop("_n_ranked")
+    tiered = add_tier(ranked, "vulnerability_rank", "vulnerability_tier")
     extra = [c for c in tiered.columns if c not in INDEX_COLUMNS]
     return tiered.select(*INDEX_COLUMNS, *extra)
 
 
+def add_tier(ranked: DataFrame, rank_col: str, tier_col: str) -> DataFrame:
+    """Add the tier of a rank among all ranked rows."""
+    n_ranked = ranked.agg(F.count(rank_col).alias("_n_ranked"))
+    return ranked.crossJoin(F.broadcast(n_ranked)).withColumn(
+        tier_col, tier_from_rank(rank_col, "_n_ranked")).drop("_n_ranked")
+
+
 def vulnerability_full_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index with every joined input column, for the views.
 
@@ -212,6 +218,30 @@ def vulnerability_index_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return vulnerability_full_at(spark, data_dir).select(*INDEX_COLUMNS)
 
 
+def domain_sensitivity(index: DataFrame) -> DataFrame:
+    """Rank and tier of every index row with one domain left out, for each domain in turn.
+
+    The blend is rescaled to the domains that remain; a row without any has
+    no rank. Repeated districts stay repeated.
+    """
+    kept = materialize(index.select("district_name", "province_name", "vulnerability_rank", "vulnerability_tier",
+                                    *DOMAIN_WEIGHTS))
+    parts = []
+    for left_out, column in zip(("economic", "nutrition", "labor"), DOMAIN_WEIGHTS):
+        others = {c: w for c, w in DOMAIN_WEIGHTS.items() if c != column}
+        ranked = rank_rows(kept.withColumn("index_without", weighted_blend(others)), "index_without",
+                           tiebreak=["district_name", "vulnerability_rank"], rank_col="rank_without", rank_nulls=False)
+        parts.append(add_tier(ranked, "rank_without", "tier_without").select(
+            "district_name", "province_name", F.lit(left_out).alias("left_out_domain"), "vulnerability_rank",
+            "vulnerability_tier", "index_without", "rank_without", "tier_without",
+            (F.col("rank_without") - F.col("vulnerability_rank")).alias("rank_change")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def index_domain_sensitivity_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domain_sensitivity(vulnerability_index_at(spark, data_dir))
+
+
 def vulnerability_summary(index: DataFrame) -> DataFrame:
     """Counts, rounded means and median over ranked rows, tier counts, top ten, weights."""
     ranked = index.where(F.col("vulnerability_rank").isNotNull())
@@ -353,6 +383,28 @@ FROM r
 VULNERABILITY_FULL_SQL = _vulnerability_sql()
 VULNERABILITY_INDEX_SQL = f"SELECT {', '.join(INDEX_COLUMNS)} FROM ({VULNERABILITY_FULL_SQL})"
 
+DOMAIN_SENSITIVITY_SQL = f"""
+WITH v AS ({VULNERABILITY_INDEX_SQL}),
+d AS (SELECT *, unnest(['economic', 'nutrition', 'labor']) AS left_out_domain FROM v),
+p AS (SELECT *, CASE WHEN left_out_domain <> 'economic' THEN economic_stress_index END AS e,
+                CASE WHEN left_out_domain <> 'nutrition' THEN nutrition_risk_index END AS n,
+                CASE WHEN left_out_domain <> 'labor' THEN labor_market_risk_index END AS l FROM d),
+b AS (SELECT *, (coalesce(0.40 * e, 0) + coalesce(0.35 * n, 0) + coalesce(0.25 * l, 0))
+                / nullif(CASE WHEN e IS NULL THEN 0 ELSE 0.40 END + CASE WHEN n IS NULL THEN 0 ELSE 0.35 END
+                         + CASE WHEN l IS NULL THEN 0 ELSE 0.25 END, 0) AS index_without FROM p),
+r AS (SELECT *, CASE WHEN index_without IS NOT NULL THEN CAST(row_number() OVER (
+                    PARTITION BY left_out_domain
+                    ORDER BY index_without DESC NULLS LAST, district_name, vulnerability_rank) AS INTEGER) END AS rank_without,
+                count(index_without) OVER (PARTITION BY left_out_domain) AS ranked FROM b)
+SELECT district_name, province_name, left_out_domain, vulnerability_rank, vulnerability_tier, index_without, rank_without,
+       CASE WHEN rank_without IS NULL THEN 'Insufficient data'
+            WHEN rank_without <= greatest(1, ceil(0.2 * ranked)) THEN 'Very High'
+            WHEN rank_without <= ceil(0.4 * ranked) THEN 'High'
+            WHEN rank_without <= ceil(0.7 * ranked) THEN 'Moderate' ELSE 'Lower' END AS tier_without,
+       rank_without - vulnerability_rank AS rank_change
+FROM r
+"""
+
 VULNERABILITY_SUMMARY_SQL = f"""
 WITH v AS ({VULNERABILITY_INDEX_SQL}), k AS (SELECT * FROM v WHERE vulnerability_rank IS NOT NULL)
 SELECT (SELECT count(*) FROM v) AS n_rows, (SELECT count(DISTINCT district_name) FROM v) AS n_districts,
