@@ -26,15 +26,23 @@ UNSEEN = {"datalist", "head", "noscript", "script", "style", "template", "title"
 SPACED = {"blockquote", "dl", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "ol", "p", "pre", "table", "ul"}
 BLOCKS = SPACED | {"address", "article", "aside", "body", "caption", "dd", "details", "div", "dt", "fieldset", "figcaption",
                    "footer", "form", "header", "html", "li", "main", "nav", "section", "summary"}
+SECTIONS = {"tbody", "tfoot", "thead"}
+NEVER_SHOWN = {"noscript", "template"}
 #: For a start tag, the open elements that it ends, and the ones beyond which it does not look.
 ENDS = {
     "li": ({"li"}, {"ol", "ul"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
-    "tr": ({"tr"}, {"table"}),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), ({"caption", "tbody", "tfoot", "thead", "tr"}, {"table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"} | NEVER_SHOWN)),
+    "tr": ({"tr"}, {"table"} | NEVER_SHOWN),
+    **dict.fromkeys(SECTIONS, ({"tr"} | SECTIONS, {"table"} | NEVER_SHOWN)),
     **dict.fromkeys(("optgroup", "option"), ({"option"}, {"select"})),
 }
+#: For a part of a table, the elements it may stand in; its start tag ends all others (a caption, a form) inside the nearest one.
+STANDS_IN = {
+    **dict.fromkeys(SECTIONS, {"table"}),
+    "tr": {"table"} | SECTIONS,
+    **dict.fromkeys(("td", "th"), {"table", "tr"} | SECTIONS),
+}
 CELL_WIDTH = 60
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -136,14 +144,28 @@ class PageText(HTMLParser):
         while found and len(self.open) > found:
             self.end_element()
 
+    def close_inside(self, holders: set[str]) -> None:
+        """Close the elements opened inside the nearest of ``holders``, but none from within markup that is never shown."""
+        if not any(self.depth[tag] for tag in holders):
+            return
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in NEVER_SHOWN:
+                return
+            if self.open[depth].tag in holders:
+                while len(self.open) > depth + 1:
+                    self.end_element()
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD and tag not in ("head", "html"):
             self.close_through({"head"}, {"body", "template"})
+        if tag in STANDS_IN:
+            self.close_inside(STANDS_IN[tag])
         if tag in ENDS:
             self.close_through(*ENDS[tag])
         if tag in BLOCKS or tag == "hr":
             self.close_through({"p"}, {"button", "caption", "object", "table", "td", "th"})
-        if tag in ("td", "th") and self.open[-1].tag != "tr" and self.depth["table"]:
+        if tag in ("td", "th") and self.open[-1].tag in STANDS_IN["tr"]:
             self.begin_element(Element("tr"))
         if tag == "br":
             self.open[-1].content.append((BREAK,))
@@ -163,7 +185,7 @@ class PageText(HTMLParser):
                 while len(self.open) > depth:
                     self.end_element()
                 return
-            if self.open[depth].tag in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "tfoot", "thead", "body", "html"):
+            if self.open[depth].tag in ("td", "th", "table") and tag not in {"table", "tr", "body", "html"} | SECTIONS | NEVER_SHOWN:
                 return
 
     def handle_data(self, data: str) -> None:
@@ -191,12 +213,13 @@ class PageText(HTMLParser):
         if ended.tag in ("td", "th") and parent.tag == "tr":
             span = ended.attributes.get("colspan") or "1"
             parent.rows.append([(lay_out(ended.content), max(1, int(span)) if span.isdecimal() else 1)])
-        elif ended.tag == "tr":
-            parent.rows.append([cell for row in ended.rows for cell in row])
-            parent.content.extend([(LINE,), *ended.content])
-        elif ended.tag in ("tbody", "tfoot", "thead"):
-            parent.rows.extend(ended.rows)
-            parent.content.extend(ended.content)
+        elif ended.tag == "tr" or ended.tag in SECTIONS:
+            rows = [[cell for row in ended.rows for cell in row]] if ended.tag == "tr" else ended.rows
+            parent.content.extend([(LINE,), *ended.content] if ended.tag == "tr" else ended.content)
+            if parent.tag in STANDS_IN[ended.tag]:
+                parent.rows.extend(rows)
+            else:  # no table around them
+                parent.content.extend([(LINE,), *([line] for line in align(rows)), (LINE,)])
         elif ended.tag == "table":
             parent.content.extend([(GAP,), *ended.content, (LINE,), align(ended.rows), (GAP,)])
         elif ended.tag == "li":

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -59,6 +60,22 @@ def test_odd_pages():
     assert visible_text("<table><td>1<td>2<tr><td colspan=2>wide") == "1  2\nwide"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<table><colgroup><col><tr><td>x<td>y</table>z", "x  y\n\nz"),
+    ("<table><caption>T<tr><td>x<td>y</table>z", "T\nx  y\n\nz"),
+    ("<table><form><tr><td>x<td>y</form><tr><td>long<td>w</table>z", "x     y\nlong  w\n\nz"),
+    ("<table><tr><form><td>x<td>y</form></table>z", "x  y\n\nz"),
+    ("a<tr><td>x<td>y<tr><td>v</tr>z", "a\nx  y\nv\nz"),
+    ("<div>a<tbody><tr><td>x<td>y<tr><td>long<td>w</tbody>z</div>", "a\nx     y\nlong  w\nz"),
+    ("<table><caption>T<tbody><tr><td>x</table>", "T\nx"),
+    ("<table><colgroup><col><td>x<td>y</table>", "x  y"),
+    ("<table><font><tr><td>x</font><td><table><caption>T<tr><td>in</table><td>y</table>", "x  T   y\n   in"),
+    ("<table><tr><td>x<template><tr><td>no</template><noscript><td>no</noscript><td>y</table>", "x  y"),
+])
+def test_table_rows_are_kept_whatever_stands_around_them(html, text):
+    assert visible_text(html) == text
+
+
 def test_piece_ids_equal_the_library():
     index, library = PieceIndex(piece_model_file(), max_words=500), sentencepiece.SentencePieceProcessor(
         model_file=piece_model_file())
