@@ -92,11 +92,15 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_d
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document comes first in its group of near copies.
 
-    Rows that share the kept ``doc_id`` are one document and all stay.
+    Rows of one group that share the kept ``doc_id`` are one document and all
+    stay. Ids may be null or repeated over different texts, so a row is known
+    by its id and fingerprint together.
     """
     groups = group_near_copies(docs)
-    rest = groups.where("NOT doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(rest, docs["doc_id"].eqNullSafe(rest["doc_id"]), "left_anti")
+    rest = groups.where("NOT doc_id <=> component_id").select("doc_id", "mark").distinct()
+    rows = docs.select(F.struct("*").alias("row"), simhash("text").alias("mark"))
+    is_copy = rows["row.doc_id"].eqNullSafe(rest["doc_id"]) & (rows["mark"] == rest["mark"])
+    return rows.join(rest, is_copy, "left_anti").select("row.*")
 
 
 def near_copies_at(spark: SparkSession, data_dir: str) -> DataFrame:

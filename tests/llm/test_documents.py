@@ -177,6 +177,13 @@ def test_groups_keep_one_document(odd, nothing):
     assert simhash.keep_one_of_each_group(nothing).count() == 0
 
 
+def test_a_copy_takes_no_other_row_of_its_id_along(spark):
+    copied, other, third = ("".join(f"{w}{i} " for i in range(30)) for w in "abc")
+    rows = [(1, copied), (None, copied), (None, other), (5, copied), (5, third), (7, third)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, copied), (None, other), (5, third)} and len(kept) == 3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     found = connect(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test")).collect()
