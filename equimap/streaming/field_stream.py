@@ -106,6 +106,17 @@ class FieldStreamState:
         self.arrivals = f"{self.root}/arrivals_daily"
 
 
+def rows_of_uploads(landed: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The landed rows of ``uploads`` (partner and upload ids).
+
+    Where ``uploads`` is small enough to broadcast, Spark reads only the
+    folders of these uploads. It does so only for a filtered table; the
+    filter here takes nothing away, as folder names give no empty ids. With
+    ``<>`` instead of ``>``, Spark would not choose folders by upload.
+    """
+    return landed.join(uploads.where("upload_id > ''"), ["partner_id", "upload_id"], "left_semi")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
                   gazetteer: DataFrame) -> None:
     """Land one micro-batch and refresh what it touches (idempotent per batch_id)."""
@@ -126,10 +137,10 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldS
     _dynamic_overwrite(batch.withColumn("batch_id", F.lit(batch_id)), state.landed,
                        ["partner_id", "upload_id", "batch_id"])
     touched_partners = batch.select("partner_id").distinct()
-    touched_uploads = batch.select("partner_id", "upload_id").distinct()
+    touched_uploads = batch.select("partner_id", "upload_id").distinct().persist()
 
     arrivals = batch.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at"))
-    kept = []
+    kept = [touched_uploads]
     if path_exists(spark, state.uploads):
         known = spark.read.schema(UPLOADS_SCHEMA).parquet(state.uploads).join(
             touched_partners, "partner_id", "left_semi")
@@ -143,18 +154,18 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldS
     _dynamic_overwrite(uploads, state.uploads, ["partner_id"])
 
     latest = uploads.groupBy("partner_id").agg(F.max(F.struct("first_at", "upload_id")).alias("_l")).select(
-        "partner_id", F.col("_l.upload_id").alias("upload_id"))
-    # The ids, one per upload of the batch's partners, prune the scan to the folders of these uploads.
-    read = {r[0] for r in latest.select("upload_id").union(touched_uploads.select("upload_id")).collect()}
-    landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(
-        state.landed).where(F.col("upload_id").isin(*read))
-    current = current_field_rows(landed.join(latest, ["partner_id", "upload_id"], "left_semi").select(*columns))
+        "partner_id", F.col("_l.upload_id").alias("upload_id")).persist()
+    kept.append(latest)
+    for ids in (latest, touched_uploads):
+        ids.count()  # once kept, their true size decides on the broadcast
+    landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(state.landed)
+    current = current_field_rows(rows_of_uploads(landed, latest).select(*columns))
     current = current.persist()
     kept.append(current)
     _dynamic_overwrite(current, state.current, ["partner_id"])
     _dynamic_overwrite(partner_district_parts(current, gazetteer), state.district_parts, ["partner_id"])
 
-    changed = landed.join(touched_uploads, ["partner_id", "upload_id"], "left_semi")
+    changed = rows_of_uploads(landed, touched_uploads)
     _dynamic_overwrite(upload_daily_parts(changed, uploads), state.daily_parts, ["partner_id", "upload_id"])
 
     parts = spark.read.schema(DISTRICT_PARTS_SCHEMA).parquet(state.district_parts)

@@ -1,11 +1,13 @@
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 
 from equimap.plans.field_data import current_field_rows, field_district_summary, metric_quality
 from equimap.sources.tables import SCHEMAS
+from equimap.streaming import field_stream
 from equimap.streaming.field_stream import SUMMARY_COLUMNS, run_field_stream
 
 
@@ -76,3 +78,17 @@ def test_stream_restart_matches_batch(spark, uploads, gazetteer):
     assert arrivals[("p1", "2025-03-06")]["late_rows"] == 1
     assert arrivals[("p1", "2025-03-03")]["rows_received"] == 3
     assert arrivals[("p1", "2025-03-07")]["late_rows"] == 1 and arrivals[("p1", "2025-03-07")]["uploads"] == 1
+
+
+def test_stream_reads_only_folders_of_wanted_uploads(spark, uploads, gazetteer, tmp_path, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return current_field_rows(rows)
+
+    monkeypatch.setattr(field_stream, "current_field_rows", noted)
+    uploads.coalesce(1).write.parquet(str(tmp_path / "in"))
+    run_field_stream(spark, str(tmp_path / "in"), str(tmp_path / "state"), gazetteer)
+    assert len(plans) == 1 and re.search(r"dynamicpruning#\d+ \[upload_id", plans[0])
+    assert not re.search(r"upload_id#\d+ (IN|INSET) ", plans[0])  # no list of ids in the plan
