@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, text_or_empty
+from .common import Scratch, documents, text_or_empty
 from .tokens import END_ID, word_ids, word_tokenizer_file
 
 MAX_TOKENS = 4096
@@ -62,14 +62,15 @@ def place_in_bins(demand: np.ndarray, limits: np.ndarray) -> np.ndarray:
     return bins
 
 
-def pack_pieces(pieces: DataFrame, groups: int, *, keys: tuple[str, ...] = ("doc_id", "start"),
+def pack_pieces(pieces: DataFrame, groups: int, *, keys: tuple[str, ...] = ("doc_id", "start", "ids_crc32"),
                 loss_tokens: str = "length", max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS,
                 max_loss_tokens: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, the token position in the sequence, to every piece.
 
     ``length`` holds a piece's tokens and ``loss_tokens`` names the column of
     those that bear loss, such as the answers of instruction data. ``keys``
-    deal the pieces to ``groups``.
+    deal the pieces to ``groups``; they hold the content as well as the id, so
+    that pieces without an id spread over all groups.
     """
     limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens], np.int64)
 
@@ -118,10 +119,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, with_ids: bool = Tru
     """Every document's ids as pieces placed in sequences of at most 4096 tokens.
 
     A null or empty text still has its end id. Rows that repeat a document
-    are packed as documents of their own.
+    are packed as documents of their own. Places depend on lengths alone, so
+    the ids are written once and joined to their places in the end.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return pack_pieces(cut_documents(docs, tokenizer_file, with_ids=with_ids), 1 + size // GROUP_BYTES)
+    groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    pieces = cut_documents(docs, tokenizer_file, with_ids=with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, groups)
+    numbered = Scratch(docs.sparkSession, "packing").land(
+        pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    return pack_pieces(numbered.drop("ids"), groups).join(numbered.select("piece", "ids"), "piece").drop("piece")
 
 
 def packed_documents_at(spark: SparkSession, data_dir: str) -> DataFrame:

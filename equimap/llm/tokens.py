@@ -35,13 +35,15 @@ class WordIds(dict):
     sequence and write it in the byte-level alphabet. A word of letters then
     goes straight to the merges, and a full stop or comma after a letter is a
     token of its own, so such words reuse the entry of the bare word. Any
-    other word takes the tokenizer's whole path. Only ``max_words`` words are
-    kept, which bounds the memory of a worker.
+    other word takes the tokenizer's whole path. When ``max_words`` words are
+    kept they become the older ones, and of these only words met again stay,
+    so a worker never holds more than twice as many.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 200_000):
         super().__init__()
         self.max_words = max_words
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.merges = self.tokenizer.model
 
@@ -57,11 +59,14 @@ class WordIds(dict):
         return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
+                ids = self[word[:-1]] + self[word[-1]]
+            else:
+                ids = self.encode(word)
         if len(self) >= self.max_words:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = ids
