@@ -7,8 +7,8 @@ largest dot product with the item's bytes, tokens and rows.
 
 The placing itself sees a bounded list, whatever the size of the corpus: only
 groups that are a noticeable part of a shard are items of their own, and the
-rest are hashed into a fixed number of bundles. A group too large for even
-shards is split over several items.
+rest are hashed into a fixed number of bundles. Only a group larger than a
+whole shard is split, into as few parts as shards can take.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from .common import WORD, Scratch, documents, text_or_empty
 
 WEIGHTS = ["size", "tokens", "rows"]
 BUNDLES = 4096
-OWN_SHARE = 1 / 256   # of a shard, from which a group is an item of its own
-SPLIT_SHARE = 1 / 16  # of a shard, above which a group is split
+OWN_SHARE = 1 / 256  # of a shard, from which a group is an item of its own
 SLOT_ROWS = 20_000
 
 
@@ -41,8 +40,9 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus one; a null text has none. ``slot``
-    numbers the rows of a shard without gaps. Repeated rows are placed like
-    any other rows of equal text.
+    numbers the rows of a shard without gaps. Rows of equal text, null and
+    empty ones among them, share a shard unless they exceed one in bytes,
+    tokens or rows; repeated rows and null ids are rows like any others.
     """
     spark, text = docs.sparkSession, text_or_empty()
     scratch = Scratch(spark, "shards")
@@ -55,7 +55,7 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     groups = rows.groupBy("group").agg(*sums)
     share = F.greatest(*[F.col(w) * shards / max(total[w] or 0, 1) for w in WEIGHTS])
     # At most 3 * shards / OWN_SHARE groups can reach this share of a shard in one of the three weights.
-    large = groups.where(share >= OWN_SHARE).select("group", F.ceil(share / SPLIT_SHARE).alias("parts"))
+    large = groups.where(share >= OWN_SHARE).select("group", F.ceil(share).alias("parts"))
     keyed = rows.join(F.broadcast(large), "group", "left").withColumn(
         "part", F.when(F.col("parts").isNull(), F.pmod("group", F.lit(BUNDLES)))
         .otherwise(F.pmod(F.xxhash64("doc_id", "text_crc32"), F.col("parts")))).withColumn(
@@ -72,7 +72,7 @@ def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 
 def number_slots(placed: DataFrame, blocks: int) -> DataFrame:
     """Add ``slot``, a gapless number from 0 within each shard, counted in ``blocks`` per shard."""
-    dealt = placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    dealt = placed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(blocks)))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     starts = dealt.groupBy("shard", "block").agg(F.count("*").alias("n")).select(
         "shard", "block", F.coalesce(before, F.lit(0)).alias("first_slot"))

@@ -151,6 +151,21 @@ def test_shards_are_even_and_slots_gapless(spark, odd, nothing):
     assert sharding.assign_shards(nothing, 8).count() == 0
 
 
+def test_copies_share_a_shard_unless_they_exceed_it(spark):
+    docs = spark.range(2000).select(
+        F.when(F.col("id") % 50 > 0, F.col("id")).alias("doc_id"),
+        F.expr("CASE WHEN id < 800 THEN 'a third and more of all rows' WHEN id < 850 THEN 'half of a shard' "
+               "WHEN id < 900 THEN NULL ELSE concat('text number ', id div 3) END").alias("text"))
+    rows = sharding.assign_shards(docs, 8).collect()
+    shards, sizes = {}, [0] * 8
+    for r in rows:
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+        sizes[r.shard] += r.size
+    split = [s for s in shards.values() if len(s) > 1]
+    assert len(rows) == 2000 and len(split) == 1 and len(split[0]) <= 5
+    assert max(sizes) < 1.1 * sum(sizes) / 8
+
+
 def test_near_fingerprints_are_all_linked(spark):
     rnd = random.Random(5)
     marks = [rnd.getrandbits(64) for _ in range(60)]
