@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import zip_longest
+from itertools import accumulate, groupby, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,25 +44,41 @@ STANDS_IN = {
     **dict.fromkeys(("td", "th"), {"table", "tr"} | SECTIONS),
 }
 CELL_WIDTH = 60
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+REMOVED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 LINE, GAP, BREAK = "line", "gap", "break"
+Cell = tuple[list[str], int, int]  # lines, columns spanned, rows spanned
+
+
+class Preformatted(str):
+    """Text whose white space is kept."""
+
+
+def number(text: str | None, otherwise: int) -> int:
+    """An attribute that should be a whole number."""
+    digits = re.match(r"\s*([+-]?[0-9]{1,9})", text or "")
+    return int(digits[1]) if digits else otherwise
 
 
 @dataclass
 class Element:
-    """An open element. ``content`` holds texts, marks as one-item tuples, and lists of finished lines."""
+    """An open element. ``content`` holds texts, marks as one-item tuples, and lists of finished lines.
+
+    The text of a ``transparent`` element is not shown, but that of elements in it may be.
+    """
 
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     content: list = field(default_factory=list)
-    rows: list[list[tuple[list[str], int]]] = field(default_factory=list)
+    rows: list[list[Cell]] = field(default_factory=list)
     items: int = 0
+    transparent: bool = False
 
     @property
     def hidden(self) -> bool:
         return (self.tag in UNSEEN or "hidden" in self.attributes
-                or bool(HIDING.search(self.attributes.get("style") or "")))
+                or bool(REMOVED.search(self.attributes.get("style") or "")))
 
 
 def lay_out(content: list) -> list[str]:
@@ -79,7 +95,14 @@ def lay_out(content: list) -> list[str]:
         gap = False
 
     def finish(always: bool = False) -> None:
-        text = SPACE.sub(" ", "".join(words)).strip(" ")
+        text = ""
+        for kind, run in groupby(words, type):
+            part = "".join(run)
+            if kind is str:
+                part = SPACE.sub(" ", part)
+                part = part.lstrip(" ") if not text or text[-1] == " " else part
+            text += part
+        text = text.rstrip()
         words.clear()
         if text or always and lines:
             put([text])
@@ -88,7 +111,7 @@ def lay_out(content: list) -> list[str]:
         if isinstance(part, str):
             words.append(part)
             continue
-        finish(always=part == (BREAK,) and not words)
+        finish(always=part == (BREAK,))
         if isinstance(part, list):
             put(part)
         gap = gap or part == (GAP,)
@@ -96,26 +119,43 @@ def lay_out(content: list) -> list[str]:
     return lines
 
 
-def align(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Lines of a table: cells (lines, columns spanned) padded to the width of their column.
+def align(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table whose cells start at the same place in every row.
 
-    A cell wider than 60 characters is shown whole but does not widen its column.
+    A cell that spans rows keeps its columns free in the rows below. A cell
+    wider than 60 characters is shown whole but does not widen its column.
     """
-    widths: dict[int, int] = {}
+    placed, held, widths, wide = [], {}, {}, []
     for row in rows:
-        at = 0
-        for lines, span in row:
-            if span == 1:
-                widths[at] = max(widths.get(at, 0), *(len(x) for x in lines if len(x) <= CELL_WIDTH), 0)
+        at, cells = 0, []
+        taken = set(held)
+        held = {column: left - 1 for column, left in held.items() if left > 1}
+        for lines, span, down in row:
+            while at in taken:
+                at += 1
+            cells.append((at, lines))
+            width = max((len(x) for x in lines if len(x) <= CELL_WIDTH), default=0)
+            widths[at] = max(widths.get(at, 0), width if span == 1 else 0)
+            if span > 1:
+                wide.append((at, span, width))
+            if down > 1:
+                held.update(dict.fromkeys(range(at, at + span), down - 1))
             at += span
+        placed.append(cells)
+
+    for at, span, width in wide:  # what the columns below do not offer goes to the last of them
+        below = [c for c in range(at, at + span) if c in widths]
+        widths[below[-1]] += max(0, width - sum(widths[c] + 2 for c in below) + 2)
+    columns = sorted(widths)
+    starts = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
     shown = []
-    for row in rows:
-        for parts in zip_longest(*(lines for lines, _ in row), fillvalue=""):
-            line, at = [], 0
-            for part, (_, span) in zip(parts, row):
-                line.append(part.ljust(sum(widths.get(at + k, 0) for k in range(min(span, len(widths)))) + 2 * (min(span, 1000) - 1)))
-                at += span
-            shown.append("  ".join(line).rstrip())
+    for cells in placed:
+        for parts in zip_longest(*(lines for _, lines in cells), fillvalue=""):
+            line = ""
+            for (at, _), part in zip(cells, parts):
+                line = f"{line}  " if len(line) > starts[at] - 2 and line else line.ljust(starts[at])
+                line += part
+            shown.append(line.rstrip())
     return shown
 
 
@@ -189,14 +229,21 @@ class PageText(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if any(e.tag == "pre" for e in self.open[-3:]):
-            lines = data.removeprefix("\n").split("\n") if not self.open[-1].content else data.split("\n")
-            self.open[-1].content.extend([lines[0], *(x for line in lines[1:] for x in ((BREAK,), line))]
-                                         if self.open[-1].tag != "pre" else [[line.rstrip() for line in lines]])
-        else:
-            self.open[-1].content.append(data)
+        inner = self.open[-1]
+        if inner.transparent:
+            return
+        if not self.depth["pre"]:
+            inner.content.append(data)
+            return
+        first, *more = (data.removeprefix("\n") if inner.tag == "pre" and not inner.content else data).split("\n")
+        inner.content.append(Preformatted(first))
+        for line in more:
+            inner.content.extend([(BREAK,), Preformatted(line)])
 
     def begin_element(self, element: Element) -> None:
+        set_here = VISIBILITY.search(element.attributes.get("style") or "")
+        element.transparent = set_here[1].lower() != "visible" if set_here else self.open[-1].transparent
+        element.items = number(element.attributes.get("start"), 1) - 1 if element.tag == "ol" else 0
         self.open.append(element)
         self.depth[element.tag] += 1
 
@@ -211,8 +258,8 @@ class PageText(HTMLParser):
         if ended.tag == "summary":
             parent.attributes["_summary"] = list(ended.content)
         if ended.tag in ("td", "th") and parent.tag == "tr":
-            span = ended.attributes.get("colspan") or "1"
-            parent.rows.append([(lay_out(ended.content), max(1, int(span)) if span.isdecimal() else 1)])
+            across, down = (min(max(number(ended.attributes.get(k), 1), 1), 1000) for k in ("colspan", "rowspan"))
+            parent.rows.append([(lay_out(ended.content), across, down)])
         elif ended.tag == "tr" or ended.tag in SECTIONS:
             rows = [[cell for row in ended.rows for cell in row]] if ended.tag == "tr" else ended.rows
             parent.content.extend([(LINE,), *ended.content] if ended.tag == "tr" else ended.content)
@@ -224,7 +271,7 @@ class PageText(HTMLParser):
             parent.content.extend([(GAP,), *ended.content, (LINE,), align(ended.rows), (GAP,)])
         elif ended.tag == "li":
             numbered = parent.tag == "ol"
-            parent.items += 1
+            parent.items = number(ended.attributes.get("value"), parent.items + 1)
             lines = indent(lay_out(ended.content), f"{parent.items}. " if numbered else "- ")
             parent.content.extend([(LINE,), lines, (LINE,)])
         elif ended.tag in ("blockquote", "dd"):

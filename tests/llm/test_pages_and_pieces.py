@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from equimap.llm.html_text import visible_text
+from equimap.llm.html_text import page_text, visible_text
 from equimap.llm.pieces import PieceIndex, decode_pieces, encode_pieces, piece_model_file
 from equimap.llm.warc import LoserTree, merge_captures, read_archives, write_archives
 
@@ -76,6 +76,27 @@ def test_table_rows_are_kept_whatever_stands_around_them(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<pre><code><span>def</span> f():\n    <b>if</b> x:\n        return 1\n\n    y\n</code></pre>after",
+     "def f():\n    if x:\n        return 1\n\n    y\n\nafter"),
+    ("<pre>\n  x</pre>", "  x"),
+    ("<table><tr><td rowspan=2>aa<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>", "aa  b  c\n    d  e\nf   g  h"),
+    ("<table><tr><td colspan=2>wide header<td>z<tr><td>1<td>2<td>3</table>", "wide header  z\n1  2         3"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p>no</div>", "yes"),
+    ("<ol start=5><li>a<li>b<li value=9>c</ol>", "5. a\n6. b\n9. c"),
+    ("a<br> <br>b", "a\n\nb"),
+])
+def test_layout_details(html, text):
+    assert visible_text(html) == text
+
+
+def test_page_text_column(spark):
+    rows = [(1, "<p>a"), (None, None), (3, ""), (1, "<p>a")]
+    df = spark.createDataFrame(rows, "page_id long, html string").withColumn("text", page_text("html"))
+    assert [tuple(r) for r in df.select("page_id", "text").collect()] == [(1, "a"), (None, None), (3, ""), (1, "a")]
+    assert df.limit(0).count() == 0
+
+
 def test_piece_ids_equal_the_library():
     index, library = PieceIndex(piece_model_file(), max_words=500), sentencepiece.SentencePieceProcessor(
         model_file=piece_model_file())
