@@ -102,6 +102,26 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("safe_water_access_rate", T.StringType()),
         T.StructField("notes", T.StringType()),
     ]),
+    "respondent_design": T.StructType([
+        T.StructField("resp_id", T.LongType()),
+        T.StructField("stratum", T.IntegerType()),
+        T.StructField("psu_id", T.LongType()),
+        T.StructField("weight", T.DoubleType()),
+    ]),
+    "nutrition_mothers": T.StructType([
+        T.StructField("mother_id", T.LongType()),
+        T.StructField("S0_D_Dist", T.StringType()),
+        T.StructField("food_security", T.StringType()),
+        T.StructField("consumption_group", T.StringType()),
+    ]),
+    "nutrition_children": T.StructType([
+        T.StructField("child_id", T.LongType()),
+        T.StructField("mother_id", T.LongType()),
+        T.StructField("age_months", T.IntegerType()),
+        T.StructField("height_age_z", T.DoubleType()),
+        T.StructField("weight_age_z", T.DoubleType()),
+        T.StructField("weight_height_z", T.DoubleType()),
+    ]),
 }
 
 # Columns each job needs from each input; a missing one is reported by name.
