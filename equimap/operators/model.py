@@ -14,9 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,19 @@ class FeaturePlan:
     scales: dict[str, float] = field(default_factory=dict)
     categories: dict[str, list[str]] = field(default_factory=dict)
 
+    def only(self, features: Sequence[str]) -> "FeaturePlan":
+        """The plan of some of the features; each is prepared by itself, so nothing else changes."""
+        def pick(fitted: dict) -> dict:
+            return {c: v for c, v in fitted.items() if c in features}
+
+        return FeaturePlan([c for c in self.numeric if c in features], [c for c in self.text if c in features],
+                           pick(self.fills), pick(self.means), pick(self.scales), pick(self.categories))
+
+    def places(self, features: Sequence[str]) -> list[int]:
+        """Places of the features' terms in the design vector."""
+        owners = [*self.numeric, *(c for c in self.text for _ in self.categories[c])]
+        return [k for k, owner in enumerate(owners) if owner in features]
+
     @property
     def terms(self) -> list[str]:
         """Design column names: numbers by name, then 'feature=value' per category."""
@@ -189,17 +202,16 @@ class FittedModel:
     classes: list[str]
     model: LogisticRegressionModel
     target: str
+    features: list[str] = field(default_factory=list)
 
     def save(self, path: str) -> None:
         """Write the fitted model and its feature plan under ``path`` (overwriting)."""
         import json
 
-        from pyspark.sql import SparkSession
-
         self.model.write().overwrite().save(f"{path}/model")
         plan = {"numeric": self.plan.numeric, "text": self.plan.text, "fills": self.plan.fills,
                 "means": self.plan.means, "scales": self.plan.scales, "categories": self.plan.categories,
-                "classes": self.classes, "target": self.target}
+                "classes": self.classes, "target": self.target, "features": self.features}
         session = SparkSession.getActiveSession()
         session.createDataFrame([(json.dumps(plan),)], "plan string").coalesce(1).write.mode("overwrite").text(
             f"{path}/plan")
@@ -213,7 +225,7 @@ class FittedModel:
         plan = json.loads(spark.read.text(f"{path}/plan").first()[0])
         fp = FeaturePlan(plan["numeric"], plan["text"], plan["fills"], plan["means"], plan["scales"],
                          plan["categories"])
-        return FittedModel(fp, plan["classes"], model, plan["target"])
+        return FittedModel(fp, plan["classes"], model, plan["target"], plan.get("features", [*fp.numeric, *fp.text]))
 
     def coefficients(self, spark) -> DataFrame:
         """One row per term: the intercept, each number, each 'feature=value'."""
@@ -251,22 +263,37 @@ def class_label(c: Column | str) -> Column:
     return col.cast("string")
 
 
-def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
-                 penalty_c: float = 1.0, max_iter: int = 1000, tol: float = 1e-9,
-                 rows_per_partition: int = 500_000, compress: bool = True) -> FittedModel:
-    """Fit a class-balanced, L2-penalised logistic regression.
+@dataclass
+class Design:
+    """Training rows prepared once, from which models of any of their features are fitted.
 
-    Minimises sum_i w_i * logloss_i + ||beta||^2 / (2 C), intercept not
-    penalised, with w_i = N / (K * rows of i's class). Spark ML minimises the
-    weighted mean loss plus regParam / 2 * ||beta||^2, so regParam is
-    1 / (C * sum of weights). With ``compress``, rows that are equal after
-    preparation are merged into one row carrying their summed weight before
-    the solver's passes; the objective, and so the fit, is unchanged.
+    ``rows`` holds the vector of all features, the class number and the
+    class-balancing weight; it is cached until ``release``.
+    """
+
+    plan: FeaturePlan
+    classes: list[str]
+    target: str
+    features: list[str]
+    total_weight: float
+    rows: DataFrame
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def prepare_design(df: DataFrame, target: str, features: Sequence[str], *, rows_per_partition: int = 500_000,
+                   compress: bool = True) -> Design:
+    """Fit the preparation of ``features`` and build the weighted design of all rows with a target.
+
+    Each class has the same total weight: w_i = N / (K * rows of i's class).
+    With ``compress``, rows that are equal after preparation are merged into
+    one with their summed weight, which leaves every fit unchanged.
     """
     rows = df.where(F.col(target).isNotNull())
     numeric, text = split_feature_kinds(rows, list(features))
     if not numeric and not text:
-        raise ValueError("No feature columns remain for the model")
+        raise ValueError("a model needs at least one feature column")
     plan = fit_feature_plan(rows, numeric, text)
 
     counts = {str(r[0]): r[1] for r in rows.groupBy(class_label(target)).count().collect()}
@@ -275,7 +302,6 @@ def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
         raise ValueError("The target needs at least two classes to fit a classifier")
     n, k = sum(counts.values()), len(classes)
     weights = {c: n / (k * counts[c]) for c in classes}
-    total_weight = sum(weights[c] * counts[c] for c in classes)
 
     label_of = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
     weight_of = F.create_map(*[x for c in classes for x in (F.lit(c), F.lit(weights[c]))])
@@ -285,11 +311,7 @@ def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
         weight_of[class_label(target)].alias("_weight"),
     )
     if compress:
-        # Rows with equal prepared features and label contribute w * loss each;
-        # one row with their summed weight gives the same objective and fit.
-        feature_cols = [c for c in prepared.columns if c not in ("_label", "_weight")]
-        prepared = prepared.groupBy(*feature_cols, "_label").agg(F.sum("_weight").alias("_weight"))
-    if compress:
+        prepared = prepared.groupBy(*[c for c in prepared.columns if c != "_weight"]).agg(F.sum("_weight").alias("_weight"))
         # Written once to the shared checkpoint folder: the solver's passes
         # then read plain rows, and a lost executor does not recompute inputs.
         checkpoint_root(rows.sparkSession)
@@ -300,19 +322,56 @@ def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *,
     wanted = max(1, math.ceil(n / rows_per_partition))
     if design.rdd.getNumPartitions() > wanted:
         design = design.coalesce(wanted)
-    design = design.persist()
+    return Design(plan, classes, target, list(features), sum(weights[c] * counts[c] for c in classes), design.persist())
+
+
+def fit_design(design: Design, features: Sequence[str] | None = None, *, penalty_c: float = 1.0, max_iter: int = 1000,
+               tol: float = 1e-9) -> FittedModel:
+    """Fit a class-balanced, L2-penalised logistic regression on all or some features of a design.
+
+    Minimises sum_i w_i * logloss_i + ||beta||^2 / (2 C), intercept not
+    penalised. Spark ML minimises the weighted mean loss plus regParam / 2 *
+    ||beta||^2, so regParam is 1 / (C * sum of weights).
+    """
+    chosen = [c for c in design.features if features is None or c in features]
+    rows, column = design.rows, "_features"
+    if len(chosen) < len(design.features):
+        column = "_chosen"
+        rows = VectorSlicer(inputCol="_features", outputCol=column, indices=design.plan.places(chosen)).transform(rows)
+    lr = LogisticRegression(
+        featuresCol=column, labelCol="_label", weightCol="_weight",
+        regParam=1.0 / (penalty_c * design.total_weight), elasticNetParam=0.0,
+        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
+        family="binomial" if len(design.classes) == 2 else "multinomial",
+        probabilityCol="_lr_probability", rawPredictionCol="_lr_raw", predictionCol="_lr_prediction",
+    )
+    model = lr.fit(rows).setFeaturesCol("_features")
+    return FittedModel(design.plan.only(chosen), design.classes, model, design.target, chosen)
+
+
+def fit_logistic(df: DataFrame, target: str, features: Sequence[str], *, penalty_c: float = 1.0, max_iter: int = 1000,
+                 tol: float = 1e-9, rows_per_partition: int = 500_000, compress: bool = True) -> FittedModel:
+    """Prepare the rows and fit one model on all ``features``; see ``prepare_design`` and ``fit_design``."""
+    design = prepare_design(df, target, features, rows_per_partition=rows_per_partition, compress=compress)
     try:
-        lr = LogisticRegression(
-            featuresCol="_features", labelCol="_label", weightCol="_weight",
-            regParam=1.0 / (penalty_c * total_weight), elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-            family="binomial" if k == 2 else "multinomial",
-            probabilityCol="_lr_probability", rawPredictionCol="_lr_raw", predictionCol="_lr_prediction",
-        )
-        model = lr.fit(design)
+        return fit_design(design, penalty_c=penalty_c, max_iter=max_iter, tol=tol)
     finally:
-        design.unpersist()
-    return FittedModel(plan, classes, model, target)
+        design.release()
+
+
+def save_models(models: dict[str, FittedModel], path: str) -> None:
+    """Write several fitted models under ``path``, with a table of their names and feature columns."""
+    spark = SparkSession.getActiveSession()
+    for name, model in models.items():
+        model.save(f"{path}/{name}")
+    rows = [(name, model.target, model.features) for name, model in models.items()]
+    spark.createDataFrame(rows, "name string, target string, feature_columns array<string>").coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/index")
+
+
+def load_models(spark: SparkSession, path: str) -> dict[str, FittedModel]:
+    """All models written by ``save_models``, by name."""
+    return {r["name"]: FittedModel.load(spark, f"{path}/{r['name']}") for r in spark.read.parquet(f"{path}/index").collect()}
 
 
 def uniform_from_hash(seed: int, columns: Sequence[str]) -> Column:
