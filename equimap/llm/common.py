@@ -25,6 +25,19 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` has one row for each ``on``, and its number of rows in ``n``.
+
+    Groups that hold over a thousandth of all rows are few, and are sent to
+    their rows. So the rows of a very large group never meet in one task.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    is_large = F.col("n") > max(1000, total / 1000)
+    large = F.broadcast(groups.where(is_large).drop("n"))  # at most 1000 rows
+    rest = rows.join(large.select(on), on, "left_anti").join(groups.where(~is_large).drop("n"), on)
+    return rows.join(large, on).unionByName(rest)
+
+
 class Scratch:
     """Intermediate tables of one run, written as Parquet to the shared checkpoint folder.
 

@@ -131,36 +131,42 @@ def without_lines(text: str, spans: list[dict]) -> str:
     return "\n".join(kept)
 
 
+def cut_repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, with its new text, and how many lines it lost."""
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([without_lines(t, s) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())],
+                        pa.string())
+
+    spans = repeated_runs(docs, min_words).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    lines = F.size(F.array_distinct(F.flatten(F.transform(
+        F.coalesce("spans", F.array().cast("array<struct<start:int,end:int>>")), lambda s: F.sequence(s["start"], s["end"] - 1)))))
+    joined = docs.select(F.struct("*").alias("row"), *row_key()).join(spans, PLACE, "left").withColumn(
+        "new_text", cut("row.text", "spans")).withColumn("lines", lines)
+    row = F.col("row").withField("text", F.col("new_text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("lines") > 0, F.char_length("new_text").cast(
+            docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars")))
+    return joined.select(row.alias("row"), "lines")
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text``, and ``removed_lines``, how many.
 
     Of equal runs the first by ``doc_id`` and line stays. Every row stays,
     with an empty text if all its lines were copies. Null texts stay null,
     and rows equal in ``doc_id`` and text are one document with one result.
-    ``n_chars``, where present, follows the new text.
+    ``n_chars``, where present, follows the new text; a column named
+    ``removed_lines`` is replaced, all others stay as they are.
     """
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([without_lines(t, s) if s else t for t, s in zip(texts.to_pylist(), spans.to_pylist())],
-                        pa.string())
+    changed = cut_repeated_lines(docs, min_words)
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "removed_lines"]
+    return changed.select(*others, F.col("lines").alias("removed_lines"))
+
 
-    spans = repeated_runs(docs, min_words).groupBy(*PLACE).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    rows = docs.drop("removed_lines", "_doc", "_key", "_spans", "_lines")
-    keyed = rows.select("*", *[c.alias(name) for c, name in zip(row_key(), ["_doc", "_key"])])
-    joined = keyed.join(spans.toDF("_doc", "_key", "_spans"), ["_doc", "_key"], "left").select(
-        *[rows[c] for c in rows.columns], "_spans").withColumn("_lines", F.size(F.array_distinct(F.flatten(F.transform(
-            F.coalesce("_spans", F.array().cast("array<struct<start:int,end:int>>")),
-            lambda s: F.sequence(s["start"], s["end"] - 1))))))
-    changed = joined.withColumn("text", cut("text", "_spans"))
-    if "n_chars" in rows.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_lines") > 0, F.char_length("text").cast(
-            rows.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return changed.select(*rows.columns, F.col("_lines").alias("removed_lines"))
-
-
-def keep_first_runs(docs: DataFrame) -> DataFrame:
+def keep_first_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of line runs, in the columns of ``docs``."""
-    return remove_repeated_lines(docs).select(*docs.columns)
+    return cut_repeated_lines(docs, min_words).select("row.*")
 
 
 def line_dedup_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,13 +130,8 @@ def order_rules(prices: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]:
     return sorted(rules, key=lambda r: -worth.get(r.name, -1.0))
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, *, facts: Sequence[str] = ()) -> DataFrame:
-    """Add ``rejected_by``, the rule that rejected the row's text, null for kept rows.
-
-    ``facts`` names facts of ``TextFacts`` to return as long columns as well;
-    these are computed for every text. A null text counts as empty. Columns
-    of the input that have an added column's name are replaced.
-    """
+def judged_rows(docs: DataFrame, rules: Sequence[Rule], facts: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, and its ``verdict``: ``rejected_by`` and the ``facts``."""
     ordered = order_rules(price_rules(docs, rules), rules)
     kind = pa.struct([("rejected_by", pa.string()), *[(f, pa.int64()) for f in facts]])
 
@@ -150,15 +145,24 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, *, facts: Sequ
             rows.append(row)
         return pa.array(rows, kind)
 
+    return docs.select(F.struct("*").alias("row")).withColumn("verdict", judge("row.text"))
+
+
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, *, facts: Sequence[str] = ()) -> DataFrame:
+    """Add ``rejected_by``, the rule that rejected the row's text, null for kept rows.
+
+    ``facts`` names facts of ``TextFacts`` to return as long columns as well;
+    these are computed for every text. A null text counts as empty. Columns
+    of the input that have an added column's name are replaced.
+    """
     added = ["rejected_by", *facts]
-    kept = docs.select(*[docs[c] for c in docs.columns if c.lower() not in {a.lower() for a in added}])
-    judged = kept.withColumn("_judged", judge("text"))
-    return judged.select(*kept.columns, *[F.col("_judged")[a].alias(a) for a in added])
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added]
+    return judged_rows(docs, rules, facts).select(*others, *[F.col("verdict")[a].alias(a) for a in added])
 
 
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows whose text passes every rule, with the columns of ``docs``."""
-    return judge_quality(docs).where("rejected_by IS NULL").select(*docs.columns)
+def keep_good_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The rows whose text passes every rule, with the columns of ``docs`` as they are."""
+    return judged_rows(docs, rules).where("verdict.rejected_by IS NULL").select("row.*")
 
 
 def document_quality_at(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Scratch, documents
+from .common import Scratch, documents, join_groups
 from .components import connect
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SEGMENTS = 3
+MANY_MARKS = 50_000_000  # distinct fingerprints from which two long segments cost less than three short ones
 SEED = 42
 LOWER = bytes(range(256)).replace(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -48,12 +48,12 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of_texts(text)
 
 
-def link_fingerprints(marks: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS) -> DataFrame:
+def link_fingerprints(marks: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = 3) -> DataFrame:
     """Pairs ``a`` < ``b`` of the distinct fingerprints ``mark`` that differ in at most ``max_distance`` bits.
 
     The radii add up so that a pair beyond all of them differs in more bits
     than allowed. Fewer segments mean more look-ups in much smaller table
-    entries, which pays from about 10**9 fingerprints.
+    entries; the links are the same.
     """
     table, probes, low = [], [], 0
     for k in range(segments):
@@ -81,12 +81,14 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_d
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     marked = scratch.land(docs.select("doc_id", simhash("text", shingle_words).alias("mark")), "marks")
-    marks = scratch.land(marked.groupBy("mark").agg(F.min("doc_id").alias("first_doc")), "distinct")
-    roots = connect(link_fingerprints(marks.select("mark"), max_distance), scratch)
+    marks = scratch.land(marked.groupBy("mark").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")), "distinct")
+    links = link_fingerprints(marks.select("mark"), max_distance, 3 if marks.count() < MANY_MARKS else 2)
+    roots = connect(links, scratch)
     rooted = marks.join(roots, marks["mark"] == roots["node"], "left").select(
-        "mark", "first_doc", F.coalesce("root", "mark").alias("root"))
+        "mark", "first_doc", "n", F.coalesce("root", "mark").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return marked.join(rooted.join(lowest, "root").select("mark", "component_id"), "mark")
+    groups = scratch.land(rooted.join(lowest, "root").select("mark", "component_id", "n"), "groups")
+    return join_groups(marked, groups, "mark")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
