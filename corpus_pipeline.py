@@ -2,7 +2,9 @@
 
 Each stage takes the documents its predecessor kept. Its result is written to
 the shared checkpoint folder and read again, so a lost task never repeats an
-earlier stage. All stages but the last return the columns of ``documents``.
+earlier stage; what a stage read is dropped when its own result is written.
+All stages but the last return the columns of ``documents``. An empty table
+passes through all of them, and extra columns stay whatever they are called.
 """
 
 from __future__ import annotations
@@ -18,14 +20,17 @@ from equimap.llm.tokens import word_tokenizer_file
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that pass every quality rule; a null text counts as empty and goes."""
     return keep_good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """All documents, without the line runs that an earlier one already has; texts may end up empty."""
     return keep_first_runs(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first document of each group of near copies."""
     return keep_one_of_each_group(docs)
 
 
@@ -43,7 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    scratch, docs = Scratch(spark, "corpus"), documents(spark, data_dir)
+    """The packed pieces of the documents in ``data_dir``."""
+    return run_stages(spark, documents(spark, data_dir), data_dir)
+
+
+def run_stages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    scratch, before = Scratch(spark, "corpus"), None
     for name, stage in STAGES:
         docs = scratch.land(stage(spark, docs, data_dir), name)
+        if before:
+            scratch.drop(before)
+        before = name
     return docs
