@@ -11,17 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_folder
 from .quantiles import exact_median
+from .ranking import materialize, rank_rows
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType, T.BooleanType)
@@ -39,14 +40,20 @@ def split_feature_kinds(df: DataFrame, columns: Sequence[str]) -> tuple[list[str
 
 @dataclass
 class FeaturePlan:
-    """Fitted preparation of model features."""
+    """Fitted preparation of model features.
+
+    The categories of text features form a table, ``dictionary``: a value's
+    ``place`` among those of its ``feature``. It is joined to the rows, so a
+    feature may have any number of categories; only their number is kept here.
+    """
 
     numeric: list[str]
     text: list[str]
     fills: dict[str, object] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
-    categories: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
+    dictionary: DataFrame | None = None
 
     def only(self, features: Sequence[str]) -> "FeaturePlan":
         """The plan of some of the features; each is prepared by itself, so nothing else changes."""
@@ -54,35 +61,54 @@ class FeaturePlan:
             return {c: v for c, v in fitted.items() if c in features}
 
         return FeaturePlan([c for c in self.numeric if c in features], [c for c in self.text if c in features],
-                           pick(self.fills), pick(self.means), pick(self.scales), pick(self.categories))
+                           pick(self.fills), pick(self.means), pick(self.scales), pick(self.sizes), self.dictionary)
+
+    @property
+    def starts(self) -> dict[str, int]:
+        """Where each feature's terms begin in the design vector: numbers first, then the categories."""
+        lengths = [*[1 for _ in self.numeric], *[self.sizes[c] for c in self.text]]
+        return dict(zip([*self.numeric, *self.text], accumulate(lengths, initial=0)))
+
+    @property
+    def width(self) -> int:
+        return len(self.numeric) + sum(self.sizes[c] for c in self.text)
 
     def places(self, features: Sequence[str]) -> list[int]:
         """Places of the features' terms in the design vector."""
-        owners = [*self.numeric, *(c for c in self.text for _ in self.categories[c])]
-        return [k for k, owner in enumerate(owners) if owner in features]
+        return [k for c in [*self.numeric, *self.text] if c in features
+                for k in range(self.starts[c], self.starts[c] + self.sizes.get(c, 1))]
+
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        """``place`` in the design vector and ``term``: numbers by name, then 'feature=value' per category."""
+        numbers = spark.createDataFrame([(self.starts[c], c) for c in self.numeric], "place long, term string")
+        if not self.text:
+            return numbers
+        start = F.create_map(*[F.lit(x) for c in self.text for x in (c, self.starts[c])])
+        return numbers.union(self.dictionary.where(F.col("feature").isin(self.text)).select(
+            F.col("place") + start[F.col("feature")], F.concat("feature", F.lit("="), "value")))
 
     @property
     def terms(self) -> list[str]:
-        """Design column names: numbers by name, then 'feature=value' per category."""
-        names = list(self.numeric)
-        for c in self.text:
-            names.extend(f"{c}={v}" for v in self.categories[c])
-        return names
+        """All terms in order, for models small enough to list."""
+        return [r["term"] for r in self.term_table(SparkSession.getActiveSession()).orderBy("place").collect()]
+
+    @property
+    def categories(self) -> dict[str, list[str]]:
+        """All categories by feature, for models small enough to list."""
+        return {r["feature"]: r["categories"] for r in self.table(SparkSession.getActiveSession()).where(
+            "kind = 'text'").collect()}
 
-    def table(self, spark) -> DataFrame:
+    def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature: kind, fill value, mean, scale and categories."""
-        rows = []
-        for c in self.numeric:
-            fill = self.fills.get(c)
-            rows.append((c, "number", None if fill is None else str(float(fill)),
-                         self.means.get(c), self.scales.get(c), None))
-        for c in self.text:
-            fill = self.fills.get(c)
-            rows.append((c, "text", None if fill is None else str(fill), None, None,
-                         list(self.categories.get(c, []))))
-        schema = ("feature string, kind string, fill_value string, mean double, "
-                  "scale double, categories array<string>")
-        return spark.createDataFrame(rows, schema)
+        rows = [(c, "number", None if self.fills.get(c) is None else str(float(self.fills[c])), self.means.get(c), self.scales.get(c))
+                for c in self.numeric]
+        rows += [(c, "text", self.fills.get(c), None, None) for c in self.text]
+        features = spark.createDataFrame(rows, "feature string, kind string, fill_value string, mean double, scale double")
+        if not self.text:
+            return features.withColumn("categories", F.lit(None).cast("array<string>"))
+        listed = self.dictionary.groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("categories"))
+        none = F.when(F.col("kind") == "text", F.array().cast("array<string>"))
+        return features.join(listed, "feature", "left").withColumn("categories", F.coalesce("categories", none))
 
 
 def _long_values(df: DataFrame, columns: Sequence[str], cast: str) -> DataFrame:
@@ -116,16 +142,17 @@ def fit_feature_plan(df: DataFrame, numeric: Sequence[str], text: Sequence[str])
     if plan.text:
         counts = (_long_values(df, plan.text, "string").where(F.col("value").isNotNull())
                   .groupBy("feature", "value").agg(F.count("*").alias("n")))
-        fitted = counts.groupBy("feature").agg(
-            F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("mode"),
-            F.sort_array(F.collect_list("value")).alias("categories"),
-        ).collect()
-        for r in fitted:
-            plan.fills[r["feature"]] = r["mode"]["value"]
-            plan.categories[r["feature"]] = list(r["categories"])
-        for c in plan.text:
-            plan.categories.setdefault(c, [])
-            plan.fills.setdefault(c, None)
+        ranked = rank_rows(counts, "feature", tiebreak=["value"], descending=False)
+        fitted = {r["feature"]: r for r in ranked.groupBy("feature").agg(
+            F.count("*").alias("size"), F.min("rank").alias("first"),
+            F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("mode")).collect()}  # one row per feature
+        plan.sizes = {c: fitted[c]["size"] if c in fitted else 0 for c in plan.text}
+        plan.fills.update({c: fitted[c]["mode"]["value"] if c in fitted else None for c in plan.text})
+        firsts = F.create_map(*[F.lit(x) for c in plan.text for x in (c, fitted[c]["first"] if c in fitted else 0)])
+        # A written table has a known size, by which Spark decides how to join it.
+        folder = scratch_folder(df.sparkSession, "categories")
+        ranked.select("feature", "value", (F.col("rank") - firsts[F.col("feature")]).cast("long").alias("place")).write.parquet(folder)
+        plan.dictionary = df.sparkSession.read.parquet(folder)
     return plan
 
 
@@ -140,36 +167,30 @@ def prepared_columns(plan: FeaturePlan) -> dict[str, Column]:
     return cols
 
 
-def design_pipeline(plan: FeaturePlan, features_col: str = "features") -> PipelineModel:
-    """Indexers, one-hot encoders and the assembler, built from the fitted plan.
-
-    An unseen category is encoded as all zeros.
-    """
-    stages = []
-    vector_inputs = [f"_num_{c}" for c in plan.numeric]
-    for c in plan.text:
-        stages.append(StringIndexerModel.from_labels(
-            plan.categories[c], inputCol=f"_txt_{c}", outputCol=f"_idx_{c}", handleInvalid="keep"))
-        vector_inputs.append(f"_ohe_{c}")
-    return PipelineModel(stages=stages), vector_inputs, features_col
-
-
 def build_design(df: DataFrame, plan: FeaturePlan, features_col: str = "features") -> DataFrame:
     """Add the model's feature vector to ``df``."""
     return assemble_design(df.withColumns(prepared_columns(plan)), plan, features_col)
 
 
 def assemble_design(prepared: DataFrame, plan: FeaturePlan, features_col: str = "features") -> DataFrame:
-    """Index, encode and assemble already prepared feature columns into one vector."""
-    indexers, inputs, out = design_pipeline(plan, features_col)
-    prepared = indexers.transform(prepared)
+    """Look up, encode and assemble already prepared feature columns into one vector.
+
+    An unseen category is encoded as all zeros.
+    """
+    for c in plan.text:
+        known = plan.dictionary.where(F.col("feature") == c).select(
+            F.col("value").alias(f"_txt_{c}"), F.col("place").cast("double").alias(f"_idx_{c}"))
+        unseen = float(plan.sizes[c])  # the last slot, which the encoder drops
+        prepared = prepared.join(known, f"_txt_{c}", "left").withColumn(
+            f"_idx_{c}", F.coalesce(f"_idx_{c}", F.lit(unseen))).withMetadata(
+            f"_idx_{c}", {"ml_attr": {"type": "nominal", "num_vals": plan.sizes[c] + 1}})
     if plan.text:
-        encoder = OneHotEncoder(
+        prepared = OneHotEncoder(
             inputCols=[f"_idx_{c}" for c in plan.text], outputCols=[f"_ohe_{c}" for c in plan.text],
-            dropLast=True, handleInvalid="error",  # the last slot, which is dropped, is that of unseen values
-        ).fit(prepared)
-        prepared = encoder.transform(prepared)
-    assembled = VectorAssembler(inputCols=inputs, outputCol=out).transform(prepared)
+            dropLast=True, handleInvalid="error",
+        ).fit(prepared).transform(prepared)
+    inputs = [*[f"_num_{c}" for c in plan.numeric], *[f"_ohe_{c}" for c in plan.text]]
+    assembled = VectorAssembler(inputCols=inputs, outputCol=features_col).transform(prepared)
     helper = [c for c in assembled.columns if c.startswith(("_num_", "_txt_", "_idx_", "_ohe_"))]
     return assembled.drop(*helper)
 
@@ -210,8 +231,10 @@ class FittedModel:
 
         self.model.write().overwrite().save(f"{path}/model")
         plan = {"numeric": self.plan.numeric, "text": self.plan.text, "fills": self.plan.fills,
-                "means": self.plan.means, "scales": self.plan.scales, "categories": self.plan.categories,
+                "means": self.plan.means, "scales": self.plan.scales, "sizes": self.plan.sizes,
                 "classes": self.classes, "target": self.target, "features": self.features}
+        if self.plan.text:
+            self.plan.dictionary.where(F.col("feature").isin(self.plan.text)).write.mode("overwrite").parquet(f"{path}/categories")
         session = SparkSession.getActiveSession()
         session.createDataFrame([(json.dumps(plan),)], "plan string").coalesce(1).write.mode("overwrite").text(
             f"{path}/plan")
@@ -223,26 +246,25 @@ class FittedModel:
 
         model = LogisticRegressionModel.load(f"{path}/model")
         plan = json.loads(spark.read.text(f"{path}/plan").first()[0])
-        fp = FeaturePlan(plan["numeric"], plan["text"], plan["fills"], plan["means"], plan["scales"],
-                         plan["categories"])
+        fp = FeaturePlan(plan["numeric"], plan["text"], plan["fills"], plan["means"], plan["scales"], plan["sizes"],
+                         spark.read.parquet(f"{path}/categories") if plan["text"] else None)
         return FittedModel(fp, plan["classes"], model, plan["target"], plan.get("features", [*fp.numeric, *fp.text]))
 
     def coefficients(self, spark) -> DataFrame:
         """One row per term: the intercept, each number, each 'feature=value'."""
-        terms = self.plan.terms
-        if self.model.numFeatures != len(terms):
-            raise ValueError(f"the model has {self.model.numFeatures} coefficients for {len(terms)} terms")
+        width = self.plan.width
+        if self.model.numFeatures != width:
+            raise ValueError(f"the model has {self.model.numFeatures} coefficients for {width} terms")
         if len(self.classes) == 2:
-            coefs = self.model.coefficients.toArray().tolist()
-            rows = [("intercept", float(self.model.intercept))]
-            rows += [(t, float(v)) for t, v in zip(terms, coefs)]
+            fitted = [("", self.model.intercept, self.model.coefficients.toArray())]
         else:
             matrix = self.model.coefficientMatrix.toArray()
-            rows = []
-            for k, cls in enumerate(self.classes):
-                rows.append((f"intercept[{cls}]", float(self.model.interceptVector[k])))
-                rows += [(f"{t}[{cls}]", float(v)) for t, v in zip(terms, matrix[k])]
-        return spark.createDataFrame(rows, "term string, coefficient double")
+            fitted = [(f"[{c}]", self.model.interceptVector[k], matrix[k]) for k, c in enumerate(self.classes)]
+        rows = [(place, mark, float(value)) for mark, intercept, values in fitted
+                for place, value in enumerate([*values, intercept])]
+        terms = self.plan.term_table(spark).union(spark.createDataFrame([(width, "intercept")], "place long, term string"))
+        return spark.createDataFrame(rows, "place long, mark string, coefficient double").join(terms, "place").select(
+            F.concat("term", "mark").alias("term"), "coefficient")
 
     def score(self, df: DataFrame, positive_class: object = None, *,
               probability_col: str = "probability", predicted_col: str = "predicted") -> DataFrame:
@@ -398,8 +420,10 @@ def stratified_split(df: DataFrame, target: str, *, test_fraction: float = 0.2,
 
     Each row draws a number from a seeded hash of its values; in each class
     the rows with the smallest numbers are the test rows. The cut is found
-    from counts per hash range, so no class is ever sorted in one task:
-    only the rows of the one range that straddles the cut are ranked.
+    from counts per hash range, so no class is ever sorted in one task: only
+    the distinct numbers of the one range that straddles the cut are ranked.
+    Copies of a row share a number, and where the cut falls among them, as
+    many as needed are marked without gathering them.
     """
     spark = df.sparkSession
     cols = df.columns
@@ -421,13 +445,31 @@ def stratified_split(df: DataFrame, target: str, *, test_fraction: float = 0.2,
         "_class", F.col("_range").alias("_cut_range"), (F.col("_quota") - F.col("_before")).alias("_take"))
 
     marked = keyed.join(F.broadcast(cut), "_class", "left")
-    at_cut = marked.where(F.col("_range") == F.col("_cut_range"))
-    rn = F.row_number().over(Window.partitionBy("_class").orderBy("_u", *cols))
-    at_cut = at_cut.withColumn(flag_col, rn <= F.col("_take"))
-    rest = marked.where(F.col("_cut_range").isNull() | (F.col("_range") != F.col("_cut_range"))).withColumn(
-        flag_col, F.coalesce(F.col("_range") < F.col("_cut_range"), F.lit(False)))
-    helper = ["_class", "_u", "_range", "_cut_range", "_take"]
-    return at_cut.drop(*helper).unionByName(rest.drop(*helper))
+    # In the range that straddles the cut, copies of a row share a number and are counted as one.
+    numbers = marked.where(F.col("_range") == F.col("_cut_range")).groupBy("_class", "_take", "_u").agg(F.count("*").alias("_rows"))
+    upward = Window.partitionBy("_class").orderBy("_u").rowsBetween(Window.unboundedPreceding, -1)
+    last = numbers.withColumn("_before", F.coalesce(F.sum("_rows").over(upward), F.lit(0))).where(
+        (F.col("_before") < F.col("_take")) & (F.col("_before") + F.col("_rows") >= F.col("_take"))).select(
+        "_class", F.col("_u").alias("_last"), (F.col("_take") - F.col("_before")).alias("_copies"))  # one row per class
+    placed = marked.drop("_take").join(F.broadcast(last), "_class", "left")
+    at_last = F.coalesce(F.col("_u") == F.col("_last"), F.lit(False))
+    helper = ["_class", "_u", "_range", "_cut_range", "_last", "_copies"]
+    rest = placed.where(~at_last).withColumn(flag_col, F.coalesce(F.col("_u") < F.col("_last"), F.lit(False)))
+    return mark_first_copies(placed.where(at_last), flag_col).drop(*helper).unionByName(rest.drop(*helper))
+
+
+def mark_first_copies(copies: DataFrame, flag_col: str) -> DataFrame:
+    """Mark ``_copies`` of the rows of each ``_class``, which are all alike, where they lie.
+
+    Each task numbers its own rows, which follow those of the tasks before it.
+    """
+    written = materialize(copies.withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_at", 33))
+    earlier = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = written.groupBy("_class", "_part").agg(F.count("*").alias("_rows"))
+    starts = parts.select("_class", "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    below = Window.partitionBy("_class", "_part").orderBy("_at")
+    return written.join(F.broadcast(starts), ["_class", "_part"]).withColumn(
+        flag_col, F.col("_before") + F.row_number().over(below) <= F.col("_copies")).drop("_at", "_part", "_before")
 
 
 def classification_metrics(scored: DataFrame, label: str, predicted: str,

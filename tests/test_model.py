@@ -103,6 +103,20 @@ def test_stratified_split_quotas_and_repeatability(spark):
     assert split_quotas({"a": 5, "b": 5}, 0.2) == {"a": 1, "b": 1}
 
 
+def test_copies_are_split_where_they_lie(spark):
+    df = spark.range(0, 9000, 1, 12).selectExpr("CASE WHEN id % 3 = 0 THEN id ELSE -1 END AS id", "id % 3 div 2 AS target")
+    marked = stratified_split(df, "target").groupBy("target").agg(F.count("*").alias("n"), F.count_if("is_test").alias("t"))
+    assert {tuple(r) for r in marked.collect()} == {(0, 6000, 1200), (1, 3000, 600)}
+
+
+def test_many_categories_are_joined_not_listed(spark):
+    df = spark.range(30_000).selectExpr("concat('day ', id div 2) AS day", "double(id % 7) AS x", "id % 2 AS target")
+    model = fit_logistic(df, "target", ["day", "x"], max_iter=3)
+    assert model.plan.sizes == {"day": 15_000} and model.model.numFeatures == 15_001
+    found = model.coefficients(spark)
+    assert found.count() == 15_002 and found.where("term = 'day=day 14999'").count() == 1
+
+
 def test_support_weighted_metrics(spark):
     rows = [(1, 1, "f"), (1, 0, "f"), (0, 0, "m"), (0, 0, "m"), (0, 1, None), (1, 1, None)]
     df = spark.createDataFrame(rows, "y long, p long, g string")
