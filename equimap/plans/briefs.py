@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from ..functions.formatting import format_metric
 from ..functions.text import slugify
 from ..sources.tables import read_table
-from .dashboard import recommended_actions
+from .dashboard import CONCERN_METRICS, hotspot_reason, place_in_range, recommended_actions
 from .field_data import field_district_summary, field_upload_latest_at
 from .vulnerability import attach_labor, combined_baseline_at, labor_districts_at
 
 # Display names of metrics in briefs and evidence rows.
 METRIC_LABELS = {
+    "opportunity_rank": "Household opportunity rank",
+    "priority_rank": "Nutrition priority rank",
     "n_women_15_49": "Women aged 15-49 in the household sample",
     "women_positive_rate": "Share of women in poorer households",
     "no_edu_rate": "Share of women without schooling",
@@ -52,6 +54,13 @@ LABOR_METRICS = ["lfs_n_women_16_plus", "lfs_women_employment_rate", "lfs_women_
                  "lfs_women_mean_monthly_cash_income", "lfs_labor_risk_score", "lfs_labor_risk_rank"]
 LOCAL_METRICS = ["local_sample_rows", "local_avg_households_surveyed", "local_avg_women_service_access_rate",
                  "local_avg_nutrition_screen_positive_rate", "local_avg_safe_water_access_rate"]
+RANKS = ["opportunity_rank", "priority_rank"]
+CALLOUT_TEXT = {
+    "both": "Among the first districts for both household poverty and nutrition.",
+    "nutrition": "Among the first districts for nutrition.",
+    "opportunity": "Among the first districts for household poverty.",
+    "neither": "Among the first districts of neither ranking.",
+}
 ACTION_TEXT = {
     "food_security": "Prioritise food-security support for women-led households.",
     "livelihoods": "Expand livelihood and income programmes for women.",
@@ -130,23 +139,34 @@ def district_briefs_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evidence_rows(inputs: DataFrame) -> DataFrame:
-    """Per district: section, metric, label, value and display text of each metric.
+    """Per district: section, metric, label, value, display text and concern position of each metric.
 
-    Baseline metrics always; labour metrics when the district has labour
-    data; local field metrics when field rows matched it.
+    Both ranks, the callout drawn from them and the baseline metrics always;
+    labour metrics when the district has labour data; local field metrics
+    when field rows matched it. ``position`` says where the value lies
+    between the least (0) and the most concerning district (1); it is null
+    for metrics that have no better or worse.
     """
-    entries = []
+    def entry(section: str, item: int, metric: str, label: str, value: Column, text: Column, position: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), F.lit(metric).alias("metric"),
+                        F.lit(label).alias("label"), value.cast("double").alias("value"), text.alias("formatted"),
+                        position.cast("double").alias("position"))
+
+    bounds = inputs.agg(*[f(F.col(m).cast("double")).alias(f"_{f.__name__}_{m}") for m in CONCERN_METRICS for f in (F.min, F.max)])
+    inputs = inputs.crossJoin(F.broadcast(bounds))  # one row
+    texts = F.create_map(*[F.lit(x) for pair in CALLOUT_TEXT.items() for x in pair])
+    entries = [entry("priority", k, m, METRIC_LABELS[m], F.col(m), _rank_text(m), F.lit(None)) for k, m in enumerate(RANKS)]
+    entries.append(entry("priority", len(RANKS), "callout", "Priority callout", F.lit(None), texts[hotspot_reason()], F.lit(None)))
     for section, metrics in (("baseline", BASELINE_METRICS), ("labour", LABOR_METRICS), ("local", LOCAL_METRICS)):
-        for order, m in enumerate(metrics):
-            entries.append(F.struct(F.lit(section).alias("section"), F.lit(order).alias("item"),
-                                    F.lit(m).alias("metric"), F.lit(METRIC_LABELS[m]).alias("label"),
-                                    F.col(m).cast("double").alias("value"),
-                                    format_metric(F.lit(m), F.col(m)).alias("formatted")))
+        for item, m in enumerate(metrics):
+            position = place_in_range(F.col(m).cast("double"), F.col(f"_min_{m}"), F.col(f"_max_{m}"),
+                                      F.lit(CONCERN_METRICS[m])) if m in CONCERN_METRICS else F.lit(None)
+            entries.append(entry(section, item, m, METRIC_LABELS[m], F.col(m), format_metric(F.lit(m), F.col(m)), position))
     has_labor = F.greatest(*[F.col(c).isNotNull() for c in LABOR_METRICS[:5]])
     has_local = F.coalesce(F.col("local_sample_rows"), F.lit(0)) > 0
     long = inputs.select("province_name", "district_name", has_labor.alias("_labor"), has_local.alias("_local"),
                          F.inline(F.array(*entries)))
-    kept = long.where((F.col("section") == "baseline") | ((F.col("section") == "labour") & F.col("_labor"))
+    kept = long.where(F.col("section").isin("priority", "baseline") | ((F.col("section") == "labour") & F.col("_labor"))
                       | ((F.col("section") == "local") & F.col("_local")))
     return kept.drop("_labor", "_local")
 

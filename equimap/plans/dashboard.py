@@ -341,10 +341,14 @@ def concern_positions(baseline: DataFrame, metrics: dict[str, bool] | None = Non
     bounds = long.groupBy("metric").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     flips = F.create_map(*[x for m, flip in metrics.items() for x in (F.lit(m), F.lit(flip))])
     joined = long.join(F.broadcast(bounds), "metric", "left")
-    v, lo, hi = F.col("value"), F.col("_lo"), F.col("_hi")
-    pos = F.when(hi > lo, (v - lo) / (hi - lo)).otherwise(0.5)
-    pos = F.when(flips[F.col("metric")], 1.0 - pos).otherwise(pos)
-    return joined.select("district_name", "metric", "value", F.when(v.isNotNull(), pos).alias("position"))
+    position = place_in_range(F.col("value"), F.col("_lo"), F.col("_hi"), flips[F.col("metric")])
+    return joined.select("district_name", "metric", "value", position.alias("position"))
+
+
+def place_in_range(value: Column, low: Column, high: Column, less_is_worse: Column) -> Column:
+    """0 for the least and 1 for the most concerning value; 0.5 where all are equal, null for null."""
+    place = F.when(high > low, (value - low) / (high - low)).otherwise(0.5)
+    return F.when(value.isNotNull(), F.when(less_is_worse, 1.0 - place).otherwise(place))
 
 
 def _baseline_with_labor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,11 +359,16 @@ def concern_positions_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return concern_positions(attach_labor(baseline_core_at(spark, data_dir), labor_districts_at(spark, data_dir)))
 
 
-def priority_callouts(baseline: DataFrame, hotspot_rank: int = 10) -> DataFrame:
-    """Hotspot reason and severity per district, and the labour flag."""
+def hotspot_reason(hotspot_rank: int = 10) -> Column:
+    """Which of the two rankings put the district among their first: both, nutrition, opportunity or neither."""
     opp = F.coalesce(F.col("opportunity_rank") <= hotspot_rank, F.lit(False))
     nut = F.coalesce(F.col("priority_rank") <= hotspot_rank, F.lit(False))
-    reason = F.when(opp & nut, "both").when(nut, "nutrition").when(opp, "opportunity").otherwise("neither")
+    return F.when(opp & nut, "both").when(nut, "nutrition").when(opp, "opportunity").otherwise("neither")
+
+
+def priority_callouts(baseline: DataFrame, hotspot_rank: int = 10) -> DataFrame:
+    """Hotspot reason and severity per district, and the labour flag."""
+    reason = hotspot_reason(hotspot_rank)
     severity = F.when(reason == "both", "warning").when(reason == "neither", "success").otherwise("info")
     return baseline.select(
         "district_name", "opportunity_rank", "priority_rank", "lfs_labor_risk_rank", reason.alias("reason"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clip01, coerce_numeric, present_count
@@ -19,7 +19,7 @@ from ..functions.sql_text import women_sql
 from ..operators.cohort import parse_women_values, women_flag
 from ..operators.merge import merge_tables
 from ..sources.folder import read_data_folder
-from ..sources.sinks import write_json_rows, write_table
+from ..sources.sinks import with_preview, write_json_rows, write_table
 from ..sources.tables import require_columns
 from .survey import SURVEY_MERGE_SQL, survey_at
 
@@ -100,6 +100,11 @@ def sorted_for_output(table: DataFrame) -> DataFrame:
     return table.orderBy(F.desc("visibility_score"), F.desc("trust_score"), F.desc("n_women"))
 
 
+def preview_order(locations: Sequence[str]) -> list[Column]:
+    """The order of the output, with ties by place."""
+    return [*map(F.desc_nulls_last, ("visibility_score", "trust_score", "n_women")), *map(F.asc_nulls_last, locations)]
+
+
 def visibility_summary(table: DataFrame, *, n_rows: DataFrame, feature_count: int, level: str,
                        min_women_count: int = 30, min_feature_count: int = 8,
                        trust_threshold: float = 0.70) -> DataFrame:
@@ -184,8 +189,12 @@ def run_folder_visibility_job(spark: SparkSession, folder: str, out_dir: str, *,
     return write_visibility(survey, out_dir, level=level, trusted_only=trusted_only)
 
 
-def write_visibility(survey: DataFrame, out_dir: str, *, level: str = "district", trusted_only: bool = False) -> dict:
-    """Write the visibility table of a merged survey with its summary, and return the summary."""
+def write_visibility(survey: DataFrame, out_dir: str, *, level: str = "district", trusted_only: bool = False,
+                     top_n: int = 20) -> dict:
+    """Write the visibility table of a merged survey with its summary, and return the summary.
+
+    The written summary also shows the first ``top_n`` rows of the table.
+    """
     locations = ["province", "district"] if level == "district" else ["province", "district", "sector"]
     features = DISTRICT_FEATURES if level == "district" else SECTOR_FEATURES
     table = visibility_table(survey, gender_column="gender", locations=locations,
@@ -194,7 +203,7 @@ def write_visibility(survey: DataFrame, out_dir: str, *, level: str = "district"
                                  level=level)
     shown = table.where(F.col("trusted")) if trusted_only else table
     write_table(sorted_for_output(shown), f"{out_dir}/{level}_visibility")
-    write_json_rows(summary, f"{out_dir}/{level}_visibility_summary")
+    write_json_rows(with_preview(summary, shown, preview_order(locations), top_n), f"{out_dir}/{level}_visibility_summary")
     return json.loads(summary.toJSON().first())
 
 

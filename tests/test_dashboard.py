@@ -119,5 +119,8 @@ def test_brief_sections(spark):
     without = with_labour.select(*[(F.lit(None).cast("double" if "rate" in c or "income" in c or "score" in c else "long")
                                     .alias(c) if c in labour_cols else F.col(c)) for c in base])
     assert "## Labour market" not in district_briefs(without, "2025-01-01").first()["brief"]
-    sections = {r["section"] for r in evidence_rows(with_labour).collect()}
-    assert sections == {"baseline", "labour"}
+    evidence = {r["metric"]: r for r in evidence_rows(with_labour).collect()}
+    assert {r["section"] for r in evidence.values()} == {"priority", "baseline", "labour"}
+    assert (evidence["opportunity_rank"]["value"], evidence["priority_rank"]["formatted"]) == (1, "2")
+    assert "both" in evidence["callout"]["formatted"] and evidence["stunting_rate"]["position"] is None
+    assert evidence["policy_priority_score"]["position"] == 0.5  # the only district

@@ -11,6 +11,7 @@ from equimap.plans.nutrition import nutrition_scores, run_nutrition_job
 from equimap.plans.opportunity import gender_feature_audit
 from equimap.plans.population import run_population_job
 from equimap.sources.free_csv import read_free_csv, records_span_lines
+from equimap.sources.sinks import read_json_summary, with_preview, write_json_rows
 from pyspark.sql import functions as F
 
 
@@ -121,3 +122,14 @@ def test_models_with_and_without_gender(spark, tmp_path):
     for name, model in models.items():
         first, second = ([r.probability for r in m.score(df).orderBy("resp_id").collect()] for m in (model, stored[name]))
         assert first == second and stored[name].features == model.features
+
+
+def test_previews_come_back_as_written(spark, tmp_path):
+    table = spark.createDataFrame([(' "É" \t', 2, None), (None, 1, 0.5), ("x", 3, 1.0)], "name string, rank int, score double")
+    summary = spark.createDataFrame([(3, None)], "n int, note string")
+    for top_n, names in ((2, [None, ' "É" \t']), (9, [None, ' "É" \t', "x"]), (0, []), (-1, [])):
+        shown = with_preview(summary, table, [F.col("rank")], top_n)
+        write_json_rows(shown, str(tmp_path / "summary"))
+        back = read_json_summary(spark, str(tmp_path / "summary"), shown.schema).first()
+        assert [r.name for r in back.top_preview] == names and back.note is None
+        assert '"note":null' in "".join(p.read_text() for p in (tmp_path / "summary").glob("part-*"))
