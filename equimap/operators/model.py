@@ -208,7 +208,7 @@ def resolve_positive_class(classes: Sequence[str], positive_class: object = None
             raise ValueError(f"positive_class {positive_class!r} is not one of the classes {labels}")
         return str(positive_class)
     if len(labels) != 2:
-        raise ValueError("positive_class must be provided when the target has more than two classes")
+        raise ValueError(f"positive_class must be provided for the classes {labels}")
     for label in labels:
         if label.strip().lower() in POSITIVE_LABELS:
             return label
@@ -321,7 +321,7 @@ def prepare_design(df: DataFrame, target: str, features: Sequence[str], *, rows_
     counts = {str(r[0]): r[1] for r in rows.groupBy(class_label(target)).count().collect()}
     classes = sorted(counts)
     if len(classes) < 2:
-        raise ValueError("The target needs at least two classes to fit a classifier")
+        raise ValueError(f"a classifier needs two classes, not {classes}")
     n, k = sum(counts.values()), len(classes)
     weights = {c: n / (k * counts[c]) for c in classes}
 

@@ -48,7 +48,7 @@ def visibility_table(df: DataFrame, *, gender_column: str, locations: Sequence[s
     """
     locations = list(locations)
     if not locations:
-        raise ValueError("At least one location column is required")
+        raise ValueError("name a location column to group by")
     if min_women_count <= 0 or min_feature_count <= 0:
         raise ValueError("min_women_count and min_feature_count must be positive")
     women_values = parse_women_values(women_values)
@@ -56,7 +56,7 @@ def visibility_table(df: DataFrame, *, gender_column: str, locations: Sequence[s
     features = list(feature_columns) if feature_columns is not None else [
         c for c in df.columns if c not in excluded]
     if not features:
-        raise ValueError("No feature columns are available for the visibility table")
+        raise ValueError("no column is left to serve as a feature")
 
     rows = df.where(F.col(gender_column).isNotNull()).withColumn(
         "_w", women_flag(gender_column, women_values))

@@ -150,6 +150,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
+def preview(df: DataFrame, rows: int = 20) -> DataFrame:
+    """The first rows of an input as they come, to look at before a run; reads no more than it shows."""
+    return df.limit(max(0, rows))
+
+
 def missing_columns(df: DataFrame, required: Iterable[str]) -> list[str]:
     present = set(df.columns)
     return [c for c in required if c not in present]
