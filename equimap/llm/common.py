@@ -25,11 +25,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, on: str | list[str]) -> DataFrame:
     """``rows`` with the columns of their group; ``groups`` has one row for each ``on``, and its number of rows in ``n``.
 
     Groups that hold over a thousandth of all rows are few, and are sent to
     their rows. So the rows of a very large group never meet in one task.
+    ``groups`` is read three times and should be a landed table.
     """
     total = groups.agg(F.sum("n")).first()[0] or 0
     is_large = F.col("n") > max(1000, total / 1000)

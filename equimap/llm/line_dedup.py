@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import WHITE_SPACE, Scratch, documents
+from .common import WHITE_SPACE, Scratch, documents, join_groups
 
 MIN_WORDS = 50
 NO_ID = -2**63
@@ -73,12 +73,19 @@ def row_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key")]
 
 
-def rank_repeated(blocks: DataFrame, key: list[str]) -> DataFrame:
-    """Replace ``key`` by ``rank``, its place in sorted order, and leave out keys that occur once."""
-    repeated = blocks.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    ranks = repeated.repartitionByRange(*key).sortWithinPartitions(*key).withColumn(
-        "place", F.monotonically_increasing_id())
-    return blocks.join(ranks, key).drop(*key).withColumnRenamed("place", "rank")
+def rank_repeated(blocks: DataFrame, key: list[str], scratch: Scratch, size: int) -> DataFrame:
+    """Replace ``key`` by ``rank``, its place in sorted order, and leave out keys that occur once.
+
+    A line that a large part of all documents has is ranked where it stands.
+    """
+    blocks = scratch.land(blocks, f"blocks-{size}")
+    repeated = blocks.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+    places = scratch.land(repeated.repartitionByRange(*key).sortWithinPartitions(*key).withColumn(
+        "place", F.monotonically_increasing_id()), f"places-{size}")
+    ranks = scratch.land(join_groups(blocks, places, key).drop(*key).withColumnRenamed("place", "rank"), f"ranks-{size}")
+    scratch.drop(f"blocks-{size}")
+    scratch.drop(f"places-{size}")
+    return ranks
 
 
 def look_ahead(blocks: DataFrame, ranks: DataFrame, distance: Column) -> DataFrame:
@@ -94,8 +101,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     its own first place, only the lines beyond that place are listed.
     """
     scratch = Scratch(docs.sparkSession, "line-runs")
-    lines = scratch.land(read_lines(docs, min_words), "lines").dropDuplicates([*PLACE, "line"])
-    ranks = scratch.land(rank_repeated(lines, ["high", "low"]), "ranks-1")
+    lines = read_lines(docs, min_words).dropDuplicates([*PLACE, "line"])
+    ranks = rank_repeated(lines, ["high", "low"], scratch, 1)
     found, size = None, 1
     while True:
         wanted = ranks.withColumn("length", F.explode("runs")).where(f"length >= {size} AND length < {2 * size}")
@@ -106,15 +113,15 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         if size > min_words:
             break
         pairs = look_ahead(ranks, ranks, F.lit(size // 2))
-        ranks = scratch.land(rank_repeated(pairs, ["rank", "next"]), f"ranks-{size}")
+        ranks = rank_repeated(pairs, ["rank", "next"], scratch, size)
 
     found = scratch.land(found, "runs")
     name = ["length", "head", "tail"]
-    first = found.groupBy(*name).agg(F.count("*").alias("n"), F.min(F.struct(*PLACE, "start")).alias("first")).where(
-        "n > 1").drop("n")
+    first = scratch.land(found.groupBy(*name).agg(
+        F.count("*").alias("n"), F.min(F.struct(*PLACE, "start")).alias("first")).where("n > 1"), "first")
     own = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     end = F.col("start") + F.col("length")
-    later = found.join(first, name).select(
+    later = join_groups(found, first, name).select(
         *PLACE, F.when(own, F.greatest("start", F.col("first.start") + F.col("length"))).otherwise(F.col("start"))
         .alias("start"), end.alias("end"))
     return later.where("start < end").distinct()

@@ -10,24 +10,27 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import text_or_empty
+from .common import Scratch, text_or_empty
 
 MIN_SHARED_BYTES = 1000
 RECORDS_PER_FILE = 1000
+LARGE_PAGE = 1 << 20  # characters from which pages go into files of few records
+LARGE_RECORDS_PER_FILE = 10
+ROWS_PER_RANGE = 200_000
 BREAK = "\r\n"
 RECORD_END = BREAK + BREAK
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = ("page_id long, url string, url_key string, captured_at string, record_type string, payload_digest string, "
            "payload_bytes long, refers_to long, archive string, offset long")
 CAPTURE_COLUMNS = [column.split()[0] for column in CAPTURE.split(", ")]
-ARCHIVE = CAPTURE_COLUMNS.index("archive")
+CAPTURE_ORDER = ["url_key", "captured_at", "page_id", "archive", "offset"]
 
 
 def url_key(url: str | None) -> str:
@@ -57,8 +60,16 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     payloads of at least 1000 bytes, that with the largest ``page_id`` stores
     it and the others are revisits; smaller ones are all stored. A null URL
     is written as an empty one. Rows that repeat a ``page_id`` repeat its
-    record, and rows without one have none.
+    record, and rows without one have none. Large pages share a file with few
+    others, so that files stay small enough to be read as a whole.
     """
+    is_large = F.char_length(text_or_empty("html")) >= LARGE_PAGE
+    write_records(pages.where(~is_large), folder, RECORDS_PER_FILE, "error")
+    write_records(pages.where(is_large), folder, LARGE_RECORDS_PER_FILE, "append")
+
+
+def write_records(pages: DataFrame, folder: str, records_per_file: int, mode: str) -> None:
+    """Write the records of ``pages`` to ``folder``; equal payloads must all be among them."""
     rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A").alias("url"),
         F.date_format(F.coalesce("captured_at", F.lit(0).cast("timestamp")), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
@@ -82,7 +93,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         _lines(("Content-Length", F.octet_length("block"))), F.lit(BREAK))
     # The text writer puts the record end behind each row, so its files are plain WARC files.
     (rows.where("page_id IS NOT NULL").withColumn("block", block).select(F.concat(header, "block").alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.mode(mode).option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(folder))
 
 
 def parse_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -169,22 +180,30 @@ class LoserTree:
             self.replay(run)
 
 
+def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in capture order, by merging the ascending runs that they consist of."""
+    received = list(batches)
+    if not received:
+        return
+    rows = pa.Table.from_batches(received)
+    keys = list(zip(*(rows[column].to_pylist() for column in CAPTURE_ORDER)))
+    cuts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
+    merged = iter(LoserTree([iter(range(*run)) for run in pairwise(cuts)], keys.__getitem__))
+    while places := list(islice(merged, RECORDS_PER_FILE)):
+        yield from rows.take(places).combine_chunks().to_batches()
+
+
 def merge_captures(captures: DataFrame) -> DataFrame:
     """All runs of ``captures`` as one, ordered by URL key, time and page across its partitions.
 
-    Rows are dealt to ranges of the whole order, so even the history of one
-    very frequent URL is spread over tasks. Within a range, the slices of the
-    runs are merged by a loser tree.
+    The sorted runs are landed as files and cut into ranges of the whole
+    order, so even the history of one very frequent URL is spread over tasks.
+    The slices of the runs arrive in a range as they were sorted; a loser
+    tree merges them, and nothing sorts them again. The number of ranges
+    grows with the index, so that a range always fits into a worker.
+    Repeated captures all stay, in the order of their archives.
     """
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[tuple]] = {}
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                runs.setdefault(row[ARCHIVE], []).append(row)
-        merged = iter(LoserTree([iter(run) for run in runs.values()], capture_order))
-        while rows := list(islice(merged, RECORDS_PER_FILE)):
-            yield capture_batch(rows)
-
-    order = ["url_key", "captured_at", "page_id"]
-    return (captures.select(*CAPTURE_COLUMNS).repartitionByRange(*order)
-            .sortWithinPartitions("archive", *order).mapInArrow(merge, CAPTURE))
+    spark = captures.sparkSession
+    runs = Scratch(spark, "captures").land(captures.select(*CAPTURE_COLUMNS), "runs")
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs.count() // ROWS_PER_RANGE + 1)
+    return runs.repartitionByRange(ranges, *CAPTURE_ORDER).mapInArrow(merge_runs, CAPTURE)

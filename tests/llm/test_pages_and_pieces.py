@@ -4,13 +4,16 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from equimap.llm.html_text import page_text, visible_text
 from equimap.llm.pieces import PieceIndex, decode_pieces, encode_pieces, piece_model_file
-from equimap.llm.warc import LoserTree, merge_captures, read_archives, write_archives
+from equimap.llm.warc import (
+    CAPTURE_COLUMNS, LARGE_PAGE, LoserTree, merge_captures, merge_runs, read_archives, write_archives,
+)
 
 
 def test_archives_round_trip(spark, tmp_path):
@@ -36,6 +39,26 @@ def test_empty_archives(spark, tmp_path):
     assert merge_captures(read_archives(spark, str(tmp_path / "warc"))).count() == 0
 
 
+def test_large_pages_and_repeated_rows(spark, tmp_path):
+    rows = [(i, "http://a.example/", "x" * (LARGE_PAGE + i % 2)) for i in range(25)] + [(30, "http://a.example/", "s")] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn(
+        "captured_at", F.lit(None).cast("timestamp")).coalesce(1)
+    write_archives(pages, str(tmp_path / "warc"))
+    merged = merge_captures(read_archives(spark, str(tmp_path / "warc"))).collect()
+    assert [r.page_id for r in merged] == [*range(25), 30, 30]
+    assert [r.refers_to for r in merged] == [*(24 - i % 2 for i in range(23)), None, None, None, None]
+
+
+def test_runs_merge_in_any_order_of_arrival():
+    rnd = random.Random(2)
+    rows = [{**dict.fromkeys(CAPTURE_COLUMNS, ""), "url_key": rnd.choice("abc"), "captured_at": str(rnd.randint(0, 5)),
+             "page_id": i, "archive": f"f{i % 4}", "offset": i} for i in range(500)]
+    order = lambda r: (r["url_key"], r["captured_at"], r["page_id"])
+    runs = [sorted(rows[k::7], key=order) for k in range(7)]
+    merged = [r for batch in merge_runs(pa.RecordBatch.from_pylist(run) for run in runs) for r in batch.to_pylist()]
+    assert merged == sorted(rows, key=order) and list(merge_runs(iter([]))) == []
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rnd = random.Random(1)
     for n in range(9):
