@@ -63,19 +63,22 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     record, and rows without one have none. Large pages share a file with few
     others, so that files stay small enough to be read as a whole.
     """
-    is_large = F.char_length(text_or_empty("html")) >= LARGE_PAGE
-    write_records(pages.where(~is_large), folder, RECORDS_PER_FILE, "error")
-    write_records(pages.where(is_large), folder, LARGE_RECORDS_PER_FILE, "append")
-
-
-def write_records(pages: DataFrame, folder: str, records_per_file: int, mode: str) -> None:
-    """Write the records of ``pages`` to ``folder``; equal payloads must all be among them."""
+    payload = text_or_empty("html")
+    # A landed table has a known size: while it is small, Spark sends it to the pages instead of shuffling them.
+    shared = Scratch(pages.sparkSession, "shared-payloads").land(
+        pages.where(F.octet_length(payload) >= MIN_SHARED_BYTES).groupBy(F.sha1(payload).alias("digest")).agg(
+            F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"), "digests")
+    is_large = F.char_length(payload) >= LARGE_PAGE
+    write_records(pages.where(~is_large), shared, folder, RECORDS_PER_FILE, "error")
+    write_records(pages.where(is_large), shared, folder, LARGE_RECORDS_PER_FILE, "append")
+
+
+def write_records(pages: DataFrame, shared: DataFrame, folder: str, records_per_file: int, mode: str) -> None:
+    """Write the records of ``pages`` to ``folder``; ``shared`` names the page that stores a payload of several."""
     rows = pages.select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "%0A").alias("url"),
         F.date_format(F.coalesce("captured_at", F.lit(0).cast("timestamp")), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
         text_or_empty("html").alias("payload")).withColumn("digest", F.sha1("payload"))
-    shared = rows.where(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest").agg(
-        F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = rows.join(shared, "digest", "left").withColumn(
         "revisit", F.coalesce(F.col("page_id") != F.col("stored"), F.lit(False)))
 
