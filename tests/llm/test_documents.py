@@ -81,7 +81,7 @@ def test_line_runs_match_brute_force(spark, min_words):
 
 
 def test_a_line_that_most_documents_have(spark):
-    common = "read more here"  # in every document, far above the size from which groups are sent to their rows
+    common = "read more here"  # in every document
     docs = [(i, "\n".join([common, f"own {i % 900}", common] if i % 3 else [common])) for i in range(1500)]
     out = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), 4).collect()
     assert {r.doc_id: [x for x in r.text.split("\n") if x] for r in out} == first_copies(docs, 4)
