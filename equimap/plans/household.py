@@ -45,7 +45,7 @@ def household_decode_at(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "codebook"))
 
 
-def _slot_structs(columns: list[str]):
+def slot_structs(columns: list[str]):
     present = set(columns)
     structs = []
     for slot in range(1, ROSTER_SLOTS + 1):
@@ -65,7 +65,7 @@ def _slot_structs(columns: list[str]):
 def unpivot_roster(households: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per member slot whose sex code is 1 or 2; other columns are null when absent."""
     keep = keep or ["hhid"]
-    members = households.select(*keep, F.inline(F.array(*_slot_structs(households.columns))))
+    members = households.select(*keep, F.inline(F.array(*slot_structs(households.columns))))
     return members.where(F.col("sex").isin(1, 2))
 
 
@@ -93,7 +93,7 @@ def women_15_49(households: DataFrame, codebook: DataFrame) -> DataFrame:
     """
     require_columns(households, REQUIRED_COLUMNS["households"], "households")
     carried = ["hhid", *[F.col(c).cast("int").alias(c) for c in ("hv024", "shdistrict", "hv270", "hv025")]]
-    members = households.select(*carried, F.inline(F.array(*_slot_structs(households.columns))))
+    members = households.select(*carried, F.inline(F.array(*slot_structs(households.columns))))
     women = members.where((F.col("sex") == 2) & F.col("age").between(15, 49))
     decoded = decode_codes(women, codebook, {
         **HOUSEHOLD_CODES, "education_label": ("education_code", "hv106")})
@@ -218,15 +218,15 @@ def run_household_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
 
 
 # Reference SQL (DuckDB) of the household queries.
-def _label_sql(code: str, variable: str) -> str:
+def label_sql(code: str, variable: str) -> str:
     return f"(SELECT min(c.label) FROM codebook c WHERE c.variable = '{variable}' AND c.code = CAST({code} AS INT))"
 
 
 HOUSEHOLD_DECODE_SQL = f"""
 SELECT hhid, CAST(hv024 AS INT) AS hv024, CAST(shdistrict AS INT) AS shdistrict, CAST(hv270 AS INT) AS hv270,
-       CAST(hv025 AS INT) AS hv025, {_label_sql('hv024', 'hv024')} AS province_name,
-       {_label_sql('shdistrict', 'shdistrict')} AS district_name, {_label_sql('hv270', 'hv270')} AS wealth_label,
-       {_label_sql('hv025', 'hv025')} AS residence
+       CAST(hv025 AS INT) AS hv025, {label_sql('hv024', 'hv024')} AS province_name,
+       {label_sql('shdistrict', 'shdistrict')} AS district_name, {label_sql('hv270', 'hv270')} AS wealth_label,
+       {label_sql('hv025', 'hv025')} AS residence
 FROM households
 """
 
@@ -247,12 +247,12 @@ FROM ({ROSTER_UNPIVOT_SQL}) m LEFT JOIN ({HOUSEHOLD_DECODE_SQL}) d ON m.hhid = d
 
 WOMEN_15_49_SQL = f"""
 WITH w AS (SELECT * FROM ({ROSTER_MEMBERS_SQL}) WHERE sex = 2 AND age BETWEEN 15 AND 49)
-SELECT hhid, slot, sex, age, education_code, relation_code, {_label_sql('hv024', 'hv024')} AS province_name,
-       {_label_sql('shdistrict', 'shdistrict')} AS district_name, {_label_sql('hv270', 'hv270')} AS wealth_label,
-       hv270, {_label_sql('hv025', 'hv025')} AS residence, {_label_sql('education_code', 'hv106')} AS education_label,
+SELECT hhid, slot, sex, age, education_code, relation_code, {label_sql('hv024', 'hv024')} AS province_name,
+       {label_sql('shdistrict', 'shdistrict')} AS district_name, {label_sql('hv270', 'hv270')} AS wealth_label,
+       hv270, {label_sql('hv025', 'hv025')} AS residence, {label_sql('education_code', 'hv106')} AS education_label,
        'female' AS sex_label, CAST(coalesce(hv270 <= 2, false) AS INT) AS is_poor,
        CAST(coalesce(education_code = 0, false) AS INT) AS has_no_edu,
-       CAST(coalesce({_label_sql('hv025', 'hv025')} = 'rural', false) AS INT) AS is_rural
+       CAST(coalesce({label_sql('hv025', 'hv025')} = 'rural', false) AS INT) AS is_rural
 FROM w
 """
 

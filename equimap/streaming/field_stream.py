@@ -2,9 +2,11 @@
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. Land the batch's rows under ``landed/partner_id=../upload_id=../batch_id=..``.
-   A replayed batch (after a stop or a lost executor) rewrites the same
-   folders, so no row is stored twice.
+1. Land the batch's rows together with the earlier rows of the same uploads
+   under ``landed/partner_id=../upload_id=../side=..``. Each upload has two
+   sides that are written in turn, so however many batches bring its rows, it
+   stays at two folders of few files. A stop in the middle of a write leaves
+   the other side whole, and the replayed batch completes the rows.
 2. Merge the batch's first arrival time per upload into the upload table
    (one row per upload, kept per partner); a minimum is unchanged by replays.
 3. For each partner the batch touches, read only the landed rows of its
@@ -26,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from ..operators.geography import gazetteer_province, resolve_district
 from ..plans.field_data import FIELD_METRICS, current_field_rows
@@ -117,6 +120,34 @@ def rows_of_uploads(landed: DataFrame, uploads: DataFrame) -> DataFrame:
     return landed.join(uploads.where("upload_id > ''"), ["partner_id", "upload_id"], "left_semi")
 
 
+def read_landed(spark: SparkSession, state: FieldStreamState) -> DataFrame:
+    """Both sides of every upload: rows may occur twice, and one side may lack the newest ones."""
+    schema = StructType([*SCHEMAS["field_uploads"].fields]).add("batch_id", LongType()).add("side", IntegerType())
+    return spark.read.schema(schema).option("basePath", state.landed).parquet(state.landed)
+
+
+def land_rows(spark: SparkSession, batch: DataFrame, batch_id: int, touched: DataFrame,
+              state: FieldStreamState) -> None:
+    """Write all rows of the ``touched`` uploads, landed earlier or new, to the side written longer ago.
+
+    Rows sent twice are kept once. Spark replaces the folders only after the
+    last task has read and written its rows.
+    """
+    from ..sources.folder import path_exists
+
+    upload = ["partner_id", "upload_id"]
+    columns = [f.name for f in SCHEMAS["field_uploads"].fields]
+    rows, side = batch.select(*columns).distinct(), F.lit(0)
+    if path_exists(spark, state.landed):
+        earlier = rows_of_uploads(read_landed(spark, state), touched)
+        newest = earlier.groupBy(*upload).agg(F.max(F.struct("batch_id", "side"))["side"].alias("newest"))
+        rows = rows.union(earlier.select(*columns)).distinct().join(newest, upload, "left")
+        side = F.when(F.col("newest") == 0, 1).otherwise(0)
+    placed = rows.select(*columns, F.lit(batch_id).cast("long").alias("batch_id"), side.alias("side"))
+    # Few files per upload; a very large upload is still written by several tasks.
+    _dynamic_overwrite(placed.hint("rebalance", *upload), state.landed, [*upload, "side"])
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
                   gazetteer: DataFrame) -> None:
     """Land one micro-batch and refresh what it touches (idempotent per batch_id)."""
@@ -134,10 +165,10 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldS
     from ..sources.folder import path_exists
 
     columns = [f.name for f in SCHEMAS["field_uploads"].fields]
-    _dynamic_overwrite(batch.withColumn("batch_id", F.lit(batch_id)), state.landed,
-                       ["partner_id", "upload_id", "batch_id"])
     touched_partners = batch.select("partner_id").distinct()
     touched_uploads = batch.select("partner_id", "upload_id").distinct().persist()
+    touched_uploads.count()  # once kept, its true size decides on the broadcast
+    land_rows(spark, batch, batch_id, touched_uploads, state)
 
     arrivals = batch.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at"))
     kept = [touched_uploads]
@@ -156,9 +187,8 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldS
     latest = uploads.groupBy("partner_id").agg(F.max(F.struct("first_at", "upload_id")).alias("_l")).select(
         "partner_id", F.col("_l.upload_id").alias("upload_id")).persist()
     kept.append(latest)
-    for ids in (latest, touched_uploads):
-        ids.count()  # once kept, their true size decides on the broadcast
-    landed = spark.read.schema(SCHEMAS["field_uploads"]).option("basePath", state.landed).parquet(state.landed)
+    latest.count()
+    landed = read_landed(spark, state)
     current = current_field_rows(rows_of_uploads(landed, latest).select(*columns))
     current = current.persist()
     kept.append(current)

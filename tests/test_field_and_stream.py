@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import re
+import shutil
 import tempfile
 
 import pytest
@@ -92,3 +93,29 @@ def test_stream_reads_only_folders_of_wanted_uploads(spark, uploads, gazetteer,
     run_field_stream(spark, str(tmp_path / "in"), str(tmp_path / "state"), gazetteer)
     assert len(plans) == 1 and re.search(r"dynamicpruning#\d+ \[upload_id", plans[0])
     assert not re.search(r"upload_id#\d+ (IN|INSET) ", plans[0])  # no list of ids in the plan
+
+
+def test_files_of_an_upload_stay_few_and_survive_a_stop(spark, uploads, gazetteer, tmp_path):
+    state = field_stream.FieldStreamState(str(tmp_path / "state"))
+    rows = uploads.where("partner_id = 'p1'").orderBy("received_at").collect()
+    batches = [spark.createDataFrame(rows[at:at + 2], SCHEMAS["field_uploads"]) for at in range(0, len(rows), 2)]
+    for number, batch in enumerate(batches):
+        field_stream.process_batch(spark, batch, number, state, gazetteer)
+
+    def files(upload):
+        return list((tmp_path / "state" / "landed" / "partner_id=p1" / f"upload_id={upload}").glob("side=*/*.parquet"))
+
+    def landed(state):
+        return {tuple(r) for r in field_stream.read_landed(spark, state).select(*uploads.columns).collect()}
+
+    assert len(files("u1")) == 2 and len(files("u2")) == 2
+    whole = landed(state)
+    assert whole == {tuple(r) for r in uploads.where("partner_id = 'p1'").collect()}
+    # As after a stop while the last batch replaced a side: that side is missing, and the batch comes again.
+    newest = field_stream.read_landed(spark, state).where(f"batch_id = {len(batches) - 1}").first()
+    shutil.copytree(tmp_path / "state", tmp_path / "stopped", ignore=lambda folder, names: [
+        f"side={newest['side']}"] if folder.endswith(f"upload_id={newest['upload_id']}") else [])
+    stopped = field_stream.FieldStreamState(str(tmp_path / "stopped"))
+    assert landed(stopped) != whole
+    field_stream.process_batch(spark, batches[-1], len(batches) - 1, stopped, gazetteer)
+    assert landed(stopped) == whole
