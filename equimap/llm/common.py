@@ -25,6 +25,15 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by a shuffle whatever size Spark expects of it.
+
+    Written tables of fingerprints or links are small as files and many times
+    larger in memory, so Spark would send them through the driver.
+    """
+    return df.hint("merge")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
     """``rows`` with the columns of their group; ``groups`` has one row for each ``on``, and its number of rows in ``n``.
 
@@ -34,7 +43,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
     total = groups.agg(F.sum("n")).first()[0] or 0
     is_large = F.col("n") > max(1000, total / 1000)
     large = F.broadcast(groups.where(is_large).drop("n"))  # at most 1000 rows
-    rest = rows.join(large.select(on), on, "left_anti").join(groups.where(~is_large).drop("n"), on)
+    rest = rows.join(large.select(on), on, "left_anti").join(shuffled(groups.where(~is_large).drop("n")), on)
     return rows.join(large, on).unionByName(rest)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import Scratch
+from .common import Scratch, shuffled
 
 
 def connect(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -26,9 +26,9 @@ def connect(links: DataFrame, scratch: Scratch) -> DataFrame:
     while before[0]:
         both = downward.union(downward.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        outward = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        outward = both.where("b > a").join(shuffled(lowest), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
-        inward = outward.join(lowest, "a").select(
+        inward = outward.join(shuffled(lowest), "a").select(
             F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
             .alias("link")).select("link.*").where("a <> b").distinct()
         step += 1

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import Scratch, documents, join_groups
+from .common import Scratch, documents, join_groups, shuffled
 from .components import connect
 
 SHINGLE_WORDS = 4
@@ -68,7 +68,7 @@ def link_fingerprints(marks: DataFrame, max_distance: int = MAX_DISTANCE, segmen
                 F.lit(k).alias("segment"), F.col("own").bitwiseXOR(F.col("flips")).alias("value"), "a"))
         low += width
     near = F.expr(f"a < b AND bit_count(a ^ b) <= {int(max_distance)}")
-    return (reduce(DataFrame.union, probes).join(reduce(DataFrame.union, table), ["segment", "value"])
+    return (reduce(DataFrame.union, probes).join(shuffled(reduce(DataFrame.union, table)), ["segment", "value"])
             .where(near).select("a", "b").distinct())
 
 
@@ -84,10 +84,10 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_d
     marks = scratch.land(marked.groupBy("mark").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")), "distinct")
     links = link_fingerprints(marks.select("mark"), max_distance, 3 if marks.count() < MANY_MARKS else 2)
     roots = connect(links, scratch)
-    rooted = marks.join(roots, marks["mark"] == roots["node"], "left").select(
+    rooted = marks.join(shuffled(roots), marks["mark"] == roots["node"], "left").select(
         "mark", "first_doc", "n", F.coalesce("root", "mark").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    groups = scratch.land(rooted.join(lowest, "root").select("mark", "component_id", "n"), "groups")
+    groups = scratch.land(rooted.join(shuffled(lowest), "root").select("mark", "component_id", "n"), "groups")
     return join_groups(marked, groups, "mark")
 
 
@@ -102,7 +102,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     rest = groups.where("NOT doc_id <=> component_id").select("doc_id", "mark").distinct()
     rows = docs.select(F.struct("*").alias("row"), simhash("text").alias("mark"))
     is_copy = rows["row.doc_id"].eqNullSafe(rest["doc_id"]) & (rows["mark"] == rest["mark"])
-    return rows.join(rest, is_copy, "left_anti").select("row.*")
+    return rows.join(shuffled(rest), is_copy, "left_anti").select("row.*")
 
 
 def near_copies_at(spark: SparkSession, data_dir: str) -> DataFrame:

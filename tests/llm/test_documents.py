@@ -234,3 +234,12 @@ def test_shared_passage_shares_a_mark(spark):
     a, b = (set(r[0]) for r in spark.createDataFrame(texts, "t string").select(
         winnowing.mark_hashes(winnowing.winnow(F.col("t")))).collect())
     assert a & b
+
+
+def joins_sent_through_the_driver(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_links_are_found_without_sending_fingerprints_to_the_driver(spark):
+    marks = spark.range(50).select(F.xxhash64("id").alias("mark"))
+    assert joins_sent_through_the_driver(simhash.link_fingerprints(marks)) == 0
