@@ -243,3 +243,8 @@ def joins_sent_through_the_driver(df):
 def test_links_are_found_without_sending_fingerprints_to_the_driver(spark):
     marks = spark.range(50).select(F.xxhash64("id").alias("mark"))
     assert joins_sent_through_the_driver(simhash.link_fingerprints(marks)) == 0
+
+
+def test_dropping_near_copies_sends_no_list_of_them_to_the_driver(odd):
+    grouped, kept = simhash.group_near_copies(odd), simhash.keep_one_of_each_group(odd)
+    assert joins_sent_through_the_driver(kept) == joins_sent_through_the_driver(grouped)
