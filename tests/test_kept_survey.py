@@ -1,6 +1,19 @@
 """Jobs that read the merged survey several times join it once."""
 
 from equimap.operators import model
+from equimap.plans import opportunity, stages, survey
+
+
+def test_jobs_on_the_survey_join_it_once(spark, small_dir, monkeypatch):
+    stages.clear()
+    joined, merge = [], survey.merge_survey
+    monkeypatch.setattr(survey, "merge_survey", lambda *a, **k: joined.append(1) or merge(*a, **k))
+    opportunity.opportunity_map_at(spark, small_dir)
+    opportunity.opportunity_summary_at(spark, small_dir)
+    assert len(joined) == 1
+    whole = merge(*[survey.read_table(spark, small_dir, t) for t in ("respondents", "respondent_attributes")])
+    kept = survey.kept_survey(spark, small_dir)
+    assert kept.schema == whole.schema and kept.exceptAll(whole).isEmpty() and kept.count() == whole.count()
 
 
 def test_rows_are_merged_before_a_fit_only_where_many_are_equal(spark):
