@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_folder
 from ..sources.sinks import read_json_summary, with_preview, write_json_rows
 from .opportunity import opportunity_summary_at, survey_opportunity
+from .survey import kept_survey
 from .visibility import district_visibility_at, preview_order, visibility_summary_at
 
 
@@ -17,7 +18,7 @@ def write_run_summaries(spark: SparkSession, data_dir: str, out_dir: str, *, opp
     ranked, _ = survey_opportunity(spark, data_dir)
     summaries = {
         "opportunity": with_preview(opportunity_summary_at(spark, data_dir), ranked, [F.col("opportunity_rank")], opportunity_rows),
-        "visibility": with_preview(visibility_summary_at(spark, data_dir), district_visibility_at(spark, data_dir),
+        "visibility": with_preview(visibility_summary_at(spark, data_dir), district_visibility_at(spark, data_dir, kept_survey(spark, data_dir)),
                                    preview_order(["province", "district"]), visibility_rows),
     }
     for run, summary in summaries.items():

@@ -21,7 +21,7 @@ from ..operators.merge import merge_tables
 from ..sources.folder import read_data_folder
 from ..sources.sinks import with_preview, write_json_rows, write_table
 from ..sources.tables import require_columns
-from .survey import SURVEY_MERGE_SQL, survey_at
+from .survey import SURVEY_MERGE_SQL, kept_survey, survey_at
 
 DISTRICT_FEATURES = ["sector", "age", "event_date", "income", "education_level", "finance_access"]
 SECTOR_FEATURES = ["age", "event_date", "income", "education_level", "finance_access"]
@@ -128,8 +128,9 @@ def _cohort_counts(survey: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("n_rows"), F.count_if(women_flag("gender")).alias("n_women"))
 
 
-def district_visibility_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    survey = survey_at(spark, data_dir)
+def district_visibility_at(spark: SparkSession, data_dir: str, survey: DataFrame | None = None) -> DataFrame:
+    """Visibility per district of the merged survey, or of ``survey`` where a job has it already."""
+    survey = survey or survey_at(spark, data_dir)
     return visibility_table(survey, gender_column="gender", locations=["province", "district"],
                             feature_columns=DISTRICT_FEATURES, target_column="target")
 
@@ -141,7 +142,7 @@ def sector_visibility_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visibility_summary_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    survey = survey_at(spark, data_dir)
+    survey = kept_survey(spark, data_dir)
     table = visibility_table(survey, gender_column="gender", locations=["province", "district"],
                              feature_columns=DISTRICT_FEATURES, target_column="target", validate=False)
     return visibility_summary(table, n_rows=_cohort_counts(survey), feature_count=len(DISTRICT_FEATURES),
