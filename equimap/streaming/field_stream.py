@@ -2,20 +2,20 @@
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. Land the batch's rows together with the earlier rows of the same uploads
-   under ``landed/partner_id=../upload_id=../side=..``. Each upload has two
-   sides that are written in turn, so however many batches bring its rows, it
-   stays at two folders of few files. A stop in the middle of a write leaves
-   the other side whole, and the replayed batch completes the rows.
-2. Merge the batch's first arrival time per upload into the upload table
-   (one row per upload, kept per partner); a minimum is unchanged by replays.
-3. For each partner the batch touches, read only the landed rows of its
-   latest upload, keep the first copy of each line and replace that
-   partner's folder of the current table and of the per-district partial
-   sums and counts. Older uploads of the partner are not read again.
-4. For each upload the batch touches, recount its rows per day and its
-   late rows (more than 24 hours after the upload's first row).
-5. Re-aggregate the partial tables, which hold one row per partner and
+1. Land the batch's rows together with the earlier rows of their buckets
+   under ``landed/bucket=../side=..``. A bucket holds a fixed share of the
+   partners, so the number of folders is bounded however many partners and
+   uploads there are. Each bucket has two sides that are written in turn, so
+   however many batches bring its rows, it stays at two folders of few files.
+   A stop in the middle of a write leaves the other side whole, and the
+   replayed batch completes the rows.
+2. For the buckets the batch touches, derive from the landed rows and replace:
+   the upload table (one row per upload with its first arrival), the current
+   table (each partner's latest upload, the first copy of each line), the
+   per-district partial sums and counts, and the rows of each upload per day
+   with its late ones (more than 24 hours after the upload's first row).
+   Other buckets are not read again.
+3. Re-aggregate the partial tables, which hold one row per partner and
    district or per upload and day, into the district summary and the
    daily arrival monitor.
 
@@ -26,7 +26,9 @@ whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -40,11 +42,26 @@ SUMMARY_COLUMNS = ["district_name", "local_sample_rows", "local_avg_households_s
                    "local_avg_safe_water_access_rate", "province_name"]
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partitions: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+BUCKETS = 128  # fixed for the life of a deployment: landed rows are found by it
+
+
+def bucket_of_partner() -> Column:
+    return F.pmod(F.xxhash64("partner_id"), F.lit(BUCKETS)).cast("int")
+
+
+def replace_folders(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the folders of ``path`` that ``df`` has rows for.
+
+    Each folder gets few files; a very large one is still written by several tasks.
+    """
+    (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 
+def replace_buckets(df: DataFrame, path: str) -> None:
+    replace_folders(df.withColumn("bucket", bucket_of_partner()), path, "bucket")
+
+
 def partner_district_parts(current: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Per partner and district: rows, and sum and count of each coerced metric.
 
@@ -88,7 +105,6 @@ def summary_from_parts(parts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return gazetteer_province(summary, "district_name", gazetteer, "province_name").select(*SUMMARY_COLUMNS)
 
 
-UPLOADS_SCHEMA = "upload_id string, first_at timestamp, partner_id string"
 DAILY_SCHEMA = "received_day date, rows_received long, late_rows long, partner_id string, upload_id string"
 DISTRICT_PARTS_SCHEMA = ("district_name string, rows long, "
                          + ", ".join(f"sum_{m} double, n_{m} long" for m in FIELD_METRICS) + ", partner_id string")
@@ -109,43 +125,38 @@ class FieldStreamState:
         self.arrivals = f"{self.root}/arrivals_daily"
 
 
-def rows_of_uploads(landed: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The landed rows of ``uploads`` (partner and upload ids).
+def read_landed(spark: SparkSession, state: FieldStreamState, buckets: Sequence[int] | None = None) -> DataFrame:
+    """Both sides of every bucket, or of ``buckets``: rows may occur twice, and one side may lack the newest ones.
 
-    Where ``uploads`` is small enough to broadcast, Spark reads only the
-    folders of these uploads. It does so only for a filtered table; the
-    filter here takes nothing away, as folder names give no empty ids. With
-    ``<>`` instead of ``>``, Spark would not choose folders by upload.
+    Spark reads only the folders of the wanted buckets. ``bucket`` comes from the folder names alone, so rows
+    landed in another layout fail here instead of being passed over.
     """
-    return landed.join(uploads.where("upload_id > ''"), ["partner_id", "upload_id"], "left_semi")
-
-
-def read_landed(spark: SparkSession, state: FieldStreamState) -> DataFrame:
-    """Both sides of every upload: rows may occur twice, and one side may lack the newest ones."""
     schema = StructType([*SCHEMAS["field_uploads"].fields]).add("batch_id", LongType()).add("side", IntegerType())
-    return spark.read.schema(schema).option("basePath", state.landed).parquet(state.landed)
+    landed = spark.read.schema(schema).option("basePath", state.landed).parquet(state.landed)
+    return landed if buckets is None else landed.where(F.col("bucket").isin(*buckets))
 
 
-def land_rows(spark: SparkSession, batch: DataFrame, batch_id: int, touched: DataFrame,
+def land_rows(spark: SparkSession, batch: DataFrame, batch_id: int, buckets: Sequence[int],
               state: FieldStreamState) -> None:
-    """Write all rows of the ``touched`` uploads, landed earlier or new, to the side written longer ago.
+    """Write all rows of the touched ``buckets``, landed earlier or new, to the side written longer ago.
 
     Rows sent twice are kept once. Spark replaces the folders only after the
     last task has read and written its rows.
     """
     from ..sources.folder import path_exists
 
-    upload = ["partner_id", "upload_id"]
     columns = [f.name for f in SCHEMAS["field_uploads"].fields]
-    rows, side = batch.select(*columns).distinct(), F.lit(0)
+    rows, side = batch.select(*columns), F.lit(0)
     if path_exists(spark, state.landed):
-        earlier = rows_of_uploads(read_landed(spark, state), touched)
-        newest = earlier.groupBy(*upload).agg(F.max(F.struct("batch_id", "side"))["side"].alias("newest"))
-        rows = rows.union(earlier.select(*columns)).distinct().join(newest, upload, "left")
+        earlier = read_landed(spark, state, buckets)
+        newest = earlier.groupBy("bucket").agg(F.max(F.struct("batch_id", "side"))["side"].alias("newest"))
+        rows = rows.union(earlier.select(*columns)).distinct().withColumn("bucket", bucket_of_partner()).join(
+            F.broadcast(newest), "bucket", "left")  # at most one row per bucket
         side = F.when(F.col("newest") == 0, 1).otherwise(0)
-    placed = rows.select(*columns, F.lit(batch_id).cast("long").alias("batch_id"), side.alias("side"))
-    # Few files per upload; a very large upload is still written by several tasks.
-    _dynamic_overwrite(placed.hint("rebalance", *upload), state.landed, [*upload, "side"])
+    else:
+        rows = rows.distinct().withColumn("bucket", bucket_of_partner())
+    replace_folders(rows.select(*columns, F.lit(batch_id).cast("long").alias("batch_id"), "bucket", side.alias("side")),
+                    state.landed, "bucket", "side")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
@@ -161,48 +172,23 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: F
 
 def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
              gazetteer: DataFrame) -> None:
-    from ..operators.ranking import materialize
-    from ..sources.folder import path_exists
-
     columns = [f.name for f in SCHEMAS["field_uploads"].fields]
-    touched_partners = batch.select("partner_id").distinct()
-    touched_uploads = batch.select("partner_id", "upload_id").distinct().persist()
-    touched_uploads.count()  # once kept, its true size decides on the broadcast
-    land_rows(spark, batch, batch_id, touched_uploads, state)
-
-    arrivals = batch.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at"))
-    kept = [touched_uploads]
-    if path_exists(spark, state.uploads):
-        known = spark.read.schema(UPLOADS_SCHEMA).parquet(state.uploads).join(
-            touched_partners, "partner_id", "left_semi")
-        merged = known.select("partner_id", "upload_id", "first_at").unionByName(arrivals).groupBy(
-            "partner_id", "upload_id").agg(F.min("first_at").alias("first_at"))
-        # Written back over the folders it was read from, so materialise it first.
-        uploads = materialize(merged)
-    else:
-        uploads = arrivals.persist()
-        kept.append(uploads)
-    _dynamic_overwrite(uploads, state.uploads, ["partner_id"])
-
-    latest = uploads.groupBy("partner_id").agg(F.max(F.struct("first_at", "upload_id")).alias("_l")).select(
-        "partner_id", F.col("_l.upload_id").alias("upload_id")).persist()
-    kept.append(latest)
-    latest.count()
-    landed = read_landed(spark, state)
-    current = current_field_rows(rows_of_uploads(landed, latest).select(*columns))
-    current = current.persist()
-    kept.append(current)
-    _dynamic_overwrite(current, state.current, ["partner_id"])
-    _dynamic_overwrite(partner_district_parts(current, gazetteer), state.district_parts, ["partner_id"])
-
-    changed = rows_of_uploads(landed, touched_uploads)
-    _dynamic_overwrite(upload_daily_parts(changed, uploads), state.daily_parts, ["partner_id", "upload_id"])
+    buckets = [r[0] for r in batch.select(bucket_of_partner()).distinct().collect()]  # at most BUCKETS numbers
+    land_rows(spark, batch, batch_id, buckets, state)
+
+    landed = read_landed(spark, state, buckets)
+    uploads = landed.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at")).persist()
+    current = current_field_rows(landed.select(*columns)).persist()
+    replace_buckets(uploads, state.uploads)
+    replace_buckets(current, state.current)
+    replace_buckets(partner_district_parts(current, gazetteer), state.district_parts)
+    replace_buckets(upload_daily_parts(landed, uploads), state.daily_parts)
 
     parts = spark.read.schema(DISTRICT_PARTS_SCHEMA).parquet(state.district_parts)
     summary_from_parts(parts, gazetteer).write.mode("overwrite").parquet(state.summary)
     daily = spark.read.schema(DAILY_SCHEMA).parquet(state.daily_parts)
     arrivals_from_parts(daily).write.mode("overwrite").parquet(state.arrivals)
-    for df in kept:
+    for df in (uploads, current):
         df.unpersist()
 
 

@@ -89,10 +89,29 @@ def test_stream_reads_only_folders_of_wanted_uploads(spark, uploads, gazetteer,
         return current_field_rows(rows)
 
     monkeypatch.setattr(field_stream, "current_field_rows", noted)
-    uploads.coalesce(1).write.parquet(str(tmp_path / "in"))
-    run_field_stream(spark, str(tmp_path / "in"), str(tmp_path / "state"), gazetteer)
-    assert len(plans) == 1 and re.search(r"dynamicpruning#\d+ \[upload_id", plans[0])
-    assert not re.search(r"upload_id#\d+ (IN|INSET) ", plans[0])  # no list of ids in the plan
+    state = field_stream.FieldStreamState(str(tmp_path / "state"))
+    field_stream.process_batch(spark, uploads, 0, state, gazetteer)
+    later = uploads.where("partner_id = 'p2'")
+    field_stream.process_batch(spark, later, 1, state, gazetteer)
+    bucket = later.select(field_stream.bucket_of_partner()).first()[0]
+    assert len(plans) == 2 and re.search(rf"\(bucket#\d+ = {bucket}\)", plans[1])
+    assert not any(re.search(r"upload_id#\d+ (IN|INSET) ", plan) for plan in plans)  # no list of ids in the plan
+
+
+def test_folders_stay_few_however_many_uploads(spark, gazetteer, tmp_path):
+    # Made-up uploads for the test: more partners than there are buckets, two uploads each.
+    partners = 3 * field_stream.BUCKETS
+    rows = [(f"u{n}-{k}", f"p{n}", 1, _ts(1 + k), "Quenda", n, "0.5", "0.2", "0.1", None)
+            for n in range(partners) for k in (0, 1)]
+    state = field_stream.FieldStreamState(str(tmp_path / "state"))
+    field_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMAS["field_uploads"]), 0, state, gazetteer)
+    for table in ("landed", "uploads", "current_rows", "partner_district", "partner_daily"):
+        assert len(list((tmp_path / "state" / table).rglob("*.parquet"))) <= field_stream.BUCKETS
+    summary = spark.read.parquet(state.summary).collect()
+    assert [(r["district_name"], r["local_sample_rows"]) for r in summary] == [("Quenda", partners)]
+    arrivals = spark.read.parquet(state.arrivals).collect()
+    assert {(r["partner_id"], r["rows_received"], r["uploads"], r["late_rows"]) for r in arrivals} == {
+        (f"p{n}", 1, 1, 0) for n in range(partners)} and len(arrivals) == 2 * partners
 
 
 def test_files_of_an_upload_stay_few_and_survive_a_stop(spark, uploads, gazetteer, tmp_path):
@@ -102,19 +121,19 @@ def test_files_of_an_upload_stay_few_and_survive_a_stop(spark, uploads, gazettee
     for number, batch in enumerate(batches):
         field_stream.process_batch(spark, batch, number, state, gazetteer)
 
-    def files(upload):
-        return list((tmp_path / "state" / "landed" / "partner_id=p1" / f"upload_id={upload}").glob("side=*/*.parquet"))
+    def files():
+        return list((tmp_path / "state" / "landed").glob("bucket=*/side=*/*.parquet"))
 
     def landed(state):
         return {tuple(r) for r in field_stream.read_landed(spark, state).select(*uploads.columns).collect()}
 
-    assert len(files("u1")) == 2 and len(files("u2")) == 2
+    assert len(files()) == 2  # both uploads of the partner
     whole = landed(state)
     assert whole == {tuple(r) for r in uploads.where("partner_id = 'p1'").collect()}
     # As after a stop while the last batch replaced a side: that side is missing, and the batch comes again.
     newest = field_stream.read_landed(spark, state).where(f"batch_id = {len(batches) - 1}").first()
     shutil.copytree(tmp_path / "state", tmp_path / "stopped", ignore=lambda folder, names: [
-        f"side={newest['side']}"] if folder.endswith(f"upload_id={newest['upload_id']}") else [])
+        f"side={newest['side']}"] if folder.endswith(f"landed/bucket={newest['bucket']}") else [])
     stopped = field_stream.FieldStreamState(str(tmp_path / "stopped"))
     assert landed(stopped) != whole
     field_stream.process_batch(spark, batches[-1], len(batches) - 1, stopped, gazetteer)
