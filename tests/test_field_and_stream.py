@@ -114,6 +114,20 @@ def test_folders_stay_few_however_many_uploads(spark, gazetteer, tmp_path):
         (f"p{n}", 1, 1, 0) for n in range(partners)} and len(arrivals) == 2 * partners
 
 
+def test_summary_keeps_partners_whose_bucket_another_one_touches(spark, gazetteer, tmp_path, monkeypatch):
+    monkeypatch.setattr(field_stream, "BUCKETS", 1)
+    # Made-up uploads for the test: the second batch replaces p1's upload only.
+    batches = [[("u1", "p1", 1, _ts(1), "Quenda", 10, "0.5", "0.2", "0.1", None),
+                ("u2", "p2", 1, _ts(1), "Quenda", 20, "0.5", "0.2", "0.1", None)],
+               [("u3", "p1", 1, _ts(2), "Amberu", 30, "0.5", "0.2", "0.1", None)]]
+    state = field_stream.FieldStreamState(str(tmp_path / "state"))
+    for number, rows in enumerate(batches):
+        field_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMAS["field_uploads"]), number, state, gazetteer)
+    summary = spark.read.parquet(state.summary).collect()
+    assert {(r["district_name"], r["local_sample_rows"], r["local_avg_households_surveyed"]) for r in summary} == {
+        ("Quenda", 1, 20.0), ("Amberu", 1, 30.0)}
+
+
 def test_files_of_an_upload_stay_few_and_survive_a_stop(spark, uploads, gazetteer, tmp_path):
     state = field_stream.FieldStreamState(str(tmp_path / "state"))
     rows = uploads.where("partner_id = 'p1'").orderBy("received_at").collect()
