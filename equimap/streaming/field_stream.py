@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from ..operators.geography import gazetteer_province, resolve_district
-from ..plans.field_data import FIELD_METRICS, current_field_rows
+from ..plans.field_data import FIELD_METRICS, current_field_rows, latest_uploads
 from ..functions.numeric import to_number
 from ..sources.tables import SCHEMAS, table_path
 
@@ -42,7 +42,10 @@ SUMMARY_COLUMNS = ["district_name", "local_sample_rows", "local_avg_households_s
                    "local_avg_safe_water_access_rate", "province_name"]
 
 
-BUCKETS = 128  # fixed for the life of a deployment: landed rows are found by it
+# Fixed for the life of a deployment: landed rows are found by it. Every bucket costs a file and a folder in each of
+# five tables, more than its rows do while they are few; with fewer buckets, a small batch rewrites more old rows.
+BUCKETS = 32
+PARTIAL_WRITERS = 8  # tasks that write a partial table
 
 
 def bucket_of_partner() -> Column:
@@ -59,7 +62,9 @@ def replace_folders(df: DataFrame, path: str, *partitions: str) -> None:
 
 
 def replace_buckets(df: DataFrame, path: str) -> None:
-    replace_folders(df.withColumn("bucket", bucket_of_partner()), path, "bucket")
+    """Replace the buckets of a partial table, which is small: its time goes into files, so several tasks share them."""
+    (df.withColumn("bucket", bucket_of_partner()).repartition(PARTIAL_WRITERS, "bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
 def partner_district_parts(current: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -105,6 +110,7 @@ def summary_from_parts(parts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return gazetteer_province(summary, "district_name", gazetteer, "province_name").select(*SUMMARY_COLUMNS)
 
 
+UPLOADS_SCHEMA = "partner_id string, upload_id string, first_at timestamp, bucket int"
 DAILY_SCHEMA = "received_day date, rows_received long, late_rows long, partner_id string, upload_id string"
 DISTRICT_PARTS_SCHEMA = ("district_name string, rows long, "
                          + ", ".join(f"sum_{m} double, n_{m} long" for m in FIELD_METRICS) + ", partner_id string")
@@ -132,55 +138,58 @@ def read_landed(spark: SparkSession, state: FieldStreamState, buckets: Sequence[
     landed in another layout fail here instead of being passed over.
     """
     schema = StructType([*SCHEMAS["field_uploads"].fields]).add("batch_id", LongType()).add("side", IntegerType())
-    landed = spark.read.schema(schema).option("basePath", state.landed).parquet(state.landed)
-    return landed if buckets is None else landed.where(F.col("bucket").isin(*buckets))
+    return of_buckets(spark.read.schema(schema).option("basePath", state.landed).parquet(state.landed), buckets)
 
 
-def land_rows(spark: SparkSession, batch: DataFrame, batch_id: int, buckets: Sequence[int],
-              state: FieldStreamState) -> None:
-    """Write all rows of the touched ``buckets``, landed earlier or new, to the side written longer ago.
+def of_buckets(table: DataFrame, buckets: Sequence[int] | None) -> DataFrame:
+    return table if buckets is None else table.where(F.col("bucket").isin(*buckets))
 
-    Rows sent twice are kept once. Spark replaces the folders only after the
-    last task has read and written its rows.
+
+def land_rows(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState) -> list[int] | None:
+    """Write all rows of the buckets that ``batch`` touches, landed earlier or new, to the side written longer ago.
+
+    Returns these buckets, or None for all that have landed. The first batch
+    has nothing to merge with and is written as it comes; rows sent twice are
+    merged when their bucket is written again. Spark replaces the folders only
+    after the last task has read and written its rows.
     """
     from ..sources.folder import path_exists
 
     columns = [f.name for f in SCHEMAS["field_uploads"].fields]
-    rows, side = batch.select(*columns), F.lit(0)
+    rows, side, buckets = batch.select(*columns), F.lit(0), None
     if path_exists(spark, state.landed):
+        buckets = [r[0] for r in batch.select(bucket_of_partner()).distinct().collect()]  # at most BUCKETS numbers
+        if not read_landed(spark, state).where(F.col("bucket") >= BUCKETS).isEmpty():
+            raise ValueError(f"{state.landed} was written with more than {BUCKETS} buckets: start a new state folder")
         earlier = read_landed(spark, state, buckets)
         newest = earlier.groupBy("bucket").agg(F.max(F.struct("batch_id", "side"))["side"].alias("newest"))
         rows = rows.union(earlier.select(*columns)).distinct().withColumn("bucket", bucket_of_partner()).join(
             F.broadcast(newest), "bucket", "left")  # at most one row per bucket
         side = F.when(F.col("newest") == 0, 1).otherwise(0)
     else:
-        rows = rows.distinct().withColumn("bucket", bucket_of_partner())
+        rows = rows.withColumn("bucket", bucket_of_partner())
     replace_folders(rows.select(*columns, F.lit(batch_id).cast("long").alias("batch_id"), "bucket", side.alias("side")),
                     state.landed, "bucket", "side")
+    return buckets
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
                   gazetteer: DataFrame) -> None:
     """Land one micro-batch and refresh what it touches (idempotent per batch_id)."""
-    batch = batch.persist()
-    try:
-        if not batch.isEmpty():
-            _refresh(spark, batch, batch_id, state, gazetteer)
-    finally:
-        batch.unpersist()
-
+    if batch.isEmpty():
+        return
+    buckets = land_rows(spark, batch, batch_id, state)
+    landed = read_landed(spark, state, buckets)
+    replace_buckets(landed.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at")), state.uploads)
+    uploads = of_buckets(spark.read.schema(UPLOADS_SCHEMA).parquet(state.uploads), buckets)
 
-def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldStreamState,
-             gazetteer: DataFrame) -> None:
+    # Rows of replaced uploads go before any shuffle where Spark finds the list of latest uploads small.
+    latest = latest_uploads(uploads.withColumnRenamed("first_at", "received_at"))
     columns = [f.name for f in SCHEMAS["field_uploads"].fields]
-    buckets = [r[0] for r in batch.select(bucket_of_partner()).distinct().collect()]  # at most BUCKETS numbers
-    land_rows(spark, batch, batch_id, buckets, state)
-
-    landed = read_landed(spark, state, buckets)
-    uploads = landed.groupBy("partner_id", "upload_id").agg(F.min("received_at").alias("first_at")).persist()
-    current = current_field_rows(landed.select(*columns)).persist()
-    replace_buckets(uploads, state.uploads)
-    replace_buckets(current, state.current)
+    current = current_field_rows(landed.select(*columns).join(latest, ["partner_id", "upload_id"], "left_semi"))
+    replace_folders(current.withColumn("bucket", bucket_of_partner()), state.current, "bucket")
+    with_bucket = StructType([*SCHEMAS["field_uploads"].fields]).add("bucket", IntegerType())
+    current = of_buckets(spark.read.schema(with_bucket).parquet(state.current), buckets)
     replace_buckets(partner_district_parts(current, gazetteer), state.district_parts)
     replace_buckets(upload_daily_parts(landed, uploads), state.daily_parts)
 
@@ -188,8 +197,6 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, state: FieldS
     summary_from_parts(parts, gazetteer).write.mode("overwrite").parquet(state.summary)
     daily = spark.read.schema(DAILY_SCHEMA).parquet(state.daily_parts)
     arrivals_from_parts(daily).write.mode("overwrite").parquet(state.arrivals)
-    for df in (uploads, current):
-        df.unpersist()
 
 
 def run_field_stream(spark: SparkSession, source: str, state_root: str, gazetteer: DataFrame, *,

@@ -114,6 +114,23 @@ def test_folders_stay_few_however_many_uploads(spark, gazetteer, tmp_path):
         (f"p{n}", 1, 1, 0) for n in range(partners)} and len(arrivals) == 2 * partners
 
 
+def test_first_batch_writes_few_files(spark, gazetteer, tmp_path):
+    # Made-up uploads for the test: enough partners to fill every bucket.
+    rows = [(f"u{n}", f"p{n}", 1, _ts(1), "Quenda", n, "0.5", "0.2", "0.1", None) for n in range(1000)]
+    state = field_stream.FieldStreamState(str(tmp_path / "state"))
+    field_stream.process_batch(spark, spark.createDataFrame(rows, SCHEMAS["field_uploads"]), 0, state, gazetteer)
+    assert len(list((tmp_path / "state").rglob("*.parquet"))) <= 200
+    assert spark.read.parquet(state.summary).first()["local_sample_rows"] == 1000
+
+
+def test_state_with_more_buckets_is_refused(spark, uploads, gazetteer, tmp_path, monkeypatch):
+    state = field_stream.FieldStreamState(str(tmp_path / "state"))
+    field_stream.process_batch(spark, uploads, 0, state, gazetteer)
+    monkeypatch.setattr(field_stream, "BUCKETS", 1)
+    with pytest.raises(ValueError, match="start a new state folder"):
+        field_stream.process_batch(spark, uploads, 1, state, gazetteer)
+
+
 def test_summary_keeps_partners_whose_bucket_another_one_touches(spark, gazetteer, tmp_path, monkeypatch):
     monkeypatch.setattr(field_stream, "BUCKETS", 1)
     # Made-up uploads for the test: the second batch replaces p1's upload only.
